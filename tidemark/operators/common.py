@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest dimension (in rows) that is shipped whole to every task. Index rows are
@@ -31,3 +31,36 @@ def latest_by(df: DataFrame, keys: list[str], order: str, cols: list[str]) -> Da
     """
     best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, "_best.*")
+
+
+# Number of order ranges a key's rows are split into by :func:`with_previous`.
+ORDER_BUCKETS = 4096
+
+
+def with_previous(df: DataFrame, key: str, order: str, value: str,
+                  buckets: int = ORDER_BUCKETS) -> DataFrame:
+    """Add ``prev_<value>``: the value of the same key's row with the next lower order.
+
+    A window partitioned by the key alone would sort all rows of a hot key in one
+    task. Instead the order range is cut into ``buckets`` slices: a window per
+    (key, slice) finds the previous row inside the slice, and a window over the
+    tiny per-slice summaries (the last value of each slice) supplies it for a
+    slice's first row. ``prev_has`` tells a missing previous row from a NULL value.
+    """
+    lo, hi = df.agg(F.min(order), F.max(order)).first()
+    if lo is None:
+        return df.withColumn(f"prev_{value}", F.lit(None)).withColumn("prev_has", F.lit(False))
+    width = max(1, -(-(hi - lo + 1) // buckets))
+    b = F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("bigint")
+    rows = df.withColumn("_slice", b)
+    inner = Window.partitionBy(key, "_slice").orderBy(order)
+    rows = rows.withColumn("_prev_in", F.lag(F.struct(F.col(value).alias("v")), 1).over(inner))
+    summary = (rows.groupBy(key, "_slice")
+               .agg(F.max_by(F.struct(F.col(value).alias("v")), order).alias("_last")))
+    outer = Window.partitionBy(key).orderBy("_slice")
+    summary = summary.select(key, "_slice", F.lag("_last", 1).over(outer).alias("_prev_slice"))
+    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_slice"))
+    return (rows.join(summary, [key, "_slice"])
+            .withColumn(f"prev_{value}", prev["v"])
+            .withColumn("prev_has", prev.isNotNull())
+            .drop("_slice", "_prev_in", "_prev_slice"))

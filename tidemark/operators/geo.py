@@ -130,35 +130,34 @@ def _all_substrings(s: Column, min_len: int) -> Column:
 
 
 def containment_candidates(gated: DataFrame, index: DataFrame, city: str = CITY,
-                           gram: int = GRAM) -> DataFrame:
-    """(user_id, key, postcode, first_line) for every key matching a gated address ``a``.
+                           gram: int = GRAM, ids: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """(*ids, key, postcode, first_line) for every key matching a gated address ``a``.
 
-    ``gated`` has user_id and ``a``; ``index`` has key, postcode, first_line.
+    ``gated`` has the ``ids`` columns and ``a``; ``index`` has key, postcode, first_line.
     """
+    ids = list(ids)
     klen = F.length("key")
     # The index is a bounded dimension read by several size checks and joins:
     # keep it in memory once instead of recomputing its aggregate each time.
     idx = index.select("key", "postcode", "first_line").cache()
     # The distinct lengths of short keys: at most ``gram - 1`` numbers.
     short_lengths = [r[0] for r in idx.filter(klen < gram).select(klen.alias("n")).distinct().collect()]
+    out_cols = [*ids, "key", "postcode", "first_line"]
 
     long_idx = broadcast_if_small(idx.filter(klen >= gram).withColumn("g", F.substring("key", 1, gram)))
-    grams = gated.select("user_id", "a", F.explode(_substrings(F.col("a"), [gram])).alias("g"))
-    found = [grams.join(long_idx, "g").filter(F.col("a").contains(F.col("key")))
-             .select("user_id", "key", "postcode", "first_line")]
+    grams = gated.select(*ids, "a", F.explode(_substrings(F.col("a"), [gram])).alias("g"))
+    found = [grams.join(long_idx, "g").filter(F.col("a").contains(F.col("key"))).select(*out_cols)]
 
     if short_lengths:
         short_idx = broadcast_if_small(idx.filter(klen < gram).withColumnRenamed("key", "g"))
-        subs = gated.select("user_id", F.explode(_substrings(F.col("a"), sorted(short_lengths))).alias("g"))
-        found.append(subs.join(short_idx, "g").select("user_id", F.col("g").alias("key"),
-                                                      "postcode", "first_line"))
+        subs = gated.select(*ids, F.explode(_substrings(F.col("a"), sorted(short_lengths))).alias("g"))
+        found.append(subs.join(short_idx, "g").withColumnRenamed("g", "key").select(*out_cols))
 
     rev_idx = broadcast_if_small(
         idx.filter(F.col("key").contains(city))
         .select("key", "postcode", "first_line",
                 F.explode(_all_substrings(F.col("key"), len(city))).alias("a")))
-    found.append(gated.select("user_id", "a").join(rev_idx, "a")
-                 .select("user_id", "key", "postcode", "first_line"))
+    found.append(gated.select(*ids, "a").join(rev_idx, "a").select(*out_cols))
 
     out = found[0]
     for f in found[1:]:
@@ -166,6 +165,19 @@ def containment_candidates(gated: DataFrame, index: DataFrame, city: str = CITY,
     return out
 
 
+# Rank of a candidate: the longer key wins, then the lower first line. A base
+# row (the address itself, no key) ranks below every candidate.
+RANK_TYPE = "struct<len:int,neg_line:bigint>"
+
+
+def candidate_rank() -> Column:
+    return F.struct(F.length("key").alias("len"), (-F.col("first_line")).alias("neg_line"))
+
+
+def base_rank() -> Column:
+    return F.struct(F.lit(-1).alias("len"), F.lit(0).cast("bigint").alias("neg_line"))
+
+
 def zip_match(addresses: DataFrame, index: DataFrame, city: str = CITY) -> DataFrame:
     """Per user with an address: gate result and the winning key's postcode.
 
@@ -178,17 +190,15 @@ def zip_match(addresses: DataFrame, index: DataFrame, city: str = CITY) -> DataF
     base = base.withColumn("passes", F.col("a").contains(city))
     gated = base.filter(F.col("passes")).select("user_id", "a")
     cands = containment_candidates(gated, index, city)
-    rank = F.struct(F.length("key").alias("len"), (-F.col("first_line")).alias("neg_line"))
     rows = (base.select("user_id", "address", "passes",
-                        F.lit(None).cast("string").alias("postcode"),
-                        F.lit(None).cast("struct<len:int,neg_line:bigint>").alias("rank"))
+                        F.lit(None).cast("string").alias("postcode"), base_rank().alias("rank"))
             .unionByName(cands.select("user_id", F.lit(None).cast("string").alias("address"),
                                       F.lit(None).cast("boolean").alias("passes"),
-                                      "postcode", rank.alias("rank"))))
+                                      "postcode", candidate_rank().alias("rank"))))
     return (rows.groupBy("user_id")
             .agg(F.max("address").alias("address"), F.max("passes").alias("passes"),
                  F.max_by("postcode", "rank").alias("postcode"),
-                 F.max("rank").isNotNull().alias("matched")))
+                 (F.max("rank.len") >= 0).alias("matched")))
 
 
 def zip_contains_lookup(addresses: DataFrame, index: DataFrame, city: str = CITY,

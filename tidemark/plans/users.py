@@ -5,45 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.jsonx import is_object_text
+from tidemark.operators import builder as B
 from tidemark.operators import changelog as L
+from tidemark.operators import compose
 from tidemark.operators import enrich as E
 from tidemark.operators import geo
 from tidemark.sources import changes as C
 from tidemark.sources.tables import read_table
 
+SECTION_TABLES = ("user_profile", "user_preferences", "user_privacy", "user_compliance")
+
 
 def enriched_users(changes: DataFrame, points: DataFrame, policy: DataFrame | None = None,
                    city: str = geo.CITY) -> DataFrame:
-    """Current enriched record per user with a usable profile.
+    """Current enriched record per user with a usable profile (batch form of the builder).
 
-    Per user and section the latest accepted change gives the value (profiles
-    must be JSON text of an object with a text address). The profile gets its
-    containment ZIP; with a ``policy`` table, privacy given as JSON text of an
-    object gets the do-not-sell answer. Columns: user_id, updated_at (of the
-    profile version used), profile, preferences, privacy, compliance, zipcode.
+    Columns: user_id, updated_at (of the profile version used), profile (with
+    its ZIP), preferences, privacy (with the consent answer when ``policy`` is
+    given), compliance, zipcode.
     """
-    decoded = C.decode(C.section_rows(changes))
-    state = L.section_state(C.builder_changes(decoded),
-                            extra={"profile": ["address", "updated_at"],
-                                   "privacy": ["value_is_text_object"]})
-    users = state.filter(L.has_current("profile")).select(
-        "user_id",
-        F.col("profile.updated_at").alias("updated_at"),
-        F.col("profile.address").alias("address"),
-        *[L.current_value(s).alias(s) for s in C.SECTIONS],
-        F.col("privacy.value_is_text_object").alias("_privacy_text"))
-    zips = geo.zip_contains_lookup(users.select("user_id", "address"),
-                                   geo.zip_index_first_wins(points), city)
-    out = users.join(zips.select("user_id", "zipcode"), "user_id")
-    privacy = F.col("privacy")
-    if policy is not None:
-        pol = policy.select("user_id", F.col(E.CONSENT_FIELD).alias("_answer"))
-        out = out.join(pol, "user_id", "left")
-        privacy = E.consent_patch(F.col("privacy"), F.col("_answer"),
-                                  F.coalesce(F.col("_privacy_text"), F.lit(False)))
-    return out.select("user_id", "updated_at",
-                      E.with_zipcode(F.col("profile"), F.col("zipcode")).alias("profile"),
-                      "preferences", privacy.alias("privacy"), "compliance", "zipcode")
+    rows = B.enriched_rows(B.enriched_state(changes, points, city), policy, city)
+    return rows.filter(~F.col(B.TOMBSTONE)).drop("version", B.TOMBSTONE)
 
 
 def current_enriched_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +34,62 @@ def current_enriched_users(spark: SparkSession, data_dir: str) -> DataFrame:
     e = enriched_users(read_table(spark, data_dir, "user_changes"),
                        read_table(spark, data_dir, "address_points"))
     return e.select("user_id", "profile", "preferences", "privacy", "compliance", "zipcode")
+
+
+def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's current enriched record as a keyed JSON message (absent sections omitted)."""
+    e = enriched_users(read_table(spark, data_dir, "user_changes"),
+                       read_table(spark, data_dir, "address_points"))
+    return B.event_messages(e, with_updated_at=False)
+
+
+def changelog_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last value per user and section of the unwrapped changelog, in log order."""
+    return L.changelog_latest(C.cdc_unwrap(read_table(spark, data_dir, "user_changes")))
+
+
+def user_state_as_of(spark: SparkSession, data_dir: str, as_of: str = "2025-04-01 00:00:00") -> DataFrame:
+    """Each user's joined record as it stood at commit time ``as_of``."""
+    return L.user_state_as_of(read_table(spark, data_dir, "user_changes"), as_of)
+
+
+def business_event_join_batch(spark: SparkSession, data_dir: str, deletes: str = "drop") -> DataFrame:
+    """The four-way user join over the whole changelog, in one batch."""
+    return L.business_event_join(read_table(spark, data_dir, "user_changes"), deletes)
+
+
+def full_user_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per profile with the other three sections attached by left joins."""
+    return compose.full_user_view(*[read_table(spark, data_dir, t) for t in SECTION_TABLES])
+
+
+def orphan_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who have sections but no profile, and which sections they have."""
+    return compose.orphan_sections(*[read_table(spark, data_dir, t) for t in SECTION_TABLES])
+
+
+def section_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Privacy attached to each profile user from the latest privacy change."""
+    return compose.section_merge(read_table(spark, data_dir, "user_profile"),
+                                 read_table(spark, data_dir, "user_changes"), "privacy")
+
+
+def profile_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles with their containment ZIP code added or overwritten."""
+    out, _rejects = E.profile_enrich(read_table(spark, data_dir, "user_profile"),
+                                     geo.zip_index_first_wins(read_table(spark, data_dir, "address_points")))
+    return out
+
+
+def consent_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Privacy sections with the policy service's do-not-sell answer copied in."""
+    return E.consent_enrich(read_table(spark, data_dir, "user_privacy"),
+                            read_table(spark, data_dir, "consent_policy"))
+
+
+def user_key_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile change records with ``id`` renamed to a 64-bit ``user_id``."""
+    rows = C.dedupe_positions(C.section_rows(read_table(spark, data_dir, "user_changes"),
+                                             sections=("profile",)))
+    recs = rows.filter(is_object_text("after_json")).select("lsn", F.col("after_json").alias("record"))
+    return E.user_key_normalize(recs).select("lsn", "user_id", "record")
