@@ -210,3 +210,159 @@ def current_enriched(rows, points, policy=None):
         for s in SECTIONS:
             out[u].setdefault(s, None)
     return out
+
+
+def cdc_unwrap(rows):
+    """{seq: row} of the long changelog (deletes dropped) and {lsn: reason} rejects."""
+    out, rejects = {}, {}
+    for c in section_changes(rows):
+        if c["op"] == "d":
+            continue
+        if not c["is_obj"]:
+            rejects[c["lsn"]] = "bad_json"
+            continue
+        if c["user_id"] is None:
+            rejects[c["lsn"]] = "no_user_id"
+            continue
+        f = c["field"]
+        if not c["has_field"]:
+            payload = c["after_json"]
+        elif isinstance(f, str):
+            payload = f
+        else:
+            payload = json.dumps(f)
+        out[c["lsn"]] = dict(user_id=c["user_id"], section=c["section"], payload=payload,
+                             seq=c["lsn"], updated_at=c["updated_at"])
+    return out, rejects
+
+
+def changelog_latest(rows):
+    log, _ = cdc_unwrap(rows)
+    best = {}
+    for r in log.values():
+        k = (r["user_id"], r["section"])
+        if k not in best or best[k]["seq"] < r["seq"]:
+            best[k] = r
+    return best
+
+
+def change_quarantine(rows):
+    out = {}
+    for c in section_changes(rows):
+        if c["op"] == "d":
+            continue
+        if not c["is_obj"]:
+            out[c["lsn"]] = (c["section"], "bad_json")
+        elif c["user_id"] is None:
+            out[c["lsn"]] = (c["section"], "no_user_id")
+        elif c["section"] == "profile" and not usable_profile(c):
+            out[c["lsn"]] = (c["section"], "bad_profile")
+    return out
+
+
+def key_constraints(rows):
+    ch = [c for c in section_changes(rows) if c["op"] in ("r", "c") and c["is_obj"]]
+    out = {}
+    for c in ch:
+        if c["user_id"] is None:
+            k = ("null_key", c["section"], None)
+            out[k] = out.get(k, 0) + 1
+    counts = {}
+    for c in ch:
+        if c["user_id"] is not None:
+            k = (c["section"], c["user_id"])
+            counts[k] = counts.get(k, 0) + 1
+    for (s, u), n in counts.items():
+        if n > 1:
+            out[("duplicate_key", s, u)] = n
+    for c in ch:
+        if not c["has_field"] or c["field"] is None:
+            k = ("null_section", c["section"], c["user_id"])
+            out[k] = out.get(k, 0) + 1
+    return out
+
+
+def consent_withdrawals(rows):
+    ch = [c for c in section_changes(rows) if c["section"] == "privacy" and c["op"] != "d"
+          and c["is_obj"] and c["user_id"] is not None]
+    per = {}
+    for c in ch:
+        f = c["field"]
+        if isinstance(f, str):
+            f, ok = loads(f)
+            if not ok:
+                continue
+        if not isinstance(f, dict):
+            continue
+        elig = f.get("gdpr_consent") is True and f.get("marketing_consent") is True
+        per.setdefault(c["user_id"], []).append((c["lsn"], elig, c["ts"]))
+    out = {}
+    for u, vs in per.items():
+        vs.sort()
+        for (l0, e0, _), (l1, e1, ts) in zip(vs, vs[1:]):
+            if e0 and not e1:
+                out[l1] = (u, ts)
+    return out
+
+
+def profile_addresses(profiles):
+    out = {}
+    for r in profiles:
+        v, ok = loads(r["profile"])
+        if ok and isinstance(v, dict) and isinstance(v.get("address"), str):
+            out[r["user_id"]] = v["address"]
+    return out
+
+
+def postcode_exact(address, idx):
+    parts = address.split(", ")
+    if len(parts) != 3:
+        return "UNKNOWN"
+    k = parts[0].lower() + "," + parts[1].lower() + "," + parts[2].lower()
+    return idx[k][0] if k in idx else "UNKNOWN"
+
+
+def orphan_sections(tables):
+    have = {}
+    for s, rows in tables.items():
+        for r in rows:
+            have.setdefault(r["user_id"], set()).add(s)
+    return {u: sorted(s) for u, s in have.items() if "profile" not in s}
+
+
+def section_merge(profiles, rows):
+    best = {}
+    seen = set()
+    for r in rows:
+        src = r["source"]
+        if src["schema"] != "public" or src["table"] != "user_privacy" or r["op"] == "d":
+            continue
+        a, ok = loads(r["after_json"])
+        if not ok:
+            continue
+        k, kok = loads(r["key_json"])
+        uid = exact(a.get("user_id")) if isinstance(a, dict) else None
+        if uid is None and kok and isinstance(k, dict):
+            uid = exact(k.get("user_id"))
+        if uid is None:
+            continue
+        if uid not in best or best[uid][0] < r["lsn"]:
+            best[uid] = (r["lsn"], a)
+        seen.add(r["lsn"])
+    out = {}
+    for p in profiles:
+        u = p["user_id"]
+        if u not in best:
+            out[u] = (False, None)
+            continue
+        a = best[u][1]
+        if not isinstance(a, dict) or "privacy" not in a:
+            out[u] = (True, a)
+            continue
+        f = a["privacy"]
+        if isinstance(f, str):
+            v, ok = loads(f)
+            out[u] = (True, v if ok else f)
+        else:
+            out[u] = (True, f)
+    return out

@@ -63,6 +63,19 @@ def _section_field(after: Column, sections=SECTIONS) -> Column:
     return expr
 
 
+def _payload(sec: Column, sections=SECTIONS) -> Column:
+    """The section field as text: a JSON string verbatim, JSON null as ``null``, any
+    other value as its original JSON text; the whole after-image when missing."""
+    original = None
+    for s in sections:
+        g = F.get_json_object(F.col("after_json"), f"$.{s}")
+        original = F.when(F.col("section") == s, g) if original is None else original.when(F.col("section") == s, g)
+    return (F.when(sec.isNull(), F.col("after_json"))
+            .when(J.is_text(sec), J.as_string(sec))
+            .when(J.is_vnull(sec), F.lit("null"))
+            .otherwise(F.coalesce(original, J.to_text(sec))))
+
+
 def user_id_of_upsert(after: Column, key: Column) -> Column:
     """after.user_id, else after.id, else key.user_id; exact 64-bit."""
     return F.coalesce(J.exact_long(J.field(after, "user_id")),
@@ -99,7 +112,7 @@ def decode(rows: DataFrame, sections=SECTIONS) -> DataFrame:
         F.when(is_delete, user_id_of_delete(key, before))
          .otherwise(user_id_of_upsert(after, key)).alias("user_id"),
         J.value_text(sec, F.col("after_json")).alias("value"),
-        J.raw_text(sec, F.col("after_json")).alias("payload"),
+        _payload(sec, sections).alias("payload"),
         J.is_object_text(sec_text).alias("value_is_text_object"),
         J.as_string(J.field(J.parse(sec_text), "address")).alias("address"),
         F.timestamp_micros(J.exact_long(J.field(after, "updated_at"))).alias("updated_at"),
