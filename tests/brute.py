@@ -366,3 +366,302 @@ def section_merge(profiles, rows):
         else:
             out[u] = (True, f)
     return out
+
+
+# ---------------------------------------------------------------- contracts
+
+DT_RE = re.compile(r"(\d{4}-\d{2}-\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-](\d{2}):(\d{2}))")
+
+
+def real_date(s):
+    if not re.fullmatch(r"\d{4}-\d{2}-\d{2}", s):
+        return False
+    try:
+        dt.date.fromisoformat(s)
+        return True
+    except ValueError:
+        return False
+
+
+def date_time(s):
+    m = DT_RE.fullmatch(s)
+    if not m or not real_date(m.group(1)):
+        return False
+    if int(m.group(2)) > 23 or int(m.group(3)) > 59 or int(m.group(4)) > 59:
+        return False
+    if m.group(6) != "Z" and (int(m.group(7)) > 23 or int(m.group(8)) > 59):
+        return False
+    return True
+
+
+def is_num(v):
+    return isinstance(v, (int, float)) and not isinstance(v, bool)
+
+
+def violations(section, text):
+    v, ok = loads(text)
+    if not ok or not isinstance(v, dict):
+        return ["not_object"]
+    codes = set()
+
+    def req(*fs):
+        for f in fs:
+            if f not in v:
+                codes.add(f"missing:{f}")
+
+    def typ(f, pred):
+        if f in v and not pred(v[f]):
+            codes.add(f"type:{f}")
+
+    def s(x):
+        return isinstance(x, str)
+
+    if section == "profile":
+        req("id", "full_name", "email")
+        for f in ("id", "name", "email", "dob", "phone", "address"):
+            typ(f, s)
+        if s(v.get("email")) and not re.fullmatch(r"[^@\s]+@[^@\s]+\.[^@\s]+", v["email"]):
+            codes.add("format:email")
+        if s(v.get("dob")) and not real_date(v["dob"]):
+            codes.add("format:dob")
+    elif section == "preferences":
+        req("language", "timezone")
+        typ("language", s)
+        typ("timezone", s)
+        if s(v.get("language")) and v["language"] not in ("en", "fr", "de", "es"):
+            codes.add("enum:language")
+        for f, allowed in (("notification_channels", ("email", "sms", "push")),
+                           ("notification_time", ("morning", "daytime", "evening", "night"))):
+            typ(f, lambda x: isinstance(x, list))
+            if isinstance(v.get(f), list) and not all(s(i) and i in allowed for i in v[f]):
+                codes.add(f"enum:{f}")
+    elif section == "privacy":
+        req("gdpr_consent", "consent_timestamp")
+        typ("gdpr_consent", lambda x: isinstance(x, bool))
+        typ("marketing_consent", lambda x: isinstance(x, bool))
+        typ("consent_timestamp", s)
+        if s(v.get("consent_timestamp")) and not date_time(v["consent_timestamp"]):
+            codes.add("format:consent_timestamp")
+    else:
+        req("kyc_status", "last_checked")
+        typ("kyc_status", s)
+        if s(v.get("kyc_status")) and v["kyc_status"] not in ("pending", "verified", "failed"):
+            codes.add("enum:kyc_status")
+        typ("aml_score", is_num)
+        if is_num(v.get("aml_score")) and not 0 <= v["aml_score"] <= 100:
+            codes.add("range:aml_score")
+        typ("last_checked", s)
+        if s(v.get("last_checked")) and not date_time(v["last_checked"]):
+            codes.add("format:last_checked")
+    return sorted(codes)
+
+
+# ---------------------------------------------------------------- activity
+
+def clean_type(t):
+    return t.strip().lower() if t is not None else None
+
+
+def dedupe_activity(rows):
+    seen, out = set(), []
+    for r in rows:
+        if r["activity_id"] in seen:
+            continue
+        seen.add(r["activity_id"])
+        out.append(r)
+    return out
+
+
+def login_counts(rows):
+    out = {}
+    for r in dedupe_activity(rows):
+        if r["user_id"] is not None and clean_type(r["activity_type"]) == "login":
+            out[r["user_id"]] = out.get(r["user_id"], 0) + 1
+    return out
+
+
+def active_by_timezone(rows, prefs, start, end):
+    users = {r["user_id"] for r in rows if r["user_id"] is not None and start <= r["occurred_at"] < end}
+    tz = {}
+    for p in prefs:
+        v, ok = loads(p["preferences"])
+        t = v.get("timezone") if ok and isinstance(v, dict) else None
+        tz[p["user_id"]] = t if isinstance(t, str) else None
+    out = {}
+    for u in users:
+        k = tz.get(u)
+        out[k] = out.get(k, 0) + 1
+    return out
+
+
+def conversion(rows):
+    d = dedupe_activity(rows)
+    com = sum(1 for r in d if clean_type(r["activity_type"]) == "checkout_completed")
+    ini = sum(1 for r in d if clean_type(r["activity_type"]) == "checkout_initiated")
+    return com, ini
+
+
+# ---------------------------------------------------------------- events
+
+def events(rows):
+    """Accepted messages {(topic, partition, offset): (user_id text, sections)} and rejects."""
+    seen = set()
+    acc, rej = {}, {}
+    for r in rows:
+        k = (r["topic"], r["kafka_partition"], r["kafka_offset"])
+        if k in seen:
+            continue
+        seen.add(k)
+        v, ok = loads(r["msg_value"])
+        if r["msg_value"] is None:
+            rej[k] = "tombstone"
+            continue
+        if not ok or not isinstance(v, dict):
+            rej[k] = "bad_json"
+            continue
+        if v.get("user_id") is None:
+            rej[k] = "no_user_id"
+            continue
+        u = v["user_id"]
+        uid = u if isinstance(u, str) else json.dumps(u)
+        secs = {}
+        for s in SECTIONS:
+            f = v.get(s)
+            if f is None:
+                secs[s] = None
+            elif isinstance(f, str):
+                pv, pok = loads(f)
+                secs[s] = pv if pok else f
+            else:
+                secs[s] = f
+        acc[k] = dict(user_id=uid, version=r["kafka_offset"], ts=r["kafka_ts"], **secs)
+    return acc, rej
+
+
+def latest_events(rows):
+    acc, _ = events(rows)
+    best = {}
+    for e in acc.values():
+        if e["user_id"] not in best or best[e["user_id"]]["version"] < e["version"]:
+            best[e["user_id"]] = e
+    return best
+
+
+# ---------------------------------------------------------------- wide rows
+
+WIDE = ("profile", "preferences", "auth", "privacy", "compliance", "internal_metadata")
+
+
+def wide_state(rows, with_deletes=True, before=None):
+    per = {}
+    for r in rows:
+        if before is not None and not r["write_ts"] < before:
+            continue
+        per.setdefault(r["user_id"], []).append(r)
+    out = {}
+    for u, ws in per.items():
+        ws.sort(key=lambda r: r["write_ts"])
+        state, exists, last = {c: None for c in WIDE}, False, None
+        for r in ws:
+            if r["operation"] == "row_delete":
+                if with_deletes:
+                    state, exists, last = {c: None for c in WIDE}, False, None
+                continue
+            if r["operation"] not in ("update", "insert"):
+                continue
+            for c in WIDE:
+                if c in (r["deleted_columns"] or []):
+                    state[c] = None
+                elif r[c] is not None:
+                    state[c] = r[c]
+            exists, last = True, r["write_ts"]
+        if exists:
+            out[u] = dict(state, last_write_ts=last)
+    return out
+
+
+# ---------------------------------------------------------------- marketing
+
+def consent_instant(v):
+    if not isinstance(v, str) or not DT_RE.fullmatch(v) or not date_time(v):
+        return None
+    s = v.replace("Z", "+00:00")
+    t = dt.datetime.fromisoformat(s)
+    return t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+def jtext(v):
+    """A present JSON value as text: strings as is, others as JSON."""
+    return v if isinstance(v, str) else json.dumps(v)
+
+
+def marketing(rec):
+    prof = rec["profile"] if isinstance(rec["profile"], dict) else {}
+    prefs = rec["preferences"] if isinstance(rec["preferences"], dict) else {}
+    priv = rec["privacy"] if isinstance(rec["privacy"], dict) else {}
+    nt = prefs.get("notification_time")
+    elig = priv.get("gdpr_consent") is True and priv.get("marketing_consent") is True
+    email = prof.get("email")
+    return dict(
+        email=None if email is None else jtext(email),
+        notification_time=",".join(x if isinstance(x, str) else json.dumps(x) for x in nt
+                                   if x is not None) if isinstance(nt, list) else None,
+        marketing_consent=jtext(priv["marketing_consent"]) if "marketing_consent" in priv else None,
+        eligibleAt=consent_instant(priv.get("consent_timestamp")) if elig else None)
+
+
+def campaign(rec):
+    m = marketing(rec)
+    prefs = rec["preferences"] if isinstance(rec["preferences"], dict) else {}
+    priv = rec["privacy"] if isinstance(rec["privacy"], dict) else {}
+    nt = prefs.get("notification_time")
+    first = nt[0] if isinstance(nt, list) and nt else None
+    mc = priv.get("marketing_consent")
+    lang = prefs.get("language")
+    seg = (lang + "_" + first if m["eligibleAt"] is not None and isinstance(lang, str)
+           and isinstance(first, str) else None)
+    return dict(email=m["email"], preferredTime=None if first is None else jtext(first),
+                marketingConsent=mc if isinstance(mc, bool) else None,
+                campaignSegment=seg, eligibleAt=m["eligibleAt"])
+
+
+# ---------------------------------------------------------------- linked accounts
+
+def link_clusters(profiles):
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    def union(a, b):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb, key=str)] = min(ra, rb, key=str)
+
+    users = set()
+    for p in profiles:
+        v, ok = loads(p["profile"])
+        if not ok or not isinstance(v, dict) or p["user_id"] is None:
+            continue
+        u = ("u", p["user_id"])
+        e, ph = v.get("email"), v.get("phone")
+        if isinstance(e, str) and "@" in e.strip().lower():
+            users.add(u)
+            union(u, ("e", e.strip().lower()))
+        if isinstance(ph, str):
+            digits = "".join(ch for ch in ph if ch.isdigit() and ch.isascii())
+            if len(digits) >= 7:
+                users.add(u)
+                union(u, ("p", digits))
+    comp = {}
+    for u in users:
+        comp.setdefault(find(u), []).append(u[1])
+    out = {}
+    for members in comp.values():
+        if len(members) >= 2:
+            for m in members:
+                out[m] = (min(members), len(members))
+    return out

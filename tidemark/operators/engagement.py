@@ -17,8 +17,10 @@ from tidemark.functions import text as T
 LOGIN = "login"
 CHECKOUT_INITIATED = "checkout_initiated"
 CHECKOUT_COMPLETED = "checkout_completed"
-# Relative standard deviation of approximate distinct counts (well inside 5%).
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch size for approximate distinct counts: 2^14 buckets
+# give about 0.8% standard error on large days, while small days stay in the
+# sketch's exact list mode.
+SKETCH_LG_K = 14
 
 
 def activity_type() -> Column:
@@ -32,12 +34,15 @@ def login_counts(activity: DataFrame, is_login: Column | None = None) -> DataFra
             .groupBy("user_id").agg(F.count_distinct("activity_id").alias("login_count")))
 
 
-def active_users(activity: DataFrame, start: str, end: str) -> DataFrame:
-    """Distinct non-null users with any activity in [start, end) of occurred_at."""
-    return (activity.filter((F.col("occurred_at") >= F.lit(start).cast("timestamp_ntz"))
-                            & (F.col("occurred_at") < F.lit(end).cast("timestamp_ntz"))
-                            & F.col("user_id").isNotNull())
-            .select("user_id").distinct())
+def active_users(activity: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Distinct non-null users with any activity in [start, end) of occurred_at
+    (the whole table when no period is given)."""
+    cond = F.col("user_id").isNotNull()
+    if start is not None:
+        cond = cond & (F.col("occurred_at") >= F.lit(start).cast("timestamp_ntz"))
+    if end is not None:
+        cond = cond & (F.col("occurred_at") < F.lit(end).cast("timestamp_ntz"))
+    return activity.filter(cond).select("user_id").distinct()
 
 
 def preferred_timezones(preferences: DataFrame) -> DataFrame:
@@ -47,7 +52,7 @@ def preferred_timezones(preferences: DataFrame) -> DataFrame:
 
 
 def active_users_by_timezone(activity: DataFrame, preferences: DataFrame,
-                             start: str, end: str) -> DataFrame:
+                             start: str | None = None, end: str | None = None) -> DataFrame:
     """Active users per preferred time zone; users without one form a NULL group.
 
     The active set is one row per user and preferences have one row per user,
@@ -70,7 +75,8 @@ def conversion_rate(activity: DataFrame, initiated: Column | None = None,
     return counts.select("completed", "initiated", rate.alias("conversion_rate"))
 
 
-def engagement_metrics(activity: DataFrame, preferences: DataFrame, start: str, end: str) -> DataFrame:
+def engagement_metrics(activity: DataFrame, preferences: DataFrame,
+                       start: str | None = None, end: str | None = None) -> DataFrame:
     """The three metrics in long form: (metric, group_key, value)."""
     logins = login_counts(activity).select(
         F.lit("login_count").alias("metric"), F.col("user_id").cast("string").alias("group_key"),
@@ -84,11 +90,17 @@ def engagement_metrics(activity: DataFrame, preferences: DataFrame, start: str,
     return logins.unionByName(active).unionByName(conv)
 
 
-def approx_daily_active_users(activity: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct active users per UTC day (HyperLogLog++ sketch per day)."""
+def approx_daily_active_users(activity: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct active users per UTC day.
+
+    One HLL sketch per day is built map-side and only sketches are shuffled, so
+    the cost does not grow with the number of distinct users; sketches of days
+    can also be stored and merged into weekly or monthly counts.
+    """
+    est = F.round(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k))).cast("bigint")
     return (activity.filter(F.col("user_id").isNotNull())
             .groupBy(F.to_date("occurred_at").alias("day"))
-            .agg(F.approx_count_distinct("user_id", rsd).alias("active_users")))
+            .agg(est.alias("active_users")))
 
 
 def approx_aml_score_quantiles(compliance: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -73,8 +73,9 @@ def conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engagement_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three engagement metrics in long form, over the whole activity table."""
     return EG.engagement_metrics(_activity(spark, data_dir),
-                                 read_table(spark, data_dir, "user_preferences"), *PERIOD)
+                                 read_table(spark, data_dir, "user_preferences"))
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

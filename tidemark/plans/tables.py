@@ -15,7 +15,7 @@ from tidemark.operators import engagement as EG
 from tidemark.operators import marketing as MK
 from tidemark.operators import wide as W
 from tidemark.operators.common import latest_by
-from tidemark.plans.metrics import PERIOD, section_validation
+from tidemark.plans.metrics import section_validation
 from tidemark.session import new_run_dir
 from tidemark.sinks import tables as S
 from tidemark.sources import events as EV
@@ -147,7 +147,8 @@ def engagement_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     activity = read_table(spark, data_dir, "user_activity")
     prefs = read_table(spark, data_dir, "user_preferences")
     EG.login_counts(activity).write.parquet(os.path.join(root, "login_counts"))
-    EG.active_users_by_timezone(activity, prefs, *PERIOD).write.parquet(os.path.join(root, "active_users"))
+    # The metric table counts users active at any time in the activity table.
+    EG.active_users_by_timezone(activity, prefs).write.parquet(os.path.join(root, "active_users"))
     EG.conversion_rate(activity).write.parquet(os.path.join(root, "conversion"))
     logins = spark.read.parquet(os.path.join(root, "login_counts")).select(
         F.lit("login_count").alias("metric"), F.col("user_id").cast("string").alias("group_key"),
