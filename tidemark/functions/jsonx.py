@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # JSON text that starts an object (JSON allows leading white space).
-_OBJECT_START = r"^[ \t\n\r]*\{"
+OBJECT_START = r"^[ \t\n\r]*\{"
 # A 64-bit integer written in decimal digits.
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
@@ -31,7 +31,7 @@ def parse(text) -> Column:
 def is_object_text(text) -> Column:
     """True when the text is valid JSON whose top value is an object."""
     t = col_of(text)
-    return F.coalesce(parse(t).isNotNull() & t.rlike(_OBJECT_START), F.lit(False))
+    return F.coalesce(parse(t).isNotNull() & t.rlike(OBJECT_START), F.lit(False))
 
 
 def field(variant, name: str) -> Column:

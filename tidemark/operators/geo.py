@@ -129,40 +129,75 @@ def _all_substrings(s: Column, min_len: int) -> Column:
                                       lambda j: F.substring(s, i, j - i + 1)))))
 
 
-def containment_candidates(gated: DataFrame, index: DataFrame, city: str = CITY,
-                           gram: int = GRAM, ids: tuple[str, ...] = ("user_id",)) -> DataFrame:
-    """(*ids, key, postcode, first_line) for every key matching a gated address ``a``.
+# Kinds of probe: a GRAM-character substring of the address against a long
+# key's prefix; a substring against a short key; the whole address against a
+# substring of a key that contains the city; and a row that probes nothing.
+LONG, SHORT, REVERSE, NONE = "long", "short", "reverse", "none"
 
-    ``gated`` has the ``ids`` columns and ``a``; ``index`` has key, postcode, first_line.
+
+class ContainmentIndex:
+    """The containment index prepared for probing by equi-join.
+
+    Rows: (kind, probe, key, postcode, first_line). Long keys are probed by
+    their first ``gram`` characters, short keys by themselves, and keys that
+    contain the city text by each of their substrings at least as long as it.
+    The prepared index is bounded by the index size and checked before it is
+    broadcast.
     """
-    ids = list(ids)
-    klen = F.length("key")
-    # The index is a bounded dimension read by several size checks and joins:
-    # keep it in memory once instead of recomputing its aggregate each time.
-    idx = index.select("key", "postcode", "first_line").cache()
-    # The distinct lengths of short keys: at most ``gram - 1`` numbers.
-    short_lengths = [r[0] for r in idx.filter(klen < gram).select(klen.alias("n")).distinct().collect()]
-    out_cols = [*ids, "key", "postcode", "first_line"]
-
-    long_idx = broadcast_if_small(idx.filter(klen >= gram).withColumn("g", F.substring("key", 1, gram)))
-    grams = gated.select(*ids, "a", F.explode(_substrings(F.col("a"), [gram])).alias("g"))
-    found = [grams.join(long_idx, "g").filter(F.col("a").contains(F.col("key"))).select(*out_cols)]
-
-    if short_lengths:
-        short_idx = broadcast_if_small(idx.filter(klen < gram).withColumnRenamed("key", "g"))
-        subs = gated.select(*ids, F.explode(_substrings(F.col("a"), sorted(short_lengths))).alias("g"))
-        found.append(subs.join(short_idx, "g").withColumnRenamed("g", "key").select(*out_cols))
-
-    rev_idx = broadcast_if_small(
-        idx.filter(F.col("key").contains(city))
-        .select("key", "postcode", "first_line",
-                F.explode(_all_substrings(F.col("key"), len(city))).alias("a")))
-    found.append(gated.select(*ids, "a").join(rev_idx, "a").select(*out_cols))
-
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
+
+    def __init__(self, index: DataFrame, city: str = CITY, gram: int = GRAM):
+        self.city, self.gram = city, gram
+        klen = F.length("key")
+        idx = index.select("key", "postcode", "first_line").cache()
+        # The distinct lengths of short keys: at most ``gram - 1`` numbers.
+        self.short_lengths = sorted(r[0] for r in idx.filter(klen < gram)
+                                    .select(klen.alias("n")).distinct().collect())
+        cols = ["kind", "probe", "key", "postcode", "first_line"]
+        long_ = idx.filter(klen >= gram).select(F.lit(LONG).alias("kind"),
+                                                F.substring("key", 1, gram).alias("probe"), *cols[2:])
+        short = idx.filter(klen < gram).select(F.lit(SHORT).alias("kind"), F.col("key").alias("probe"),
+                                               *cols[2:])
+        rev = (idx.filter(F.col("key").contains(city))
+               .select(F.lit(REVERSE).alias("kind"),
+                       F.explode(_all_substrings(F.col("key"), len(city))).alias("probe"), *cols[2:]))
+        self.table = broadcast_if_small(long_.unionByName(short).unionByName(rev))
+
+    def probes(self, a: Column, active: Column, fallback: Column) -> Column:
+        """Array of (kind, probe) for address ``a`` when ``active``; else one NONE probe
+        carrying ``fallback`` (a unique text), so rows spread evenly if the join shuffles."""
+        t = "struct<kind:string,probe:string>"
+        grams = F.transform(_substrings(a, [self.gram]), lambda x: F.struct(F.lit(LONG).alias("kind"),
+                                                                              x.alias("probe")))
+        parts = [grams]
+        if self.short_lengths:
+            parts.append(F.transform(_substrings(a, self.short_lengths),
+                                     lambda x: F.struct(F.lit(SHORT).alias("kind"), x.alias("probe"))))
+        parts.append(F.array(F.struct(F.lit(REVERSE).alias("kind"), a.alias("probe"))))
+        probing = F.flatten(F.array(*parts))
+        none = F.array(F.struct(F.lit(NONE).alias("kind"), fallback.cast("string").alias("probe"))).cast(f"array<{t}>")
+        return F.when(F.coalesce(active, F.lit(False)), probing.cast(f"array<{t}>")).otherwise(none)
+
+    def match(self, df: DataFrame, a: str, active: Column, fallback: Column,
+              first_only: tuple[str, ...] = ()) -> DataFrame:
+        """``df`` with one row per probe, joined to the index (left), and columns
+        ``cand_ok`` (a verified key), ``rank`` (candidate rank, or the base rank)
+        and ``_first`` (the first probe row of its input row).
+
+        Columns in ``first_only`` (wide payloads) are kept on the first probe row
+        of each input row and NULL on the others, so probing does not copy them.
+        """
+        exploded = df.select("*", F.posexplode(self.probes(F.col(a), active, fallback)).alias("_pos", "_p"))
+        exploded = exploded.select(
+            *[F.when(F.col("_pos") == 0, F.col(c)).alias(c) if c in first_only else F.col(c)
+              for c in df.columns],
+            "_pos", F.col("_p.kind").alias("kind"), F.col("_p.probe").alias("probe"))
+        joined = exploded.join(self.table, ["kind", "probe"], "left")
+        ok = F.col("key").isNotNull() & ((F.col("kind") != LONG) | F.col(a).contains(F.col("key")))
+        return (joined.withColumn("cand_ok", F.coalesce(ok, F.lit(False)))
+                .withColumn("rank", F.when(F.col("cand_ok"), candidate_rank()).otherwise(base_rank()))
+                .withColumn("postcode", F.when(F.col("cand_ok"), F.col("postcode")))
+                .withColumn("_first", F.col("_pos") == 0)
+                .drop("kind", "probe", "key", "first_line", "_pos"))
 
 
 # Rank of a candidate: the longer key wins, then the lower first line. A base
@@ -182,23 +217,17 @@ def zip_match(addresses: DataFrame, index: DataFrame, city: str = CITY) -> DataF
     """Per user with an address: gate result and the winning key's postcode.
 
     Output: user_id, address, passes, matched (a key was found), postcode (of the
-    winner; NULL when none). One aggregate per user combines the base row and
-    all candidates, so there is no join back to the address side.
+    winner; NULL when none). Each address is exploded into probes, joined to the
+    broadcast index, and one aggregate per user keeps the best candidate.
     """
-    base = addresses.select("user_id", "address",
-                            gate_text(F.col("address")).alias("a"))
+    ci = ContainmentIndex(index, city)
+    base = addresses.select("user_id", "address", gate_text(F.col("address")).alias("a"))
     base = base.withColumn("passes", F.col("a").contains(city))
-    gated = base.filter(F.col("passes")).select("user_id", "a")
-    cands = containment_candidates(gated, index, city)
-    rows = (base.select("user_id", "address", "passes",
-                        F.lit(None).cast("string").alias("postcode"), base_rank().alias("rank"))
-            .unionByName(cands.select("user_id", F.lit(None).cast("string").alias("address"),
-                                      F.lit(None).cast("boolean").alias("passes"),
-                                      "postcode", candidate_rank().alias("rank"))))
-    return (rows.groupBy("user_id")
+    m = ci.match(base, "a", F.col("passes"), F.col("user_id"))
+    return (m.groupBy("user_id")
             .agg(F.max("address").alias("address"), F.max("passes").alias("passes"),
                  F.max_by("postcode", "rank").alias("postcode"),
-                 (F.max("rank.len") >= 0).alias("matched")))
+                 F.max("cand_ok").alias("matched")))
 
 
 def zip_contains_lookup(addresses: DataFrame, index: DataFrame, city: str = CITY,

@@ -63,17 +63,13 @@ def _section_field(after: Column, sections=SECTIONS) -> Column:
     return expr
 
 
-def _payload(sec: Column, sections=SECTIONS) -> Column:
-    """The section field as text: a JSON string verbatim, JSON null as ``null``, any
-    other value as its original JSON text; the whole after-image when missing."""
+def _original_text(sections=SECTIONS) -> Column:
+    """The section field's original JSON text in the after-image (objects keep their key order)."""
     original = None
     for s in sections:
         g = F.get_json_object(F.col("after_json"), f"$.{s}")
         original = F.when(F.col("section") == s, g) if original is None else original.when(F.col("section") == s, g)
-    return (F.when(sec.isNull(), F.col("after_json"))
-            .when(J.is_text(sec), J.as_string(sec))
-            .when(J.is_vnull(sec), F.lit("null"))
-            .otherwise(F.coalesce(original, J.to_text(sec))))
+    return original
 
 
 def user_id_of_upsert(after: Column, key: Column) -> Column:
@@ -97,32 +93,77 @@ def decode(rows: DataFrame, sections=SECTIONS) -> DataFrame:
     text, verbatim); ``value_is_text_object`` (the field is JSON text of an
     object, the form enrichment expects); ``address`` (text address of such a
     profile); ``updated_at`` (after-image micros as timestamp); ``ts`` (commit time).
+
+    The work is staged so that each JSON text is parsed once and each field's
+    type is computed once: Spark does not inline an expensive expression into
+    several uses of it, so every stage is evaluated a single time per row.
     """
-    after = J.parse("after_json")
+    base = ["lsn", "op", "section", "key_json", "after_json", "received_at", "ts", "is_delete"]
+    parsed = rows.select(
+        "lsn", "op", "section", "key_json", "after_json", "received_at", "before_json",
+        F.col("source.ts").alias("ts"), (F.col("op") == DELETE_OP).alias("is_delete"),
+        J.parse("after_json").alias("_after"))
+    fields = parsed.select(
+        *base, "before_json", "_after",
+        (F.col("_after").isNotNull() & F.col("after_json").rlike(J.OBJECT_START)).alias("after_is_object"),
+        _section_field(F.col("_after"), sections).alias("_sec"))
+    typed = fields.select(
+        *base, "before_json", "_after", "after_is_object", "_sec",
+        J.vtype(F.col("_sec")).alias("_sec_type"))
+    is_text = F.coalesce(F.col("_sec_type") == "STRING", F.lit(False))
+    texts = typed.select(
+        *base, "before_json", "_after", "after_is_object", "_sec", "_sec_type",
+        F.when(is_text, F.try_variant_get(F.col("_sec"), "$", "string")).alias("_sec_text"))
+    inner = texts.select(
+        *base, "before_json", "_after", "after_is_object", "_sec", "_sec_type", "_sec_text",
+        J.parse("_sec_text").alias("_inner"))
     key = J.parse("key_json")
     before = J.parse("before_json")
-    sec = _section_field(after, sections)
-    sec_text = J.as_string(sec)
-    is_delete = F.col("op") == DELETE_OP
-    return rows.select(
-        "lsn", "op", "section", "key_json", "after_json", "received_at",
-        F.col("source.ts").alias("ts"),
-        is_delete.alias("is_delete"),
-        J.is_object_text("after_json").alias("after_is_object"),
-        F.when(is_delete, user_id_of_delete(key, before))
-         .otherwise(user_id_of_upsert(after, key)).alias("user_id"),
-        J.value_text(sec, F.col("after_json")).alias("value"),
-        _payload(sec, sections).alias("payload"),
-        J.is_object_text(sec_text).alias("value_is_text_object"),
-        J.as_string(J.field(J.parse(sec_text), "address")).alias("address"),
-        F.timestamp_micros(J.exact_long(J.field(after, "updated_at"))).alias("updated_at"),
+    sec = F.col("_sec")
+    is_text = F.coalesce(F.col("_sec_type") == "STRING", F.lit(False))
+    inner_is_object = (F.col("_inner").isNotNull() & F.col("_sec_text").rlike(J.OBJECT_START))
+    value = (F.when(sec.isNull(), F.col("after_json"))
+             .when(J.is_vnull(sec), F.lit(None).cast("string"))
+             .when(is_text & F.col("_inner").isNotNull(), F.col("_sec_text"))
+             .otherwise(J.to_text(sec)))
+    payload = (F.when(sec.isNull(), F.col("after_json"))
+               .when(is_text, F.col("_sec_text"))
+               .when(J.is_vnull(sec), F.lit("null"))
+               .otherwise(F.coalesce(_original_text(sections), J.to_text(sec))))
+    return inner.select(
+        *base, "after_is_object",
+        F.when(F.col("is_delete"), user_id_of_delete(key, before))
+         .otherwise(user_id_of_upsert(F.col("_after"), key)).alias("user_id"),
+        value.alias("value"),
+        payload.alias("payload"),
+        F.coalesce(is_text & inner_is_object, F.lit(False)).alias("value_is_text_object"),
+        F.when(inner_is_object, J.as_string(J.field(F.col("_inner"), "address"))).alias("address"),
+        F.timestamp_micros(J.exact_long(J.field(F.col("_after"), "updated_at"))).alias("updated_at"),
     )
 
 
+def is_accepted() -> Column:
+    """An upsert the event builder can use: r/c/u with an object after-image and a user id."""
+    return F.col("op").isin(*UPSERT_OPS) & F.col("after_is_object") & F.col("user_id").isNotNull()
+
+
+def counts_as_version(deletes: str = "drop") -> Column:
+    """Changes that are versions of a section: accepted upserts, and with
+    ``deletes='apply'`` also deletes whose user is known."""
+    ok = is_accepted()
+    if deletes == "apply":
+        ok = ok | (F.col("is_delete") & F.col("user_id").isNotNull())
+    return F.coalesce(ok, F.lit(False))
+
+
+def is_builder_change() -> Column:
+    """Accepted changes the enriching builder keeps: profiles must be usable."""
+    return F.coalesce(is_accepted() & ((F.col("section") != "profile") | is_usable_profile()), F.lit(False))
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     """Upserts the event builder can use: r/c/u with an object after-image and a user id."""
-    return decoded.filter(F.col("op").isin(*UPSERT_OPS) & F.col("after_is_object")
-                          & F.col("user_id").isNotNull())
+    return decoded.filter(is_accepted())
 
 
 def is_usable_profile() -> Column:
@@ -142,7 +183,7 @@ def reject_reason(enrich: bool = True) -> Column:
 
 def builder_changes(decoded: DataFrame) -> DataFrame:
     """Accepted changes the enriching event builder keeps: profiles must be usable."""
-    return accepted(decoded).filter((F.col("section") != "profile") | is_usable_profile())
+    return decoded.filter(is_builder_change())
 
 
 def cdc_route(changes: DataFrame, tables=None, prefix: str = TOPIC_PREFIX) -> DataFrame:
