@@ -55,3 +55,22 @@ def zip_enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How profile addresses fare in ZIP enrichment."""
     return geo.zip_enrichment_coverage(_addresses(spark, data_dir),
                                        geo.zip_index_first_wins(_points(spark, data_dir)))
+
+
+# Reference SQL (DuckDB) for the line-per-feature scan.
+GEOJSON_LINES_SCAN_SQL = """
+SELECT line_no, coalesce(properties.number, '') AS number, coalesce(properties.street, '') AS street,
+       coalesce(properties.city, '') AS city, coalesce(properties.region, '') AS region,
+       coalesce(properties.postcode, '') AS postcode
+FROM address_points WHERE properties IS NOT NULL
+"""
+
+# Reference SQL (DuckDB) for the exact index, last feature winning.
+POSTCODE_INDEX_LAST_WINS_SQL = """
+SELECT lower(coalesce(properties.number, '') || ' ' || coalesce(properties.street, '') || ','
+             || coalesce(properties.city, '') || ',' || coalesce(properties.region, '')) AS key,
+       arg_max(coalesce(properties.postcode, ''), line_no) AS postcode,
+       max(line_no) AS last_line
+FROM address_points WHERE properties IS NOT NULL
+GROUP BY 1
+"""

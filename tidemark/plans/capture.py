@@ -56,3 +56,38 @@ def ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def consent_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moments a user's marketing eligibility is withdrawn in their privacy history."""
     return M.consent_withdrawals(_changes(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for routing: changes of the four tables, one per lsn.
+CDC_ROUTE_SQL = """
+SELECT DISTINCT 'user_domain.' || source.schema || '.' || source."table" AS topic,
+       lsn, op, key_json, before_json, after_json
+FROM user_changes
+WHERE source.schema || '.' || source."table" IN
+  ('public.user_profile', 'public.user_preferences', 'public.user_privacy', 'public.user_compliance')
+"""
+
+# Reference SQL (DuckDB) for the topic messages (deletes dropped).
+CDC_CAPTURE_SQL = """
+SELECT DISTINCT 'user_domain.' || source.schema || '.' || source."table" AS topic,
+       lsn, key_json AS msg_key, after_json AS msg_value, source.ts AS commit_ts
+FROM user_changes
+WHERE source.schema || '.' || source."table" IN
+  ('public.user_profile', 'public.user_preferences', 'public.user_privacy', 'public.user_compliance')
+  AND op <> 'd'
+"""
+
+# Reference SQL (DuckDB) for the change records without redelivered copies.
+CHANGE_DEDUPE_SQL = """
+SELECT DISTINCT lsn, op, source, key_json, before_json, after_json, received_at FROM user_changes
+"""
+
+# Reference SQL (DuckDB) for the daily change volume.
+SECTION_CHANGE_COUNTS_DAILY_SQL = """
+SELECT CAST(source.ts AS DATE) AS day, substr(source."table", 6) AS section, op,
+       count(DISTINCT lsn) AS changes
+FROM user_changes
+WHERE source.schema = 'public'
+  AND source."table" IN ('user_profile', 'user_preferences', 'user_privacy', 'user_compliance')
+GROUP BY ALL
+"""

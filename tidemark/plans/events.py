@@ -30,3 +30,17 @@ def processing_timestamps(spark: SparkSession, data_dir: str, clock: str | None
     """
     c = None if clock is None else F.lit(clock).cast("timestamp")
     return EV.processing_timestamps(EV.event_flatten(read_table(spark, data_dir, "business_events")), c)
+
+
+# Reference SQL (DuckDB) for the messages the table job cannot store.
+EVENT_QUARANTINE_SQL = """
+WITH m AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, msg_value FROM business_events)
+SELECT topic, kafka_partition, kafka_offset,
+       CASE WHEN msg_value IS NULL THEN 'tombstone'
+            WHEN try_cast(msg_value AS JSON) IS NULL OR json_type(try_cast(msg_value AS JSON)) <> 'OBJECT' THEN 'bad_json'
+            ELSE 'no_user_id' END AS reason
+FROM m
+WHERE msg_value IS NULL OR try_cast(msg_value AS JSON) IS NULL
+   OR json_type(try_cast(msg_value AS JSON)) <> 'OBJECT'
+   OR coalesce(json_type(try_cast(msg_value AS JSON), '$.user_id'), 'NULL') = 'NULL'
+"""

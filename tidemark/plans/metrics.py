@@ -97,3 +97,38 @@ def conversion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
         _activity(spark, data_dir), read_table(spark, data_dir, "user_profile"),
         read_table(spark, data_dir, "user_preferences"), read_table(spark, data_dir, "user_privacy"),
         PROPENSITY_CUTOFF)
+
+
+# Reference SQL (DuckDB) for logins per user (copies of an activity id count once).
+LOGIN_COUNTS_SQL = """
+SELECT user_id, count(DISTINCT activity_id) AS login_count
+FROM user_activity
+WHERE user_id IS NOT NULL AND lower(trim(activity_type, ' \t\n\r')) = 'login'
+GROUP BY user_id
+"""
+
+# Reference SQL (DuckDB) for checkout conversion.
+CONVERSION_RATE_SQL = """
+WITH c AS (
+  SELECT count(DISTINCT activity_id) FILTER (WHERE lower(trim(activity_type, ' \t\n\r')) = 'checkout_completed') AS completed,
+         count(DISTINCT activity_id) FILTER (WHERE lower(trim(activity_type, ' \t\n\r')) = 'checkout_initiated') AS initiated
+  FROM user_activity)
+SELECT completed, initiated,
+       CAST(round(CAST(completed AS DECIMAL(38, 10)) / NULLIF(initiated, 0), 6) AS DECIMAL(18, 6)) AS conversion_rate
+FROM c
+"""
+
+# Reference SQL (DuckDB) for active users per preferred time zone in the period.
+ACTIVE_USERS_BY_TIMEZONE_SQL = """
+WITH active AS (
+  SELECT DISTINCT user_id FROM user_activity
+  WHERE user_id IS NOT NULL AND occurred_at >= TIMESTAMP '2025-03-01' AND occurred_at < TIMESTAMP '2025-04-01'),
+tz AS (
+  SELECT user_id,
+         CASE WHEN json_type(try_cast(preferences AS JSON), '$.timezone') = 'VARCHAR'
+              THEN json_extract_string(try_cast(preferences AS JSON), '$.timezone') END AS timezone
+  FROM user_preferences)
+SELECT tz.timezone AS preferences_timezone, count(*) AS active_users
+FROM active LEFT JOIN tz ON tz.user_id = active.user_id
+GROUP BY 1
+"""

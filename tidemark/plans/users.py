@@ -93,3 +93,24 @@ def user_key_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
                                              sections=("profile",)))
     recs = rows.filter(is_object_text("after_json")).select("lsn", F.col("after_json").alias("record"))
     return E.user_key_normalize(recs).select("lsn", "user_id", "record")
+
+
+# Reference SQL (DuckDB) for the left-join view of the section tables.
+FULL_USER_VIEW_SQL = """
+SELECT p.user_id, p.profile, f.preferences, v.privacy, c.compliance
+FROM user_profile p
+LEFT JOIN user_preferences f ON f.user_id = p.user_id
+LEFT JOIN user_privacy v ON v.user_id = p.user_id
+LEFT JOIN user_compliance c ON c.user_id = p.user_id
+"""
+
+# Reference SQL (DuckDB) for users with sections but no profile.
+ORPHAN_SECTIONS_SQL = """
+WITH s AS (
+  SELECT user_id, 'preferences' AS section FROM user_preferences
+  UNION ALL SELECT user_id, 'privacy' FROM user_privacy
+  UNION ALL SELECT user_id, 'compliance' FROM user_compliance)
+SELECT user_id, list_sort(list(DISTINCT section)) AS sections
+FROM s WHERE user_id NOT IN (SELECT user_id FROM user_profile WHERE user_id IS NOT NULL)
+GROUP BY user_id
+"""

@@ -23,3 +23,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def table_scan(spark: SparkSession, data_dir: str, name: str = "user_profile") -> DataFrame:
     """Read a stored table in full (the section tables by default: ``user_profile``)."""
     return read_table(spark, data_dir, name)
+
+
+# Reference SQL (DuckDB) for a full read of the profile table.
+TABLE_SCAN_SQL = """
+SELECT user_id, profile, updated_at FROM user_profile
+"""
