@@ -48,25 +48,32 @@ def key_constraints(changes: DataFrame) -> DataFrame:
     ``null_key``: no user id; ``duplicate_key``: a (section, user) on more than
     one row; ``null_section``: the section field missing or JSON null. Rows
     count distinct log positions.
+
+    One scan and one aggregate: per (section, user) the distinct checked rows
+    and the distinct checked rows with a null section; Spark shuffles distinct
+    counts on (group, lsn), so a hot user is spread over all tasks.
     """
     d = C.decode(C.section_rows(changes))
-    d = d.filter(F.col("op").isin("r", "c") & F.col("after_is_object"))
     after = J.parse("after_json")
     sec = C._section_field(after)
-    null_section = sec.isNull() | J.is_vnull(sec)
-    d = d.withColumn("_null_section", null_section)
-    null_key = (d.filter(F.col("user_id").isNull())
-                .groupBy("section").agg(F.count_distinct("lsn").alias("rows"))
-                .select(F.lit("null_key").alias("problem"), "section",
-                        F.lit(None).cast("bigint").alias("user_id"), "rows"))
-    dup = (d.filter(F.col("user_id").isNotNull())
-           .groupBy("section", "user_id").agg(F.count_distinct("lsn").alias("rows"))
-           .filter(F.col("rows") > 1)
-           .select(F.lit("duplicate_key").alias("problem"), "section", "user_id", "rows"))
-    nulls = (d.filter(F.col("_null_section"))
-             .groupBy("section", "user_id").agg(F.count_distinct("lsn").alias("rows"))
-             .select(F.lit("null_section").alias("problem"), "section", "user_id", "rows"))
-    return null_key.unionByName(dup).unionByName(nulls)
+    narrow = d.select(
+        "section", "user_id", "lsn",
+        (F.col("op").isin("r", "c") & F.col("after_is_object")).alias("checked"),
+        (sec.isNull() | J.is_vnull(sec)).alias("null_section"))
+    agg = narrow.groupBy("section", "user_id").agg(
+        F.count_distinct(F.when(F.col("checked"), F.col("lsn"))).alias("n"),
+        F.count_distinct(F.when(F.col("checked") & F.col("null_section"), F.col("lsn"))).alias("nn"))
+    uid = F.col("user_id")
+
+    def problem(name: str, rows: str, cond) -> F.Column:
+        return F.when(cond, F.struct(F.lit(name).alias("problem"), F.col(rows).alias("rows")))
+
+    found = F.array_compact(F.array(
+        problem("null_key", "n", uid.isNull() & (F.col("n") > 0)),
+        problem("duplicate_key", "n", uid.isNotNull() & (F.col("n") > 1)),
+        problem("null_section", "nn", F.col("nn") > 0)))
+    return (agg.select("section", "user_id", F.explode(found).alias("p"))
+            .select("p.problem", "section", "user_id", "p.rows"))
 
 
 def consent_withdrawals(changes: DataFrame) -> DataFrame:
@@ -75,17 +82,23 @@ def consent_withdrawals(changes: DataFrame) -> DataFrame:
     Versions are non-delete privacy changes whose value (JSON text or a nested
     object) is an object, ordered by log position per user. Eligible means
     ``gdpr_consent`` and ``marketing_consent`` are both JSON ``true``.
+
+    Changes are decoded to four narrow columns before redelivered copies are
+    removed (copies decode alike), so the de-duplication shuffles small rows;
+    the versions are checkpointed because the ordered comparison reads them twice.
     """
-    d = C.decode(C.dedupe_positions(C.section_rows(changes, sections=("privacy",))))
+    d = C.decode(C.section_rows(changes, sections=("privacy",)))
     after = J.parse("after_json")
     f = J.field(after, "privacy")
     obj = F.when(J.is_text(f), J.parse(J.as_string(f))).otherwise(f)
-    versions = (d.filter(~F.col("is_delete") & F.col("user_id").isNotNull())
-                .select("user_id", "lsn", "ts", obj.alias("_v"))
-                .filter(J.is_object(F.col("_v")))
-                .select("user_id", "lsn", "ts",
-                        (J.is_true(J.field(F.col("_v"), "gdpr_consent"))
-                         & J.is_true(J.field(F.col("_v"), "marketing_consent"))).alias("eligible")))
+    narrow = d.select("user_id", "lsn", "ts", "is_delete", obj.alias("_v"))
+    narrow = narrow.select(
+        "user_id", "lsn", "ts",
+        (~F.col("is_delete") & F.col("user_id").isNotNull() & J.is_object(F.col("_v"))).alias("is_version"),
+        (J.is_true(J.field(F.col("_v"), "gdpr_consent"))
+         & J.is_true(J.field(F.col("_v"), "marketing_consent"))).alias("eligible"))
+    versions = (narrow.dropDuplicates(["lsn"]).filter("is_version")
+                .select("user_id", "lsn", "ts", "eligible").checkpoint())
     withprev = with_previous(versions, "user_id", "lsn", "eligible")
     return (withprev.filter(~F.col("eligible") & F.col("prev_has") & F.col("prev_eligible"))
             .select("user_id", "lsn", F.col("ts").alias("withdrawn_at")))
