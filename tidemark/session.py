@@ -52,7 +52,7 @@ def work_root(spark: SparkSession) -> str:
     fresh folder created and registered as the checkpoint folder.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
