@@ -38,9 +38,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+# Runtime options every job sets on the session it is given. The state store
+# provider takes effect when a streaming query first starts (it is then kept in
+# the checkpoint): RocksDB keeps keyed state on local disk instead of the heap.
+JOB_CONF_KEYS = ("spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode",
+                 "spark.sql.streaming.stateStore.providerClass")
+
+
 def apply_job_conf(spark: SparkSession) -> None:
     """Set the runtime SQL options a job needs on an existing session."""
-    for key in ("spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode"):
+    for key in JOB_CONF_KEYS:
         spark.conf.set(key, DEFAULT_CONF[key])
 
 
