@@ -665,3 +665,43 @@ def link_clusters(profiles):
             for m in members:
                 out[m] = (min(members), len(members))
     return out
+
+
+def privacy_versions(rows):
+    out = []
+    for c in section_changes(rows):
+        if c["section"] != "privacy" or c["op"] == "d" or not c["is_obj"] or c["user_id"] is None:
+            continue
+        f = c["field"]
+        if isinstance(f, str):
+            f, ok = loads(f)
+            if not ok:
+                continue
+        if isinstance(f, dict):
+            out.append((c["user_id"], c["lsn"], c["ts"],
+                        f.get("gdpr_consent") is True and f.get("marketing_consent") is True))
+    return out
+
+
+def consent_history(rows):
+    per = {}
+    for u, lsn, ts, e in privacy_versions(rows):
+        per.setdefault(u, []).append((lsn, ts, e))
+    out = {}
+    for u, vs in per.items():
+        vs.sort()
+        for i, (lsn, ts, e) in enumerate(vs):
+            out[lsn] = (u, ts, vs[i + 1][1] if i + 1 < len(vs) else None, e)
+    return out
+
+
+def section_freshness_users(rows):
+    latest = {}
+    for c in accepted(section_changes(rows)):
+        k = (c["user_id"], c["section"])
+        if k not in latest or latest[k][0] < c["lsn"]:
+            latest[k] = (c["lsn"], c["ts"])
+    counts = {}
+    for (u, s) in latest:
+        counts[s] = counts.get(s, 0) + 1
+    return counts

@@ -76,16 +76,14 @@ def key_constraints(changes: DataFrame) -> DataFrame:
             .select("p.problem", "section", "user_id", "p.rows"))
 
 
-def consent_withdrawals(changes: DataFrame) -> DataFrame:
-    """Each privacy version that is not marketing-eligible right after one that was.
+def privacy_versions(changes: DataFrame) -> DataFrame:
+    """Privacy versions per user: (user_id, lsn, ts, eligible), one per log position.
 
     Versions are non-delete privacy changes whose value (JSON text or a nested
-    object) is an object, ordered by log position per user. Eligible means
-    ``gdpr_consent`` and ``marketing_consent`` are both JSON ``true``.
-
-    Changes are decoded to four narrow columns before redelivered copies are
-    removed (copies decode alike), so the de-duplication shuffles small rows;
-    the versions are checkpointed because the ordered comparison reads them twice.
+    object) is an object. Changes are decoded to narrow columns before
+    redelivered copies are removed (copies decode alike), so the
+    de-duplication shuffles small rows. The result is checkpointed, because the
+    ordered comparisons read it twice.
     """
     d = C.decode(C.section_rows(changes, sections=("privacy",)))
     after = J.parse("after_json")
@@ -97,8 +95,59 @@ def consent_withdrawals(changes: DataFrame) -> DataFrame:
         (~F.col("is_delete") & F.col("user_id").isNotNull() & J.is_object(F.col("_v"))).alias("is_version"),
         (J.is_true(J.field(F.col("_v"), "gdpr_consent"))
          & J.is_true(J.field(F.col("_v"), "marketing_consent"))).alias("eligible"))
-    versions = (narrow.dropDuplicates(["lsn"]).filter("is_version")
-                .select("user_id", "lsn", "ts", "eligible").checkpoint())
-    withprev = with_previous(versions, "user_id", "lsn", "eligible")
+    return (narrow.dropDuplicates(["lsn"]).filter("is_version")
+            .select("user_id", "lsn", "ts", "eligible").checkpoint())
+
+
+def consent_history(changes: DataFrame) -> DataFrame:
+    """Each privacy version as a validity interval: valid_from its commit time,
+    valid_to the next version's commit time (NULL while current), and eligibility.
+
+    Joining activity to these intervals gives the consent in force at any time.
+    """
+    versions = privacy_versions(changes).withColumn("_desc", -F.col("lsn")).withColumn(
+        "_next", F.struct("ts"))
+    withnext = with_previous(versions, "user_id", "_desc", "_next")
+    return withnext.select("user_id", "lsn", F.col("ts").alias("valid_from"),
+                           F.col("prev__next.ts").alias("valid_to"), "eligible")
+
+
+# Age (days before the newest commit in the log) above which a current section value is stale.
+STALE_AFTER_DAYS = 90
+
+
+def section_freshness(changes: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """How old each section's current values are, to spot sections that stopped changing.
+
+    Per section: users with a current value (latest accepted change), how many
+    of those are older than ``STALE_AFTER_DAYS`` before the newest commit in
+    the log, and the median and 90th percentile age in days (approximate).
+    """
+    rows = C.section_rows(changes)
+    # The newest commit of the section tables: one value, read from the commit-time column only.
+    newest = rows.agg(F.max("source.ts")).first()[0]
+    d = C.decode(rows)
+    latest = (d.groupBy("user_id", "section")
+              .agg(F.max_by(F.col("ts"), F.when(C.counts_as_version("drop"), F.col("lsn"))).alias("ts"))
+              .filter(F.col("ts").isNotNull() & F.col("user_id").isNotNull()))
+    age = ((F.unix_micros(F.lit(newest).cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp")))
+           / F.lit(86_400e6))
+    q = F.percentile_approx("age", [0.5, 0.9], accuracy)
+    return (latest.select("section", age.alias("age"))
+            .groupBy("section")
+            .agg(F.count(F.lit(1)).alias("users"),
+                 F.count_if(F.col("age") > STALE_AFTER_DAYS).alias("stale_users"),
+                 q.alias("q"))
+            .select("section", "users", "stale_users", F.col("q")[0].alias("p50_age_days"),
+                    F.col("q")[1].alias("p90_age_days")))
+
+
+def consent_withdrawals(changes: DataFrame) -> DataFrame:
+    """Each privacy version that is not marketing-eligible right after one that was.
+
+    Versions are ordered by log position per user. Eligible means
+    ``gdpr_consent`` and ``marketing_consent`` are both JSON ``true``.
+    """
+    withprev = with_previous(privacy_versions(changes), "user_id", "lsn", "eligible")
     return (withprev.filter(~F.col("eligible") & F.col("prev_has") & F.col("prev_eligible"))
             .select("user_id", "lsn", F.col("ts").alias("withdrawn_at")))

@@ -58,6 +58,16 @@ def consent_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.consent_withdrawals(_changes(spark, data_dir))
 
 
+def consent_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Privacy versions as validity intervals with their marketing eligibility."""
+    return M.consent_history(_changes(spark, data_dir))
+
+
+def section_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old each section's current values are."""
+    return M.section_freshness(_changes(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for routing: changes of the four tables, one per lsn.
 CDC_ROUTE_SQL = """
 SELECT DISTINCT 'user_domain.' || source.schema || '.' || source."table" AS topic,
