@@ -170,3 +170,27 @@ def test_enriched_builder_consent(spark):
             B.event_messages(enriched_users(frame(spark, rows), points), with_updated_at=False).collect()}
     assert set(msgs["1"]) == {"user_id", "profile", "privacy"}
     assert C.SECTIONS == ("profile", "preferences", "privacy", "compliance")
+
+
+def test_failed_writer_stops_the_other(spark):
+    """Two writers on one stream: when one fails, the job stops and reports the error."""
+    import pytest
+
+    from tidemark.streaming.runner import await_any
+
+    root = tempfile.mkdtemp(prefix="fail-")
+    frame(spark, [change(1, "user_profile", {"user_id": 1, "profile": "{}"})]).write.parquet(
+        os.path.join(root, "in", "part=0"))
+    stream = file_stream(spark, os.path.join(root, "in"), frame(spark, [change(1, "user_profile", {})]).schema,
+                         file_glob="*.parquet", recursive=True)
+
+    def boom(batch, batch_id):
+        raise ValueError("writer failed")
+
+    ok = (stream.writeStream.format("parquet").option("checkpointLocation", os.path.join(root, "ck1"))
+          .trigger(processingTime="1 second").start(os.path.join(root, "out")))
+    bad = (stream.writeStream.foreachBatch(boom).option("checkpointLocation", os.path.join(root, "ck2"))
+           .trigger(processingTime="1 second").start())
+    with pytest.raises(Exception):
+        await_any(ok, bad)
+    assert not ok.isActive and not bad.isActive

@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.session import apply_job_conf
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -15,8 +17,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table in full: every row and column, nulls kept.
 
     Parquet keeps the schema, so nothing is inferred; filters and column
-    selections applied later are pushed into the scan by Catalyst.
+    selections applied later are pushed into the scan by Catalyst. The jobs'
+    day and time rules are in UTC, so the session's job options (UTC time zone
+    among them) are set on first read.
     """
+    apply_job_conf(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
