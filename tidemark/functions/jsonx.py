@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 # JSON text that starts an object (JSON allows leading white space).
 OBJECT_START = r"^[ \t\n\r]*\{"
-# A 64-bit integer written in decimal digits.
-_INTEGER_TEXT = r"^-?[0-9]+$"
+# A JSON integer as printed, and a text of decimal digits.
+_INTEGER = r"^-?[0-9]+$"
+_DIGITS = r"^[0-9]+$"
 
 
 def col_of(c) -> Column:
@@ -93,8 +94,10 @@ def exact_long(variant) -> Column:
 
     Fractions, exponents and out-of-range values give NULL rather than a rounded key.
     """
-    s = F.try_variant_get(col_of(variant), "$", "string")
-    return F.when(s.rlike(_INTEGER_TEXT), s.try_cast("bigint"))
+    v = col_of(variant)
+    s = F.try_variant_get(v, "$", "string")
+    ok = F.when(is_text(v), s.rlike(_DIGITS)).otherwise(s.rlike(_INTEGER))
+    return F.when(ok, s.try_cast("bigint"))
 
 
 def to_text(variant) -> Column:

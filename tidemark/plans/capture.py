@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import monitoring as M
+from tidemark.session import new_run_dir
+from tidemark.sinks import tables as S
 from tidemark.sources import changes as C
 from tidemark.sources.tables import read_table
 
@@ -19,8 +21,10 @@ def cdc_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The long changelog of after-images; deletes dropped, undecodable rows rejected."""
-    return C.cdc_unwrap(_changes(spark, data_dir))
+    """The long changelog of after-images; deletes dropped, undecodable rows written to rejects."""
+    rows, rejects = C.unwrap(_changes(spark, data_dir))
+    rejects.write.parquet(f"{new_run_dir(spark, 'cdc_unwrap')}/rejects")
+    return rows
 
 
 def cdc_capture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +38,12 @@ def change_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Change records the event builder cannot use, with the reason."""
-    return C.change_quarantine(_changes(spark, data_dir))
+    """Change records the event builder cannot use, written to a quarantine with the
+    reason; the accepted rows continue as the long changelog. Returns the quarantine."""
+    root = new_run_dir(spark, "change_quarantine")
+    changes = _changes(spark, data_dir)
+    C.unwrap(changes)[0].write.parquet(f"{root}/changelog")
+    return S.write_and_read(C.change_quarantine(changes), f"{root}/quarantine")
 
 
 def key_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

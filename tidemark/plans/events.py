@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import new_run_dir
+from tidemark.sinks import tables as S
 from tidemark.sources import events as EV
 from tidemark.sources.tables import read_table
 
@@ -19,8 +21,9 @@ def event_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages the table job cannot store, with the reason."""
-    return EV.event_quarantine(read_table(spark, data_dir, "business_events"))
+    """Messages the table job cannot store, written to a rejects output with the reason."""
+    rejects = EV.event_quarantine(read_table(spark, data_dir, "business_events"))
+    return S.write_and_read(rejects, f"{new_run_dir(spark, 'event_quarantine')}/rejects")
 
 
 def processing_timestamps(spark: SparkSession, data_dir: str, clock: str | None = REPLAY_CLOCK) -> DataFrame:

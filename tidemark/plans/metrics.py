@@ -11,6 +11,7 @@ from tidemark.operators import links
 from tidemark.operators import marketing as MK
 from tidemark.operators import propensity
 from tidemark.plans.users import current_enriched_users
+from tidemark.session import new_run_dir
 from tidemark.sources.tables import read_table
 
 # The reporting period of the active-user metric: [start, end) of occurred_at.
@@ -30,19 +31,32 @@ def campaign_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.validate_profile(read_table(spark, data_dir, "user_profile"))
+    """Every profile row checked against its contract; valid and rejected rows written apart."""
+    return split_valid(spark, V.validate_profile(read_table(spark, data_dir, "user_profile")), "profile")
 
 
 def validate_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.validate_preferences(read_table(spark, data_dir, "user_preferences"))
+    """Every preferences row checked against its contract; valid and rejected rows written apart."""
+    return split_valid(spark, V.validate_preferences(read_table(spark, data_dir, "user_preferences")), "preferences")
 
 
 def validate_privacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.validate_privacy(read_table(spark, data_dir, "user_privacy"))
+    """Every privacy row checked against its contract; valid and rejected rows written apart."""
+    return split_valid(spark, V.validate_privacy(read_table(spark, data_dir, "user_privacy")), "privacy")
 
 
 def validate_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.validate_compliance(read_table(spark, data_dir, "user_compliance"))
+    """Every compliance row checked against its contract; valid and rejected rows written apart."""
+    return split_valid(spark, V.validate_compliance(read_table(spark, data_dir, "user_compliance")), "compliance")
+
+
+def split_valid(spark: SparkSession, checked: DataFrame, name: str) -> DataFrame:
+    """Write checked rows in one pass, partitioned by ``valid`` (valid=true is the clean
+    output, valid=false the rejects with their violations); return both read back."""
+    path = f"{new_run_dir(spark, 'validate_' + name)}/checked"
+    checked.write.partitionBy("valid").parquet(path)
+    return (checked.sparkSession.read.parquet(path)
+            .select(*[F.col(c).cast("boolean").alias(c) if c == "valid" else F.col(c) for c in checked.columns]))
 
 
 def section_validation(spark: SparkSession, data_dir: str) -> DataFrame:

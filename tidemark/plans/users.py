@@ -12,6 +12,8 @@ from tidemark.operators import compose
 from tidemark.operators import enrich as E
 from tidemark.operators import geo
 from tidemark.sources import changes as C
+from tidemark.session import new_run_dir
+from tidemark.sinks import tables as S
 from tidemark.sources.tables import read_table
 
 SECTION_TABLES = ("user_profile", "user_preferences", "user_privacy", "user_compliance")
@@ -37,10 +39,12 @@ def current_enriched_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's current enriched record as a keyed JSON message (absent sections omitted)."""
+    """Each user's current enriched record as a keyed JSON message (absent sections
+    omitted), written to the event sink; returns the messages read back."""
     e = enriched_users(read_table(spark, data_dir, "user_changes"),
                        read_table(spark, data_dir, "address_points"))
-    return B.event_messages(e, with_updated_at=False)
+    sink = new_run_dir(spark, "event_publish")
+    return S.write_and_read(B.event_messages(e, with_updated_at=False), f"{sink}/messages")
 
 
 def changelog_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +80,9 @@ def section_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles with their containment ZIP code added or overwritten."""
-    out, _rejects = E.profile_enrich(read_table(spark, data_dir, "user_profile"),
-                                     geo.zip_index_first_wins(read_table(spark, data_dir, "address_points")))
+    out, rejects = E.profile_enrich(read_table(spark, data_dir, "user_profile"),
+                                    geo.zip_index_first_wins(read_table(spark, data_dir, "address_points")))
+    rejects.write.parquet(f"{new_run_dir(spark, 'profile_enrich')}/rejects")
     return out
 
 

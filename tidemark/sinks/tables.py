@@ -82,6 +82,15 @@ def partition_counts(spark: SparkSession, path: str, column: str = INGEST_DAY) -
     return spark.read.parquet(path).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new table at ``path`` and return the table read back."""
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
 def batch_overwrite(df: DataFrame, path: str, batch_col: str = "batch_id") -> None:
     """Idempotent append for retried micro-batches: overwrite the batch's own partition."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
