@@ -56,3 +56,43 @@ def test_compose(spark, data_dir):
     merged = by_key(users.section_merge(spark, data_dir), "user_id", ["privacy"])
     want = brute.section_merge(tables["profile"], table_rows(data_dir, "user_changes"))
     assert {k: (v["present"], v["privacy"]) for k, v in merged.items()} == want
+
+
+def test_profile_enrich(spark, data_dir):
+    from conftest import parsed
+
+    profiles = table_rows(data_dir, "user_profile")
+    idx = brute.zip_index(table_rows(data_dir, "address_points"))
+    got = by_key(users.profile_enrich(spark, data_dir), "user_id", ["profile"])
+    want = {}
+    for r in profiles:
+        v, ok = brute.loads(r["profile"])
+        if ok and isinstance(v, dict) and isinstance(v.get("address"), str):
+            z = brute.zip_outcome(v["address"], idx)[1]
+            want[r["user_id"]] = (dict(v, zipcode=z), z)
+    assert {k: (v["profile"], v["zipcode"]) for k, v in got.items()} == want
+    assert parsed(None) is None
+
+
+def test_lines_file_reader_keeps_file_order(spark, data_dir, tmp_path):
+    """Indexes built from a line-delimited GeoJSON file, read in several splits,
+    equal those built from the stored table (first and last postcode per key)."""
+    import json
+
+    from tidemark.operators import geo
+    from tidemark.sources.geojson import geojson_lines_read
+
+    pts = sorted(table_rows(data_dir, "address_points"), key=lambda r: r["line_no"])
+    path = tmp_path / "points.geojson"
+    with open(path, "w") as f:
+        for r in pts:
+            f.write(json.dumps({"type": r["type"], "properties": r["properties"]}) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        feats = geojson_lines_read(spark, str(path))
+        first = {r["key"]: r["postcode"] for r in geo.zip_index_first_wins(feats, "ord").collect()}
+        last = {r["key"]: r["postcode"] for r in geo.postcode_index_last_wins(feats, "ord").collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert first == {k: v[0] for k, v in brute.zip_index(pts).items()}
+    assert last == {k: v[0] for k, v in brute.exact_index(pts).items()}

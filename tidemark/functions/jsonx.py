@@ -105,33 +105,6 @@ def to_text(variant) -> Column:
     return F.to_json(col_of(variant))
 
 
-def value_text(variant, whole_record=None) -> Column:
-    """JSON text of a section value under the merge rules.
-
-    * field missing      -> ``whole_record`` (the JSON text of the enclosing record)
-    * JSON null          -> NULL
-    * text that is JSON  -> that text (its parsed value)
-    * other text         -> the text as a JSON string
-    * any other value    -> its JSON text
-    """
-    v = col_of(variant)
-    s = F.try_variant_get(v, "$", "string")
-    missing = F.lit(None).cast("string") if whole_record is None else col_of(whole_record)
-    return (F.when(v.isNull(), missing)
-            .when(is_vnull(v), F.lit(None).cast("string"))
-            .when(is_text(v) & parse(s).isNotNull(), s)
-            .otherwise(to_text(v)))
-
-
-def raw_text(variant, whole_record) -> Column:
-    """A field as text: a JSON string verbatim, any other value (null included) as
-    its JSON text, and the whole record when the field is missing."""
-    v = col_of(variant)
-    return (F.when(v.isNull(), col_of(whole_record))
-            .when(is_text(v), F.try_variant_get(v, "$", "string"))
-            .otherwise(to_text(v)))
-
-
 def object_map(text) -> Column:
     """``map<string, variant>`` of a JSON object text; NULL for anything else."""
     return F.try_variant_get(parse(text), "$", "map<string,variant>")

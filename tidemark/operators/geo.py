@@ -28,7 +28,7 @@ is never shuffled for the join; one aggregate per user then picks the winner.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import jsonx as J
@@ -45,10 +45,12 @@ GRAM = 8
 PROPS = ["number", "street", "city", "region", "postcode"]
 
 
-def address_features(points: DataFrame) -> DataFrame:
-    """Features with properties: line_no and the five address fields verbatim (nulls kept)."""
+def address_features(points: DataFrame, order: str = "line_no") -> DataFrame:
+    """Features with properties: their file-order column and the five address fields
+    verbatim (nulls kept). ``order`` is ``line_no`` for the stored table, or any
+    orderable column giving file order (see ``geojson.geojson_lines_read``)."""
     return (points.filter(F.col("properties").isNotNull())
-            .select("line_no", *[F.col(f"properties.{p}").alias(p) for p in PROPS]))
+            .select(F.col(order).alias("line_no"), *[F.col(f"properties.{p}").alias(p) for p in PROPS]))
 
 
 def geojson_lines_scan(points: DataFrame) -> DataFrame:
@@ -57,9 +59,9 @@ def geojson_lines_scan(points: DataFrame) -> DataFrame:
         "line_no", *[F.coalesce(F.col(p), F.lit("")).alias(p) for p in PROPS])
 
 
-def zip_index_first_wins(points: DataFrame) -> DataFrame:
+def zip_index_first_wins(points: DataFrame, order: str = "line_no") -> DataFrame:
     """Containment index: key, postcode of its first feature, and that line number."""
-    f = address_features(points)
+    f = address_features(points, order)
     number = T.java_trim(F.lower(F.coalesce("number", F.lit(""))))
     street = T.java_trim(F.lower(F.coalesce("street", F.lit(""))))
     postcode = T.java_trim(F.coalesce("postcode", F.lit("")))
@@ -76,9 +78,9 @@ def exact_key(number: Column, street: Column, city: Column, region: Column) -> C
     return F.lower(F.concat(number, F.lit(" "), street, F.lit(","), city, F.lit(","), region))
 
 
-def postcode_index_last_wins(points: DataFrame) -> DataFrame:
+def postcode_index_last_wins(points: DataFrame, order: str = "line_no") -> DataFrame:
     """Exact index: key, postcode of its last feature, and that line number."""
-    f = address_features(points)
+    f = address_features(points, order)
     e = {p: F.coalesce(p, F.lit("")) for p in PROPS}
     keyed = f.select(exact_key(e["number"], e["street"], e["city"], e["region"]).alias("key"),
                      e["postcode"].alias("postcode"), "line_no")
@@ -213,29 +215,33 @@ def base_rank() -> Column:
     return F.struct(F.lit(-1).alias("len"), F.lit(0).cast("bigint").alias("neg_line"))
 
 
-def zip_match(addresses: DataFrame, index: DataFrame, city: str = CITY) -> DataFrame:
-    """Per user with an address: gate result and the winning key's postcode.
+def zip_match(addresses: DataFrame, index: DataFrame, city: str = CITY,
+              carry: tuple[str, ...] = (), no_zip: str = NO_ZIP) -> DataFrame:
+    """Per user: gate result, whether a key matched, the winning postcode and the ZIP.
 
-    Output: user_id, address, passes, matched (a key was found), postcode (of the
-    winner; NULL when none). Each address is exploded into probes, joined to the
-    broadcast index, and one aggregate per user keeps the best candidate.
+    Output: user_id, address, passes, matched, postcode (of the winner; NULL
+    when none), zipcode (``no_zip`` when gated out or unmatched), and the
+    ``carry`` columns of the input. Each address is exploded into probes,
+    joined to the broadcast index, and one aggregate per user keeps the best
+    candidate; carried columns ride on the first probe row only.
     """
     ci = ContainmentIndex(index, city)
-    base = addresses.select("user_id", "address", gate_text(F.col("address")).alias("a"))
+    base = addresses.select("user_id", "address", *carry, gate_text(F.col("address")).alias("a"))
     base = base.withColumn("passes", F.col("a").contains(city))
-    m = ci.match(base, "a", F.col("passes"), F.col("user_id"))
-    return (m.groupBy("user_id")
-            .agg(F.max("address").alias("address"), F.max("passes").alias("passes"),
-                 F.max_by("postcode", "rank").alias("postcode"),
-                 F.max("cand_ok").alias("matched")))
+    m = ci.match(base, "a", F.col("passes"), F.col("user_id"), first_only=("address",) + tuple(carry))
+    out = (m.groupBy("user_id")
+           .agg(F.max("address").alias("address"), F.max("passes").alias("passes"),
+                F.max_by("postcode", "rank").alias("postcode"),
+                F.max("cand_ok").alias("matched"),
+                *[F.max(c).alias(c) for c in carry]))
+    zipcode = F.when(F.col("passes") & F.col("matched"), F.col("postcode")).otherwise(F.lit(no_zip))
+    return out.withColumn("zipcode", zipcode)
 
 
 def zip_contains_lookup(addresses: DataFrame, index: DataFrame, city: str = CITY,
                         no_zip: str = NO_ZIP) -> DataFrame:
     """user_id, address, zipcode: the containment ZIP, or ``no_zip`` when gated out or unmatched."""
-    m = zip_match(addresses, index, city)
-    zipcode = F.when(F.col("passes") & F.col("matched"), F.col("postcode")).otherwise(F.lit(no_zip))
-    return m.select("user_id", "address", zipcode.alias("zipcode"))
+    return zip_match(addresses, index, city, no_zip=no_zip).select("user_id", "address", "zipcode")
 
 
 def zip_enrichment_coverage(addresses: DataFrame, index: DataFrame, city: str = CITY) -> DataFrame:
@@ -247,15 +253,10 @@ def zip_enrichment_coverage(addresses: DataFrame, index: DataFrame, city: str =
                .otherwise("matched"))
     counts = m.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("users"))
     # At most four groups: the total is a tiny global window.
-    total = F.sum("users").over(_whole())
+    total = F.sum("users").over(Window.partitionBy())
     return counts.select("outcome", "users", (F.col("users") / total).cast("double").alias("share"))
 
 
-def _whole():
-    from pyspark.sql import Window
-    return Window.partitionBy()
-
-
 def postcode_exact_lookup(addresses: DataFrame, index: DataFrame,
                           unknown: str = UNKNOWN_POSTCODE) -> DataFrame:
     """user_id, address, postcode by exact case-insensitive 'street,city,region' match.

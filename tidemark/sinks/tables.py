@@ -19,8 +19,6 @@ an upsert can leave a bucket half-replaced. On a catalog with MERGE INTO
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,13 +49,6 @@ def create_table(spark: SparkSession, path: str, schema: StructType, partition_b
     w.parquet(path)
 
 
-def read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    r = spark.read
-    if schema is not None:
-        r = r.schema(schema)
-    return r.parquet(path)
-
-
 def table_truncate(spark: SparkSession, path: str) -> DataFrame:
     """Empty a table and keep its schema (partition columns included); returns it."""
     current = spark.read.parquet(path)
@@ -153,7 +144,3 @@ def insert_new_keys(spark: SparkSession, rows: DataFrame, path: str, keys: list[
         return rows, rows.limit(0)
     present = spark.read.parquet(path).select(*keys).distinct()
     return rows.join(present, keys, "left_anti"), rows.join(present, keys, "left_semi")
-
-
-def path_in(root: str, *parts: str) -> str:
-    return os.path.join(root, *parts)

@@ -26,13 +26,16 @@ def geojson_collection_scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def geojson_lines_read(spark: SparkSession, path: str) -> DataFrame:
-    """Features of a line-delimited GeoJSON file with their line position.
+    """Features of line-delimited GeoJSON files with their file order.
 
-    Splittable, so large files are read in parallel; the line order is kept
-    through the file path and byte offset of each block and the row id within it.
+    Splittable, so large files are read in parallel. ``ord`` orders features
+    as they appear: by file path, then the byte offset of the block a task
+    read, then the row's position within the task (``monotonically_increasing_id``
+    grows with the row order inside a partition). It feeds first-wins and
+    last-wins aggregates directly, without numbering lines in one task.
     """
     df = spark.read.schema(LINES_SCHEMA).json(path)
-    return df.select(F.col("_metadata.file_path").alias("file"),
-                     F.col("_metadata.file_block_start").alias("block"),
-                     F.monotonically_increasing_id().alias("row"),
-                     "type", "properties")
+    ord_ = F.struct(F.col("_metadata.file_path").alias("file"),
+                    F.col("_metadata.file_block_start").alias("block"),
+                    F.monotonically_increasing_id().alias("row"))
+    return df.select(ord_.alias("ord"), "type", "properties")
