@@ -199,6 +199,9 @@ class ContainmentIndex:
                 .withColumn("rank", F.when(F.col("cand_ok"), candidate_rank()).otherwise(base_rank()))
                 .withColumn("postcode", F.when(F.col("cand_ok"), F.col("postcode")))
                 .withColumn("_first", F.col("_pos") == 0)
+                # Most probes match nothing: keep only matches and each row's first
+                # probe (which carries its payload) before anything is aggregated.
+                .filter(F.col("cand_ok") | F.col("_first"))
                 .drop("kind", "probe", "key", "first_line", "_pos"))
 
 
