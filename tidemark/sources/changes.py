@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import jsonx as J
+from tidemark.operators.common import spread
 
 # The four operational tables hold one section each: user_<section>.
 SECTIONS = ("profile", "preferences", "privacy", "compliance")
@@ -99,7 +100,7 @@ def decode(rows: DataFrame, sections=SECTIONS) -> DataFrame:
     several uses of it, so every stage is evaluated a single time per row.
     """
     base = ["lsn", "op", "section", "key_json", "after_json", "received_at", "ts", "is_delete"]
-    parsed = rows.select(
+    parsed = spread(rows).select(
         "lsn", "op", "section", "key_json", "after_json", "received_at", "before_json",
         F.col("source.ts").alias("ts"), (F.col("op") == DELETE_OP).alias("is_delete"),
         J.parse("after_json").alias("_after"))
