@@ -22,20 +22,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str) -> DataFrame:
     """Spread a batch input that arrived in fewer splits than the session's parallelism.
 
     A small file with one row group is read by one task, which would then do
-    all the per-row JSON decoding alone. A round-robin repartition hands the
-    rows to every core; large inputs already have many splits and are left
-    as they are. Filters and column pruning still reach the scan. Streaming
-    inputs are left alone (their batch size is set by the source).
+    all the per-row JSON decoding alone. Hash-partitioning on a near-unique
+    ``key`` hands the rows to every core (without the sort a round-robin
+    repartition needs to be repeatable); large inputs already have many splits
+    and are left as they are. Filters and column pruning still reach the scan.
+    Streaming inputs are left alone (their batch size is set by the source).
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, key)
     return df
 
 

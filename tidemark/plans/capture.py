@@ -39,11 +39,10 @@ def change_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change records the event builder cannot use, written to a quarantine with the
-    reason; the accepted rows continue as the long changelog. Returns the quarantine."""
+    reason (accepted rows are not held back: they form the changelog of
+    ``cdc_unwrap``). Returns the quarantine."""
     root = new_run_dir(spark, "change_quarantine")
-    changes = _changes(spark, data_dir)
-    C.unwrap(changes)[0].write.parquet(f"{root}/changelog")
-    return S.write_and_read(C.change_quarantine(changes), f"{root}/quarantine")
+    return S.write_and_read(C.change_quarantine(_changes(spark, data_dir)), f"{root}/quarantine")
 
 
 def key_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

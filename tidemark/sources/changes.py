@@ -50,9 +50,10 @@ def dedupe_positions(changes: DataFrame) -> DataFrame:
 def section_rows(changes: DataFrame, schema: str = SOURCE_SCHEMA, sections=SECTIONS) -> DataFrame:
     """Changes of the section tables of one schema, with a ``section`` column."""
     tables = section_tables(sections)
-    return (changes
-            .filter((F.col("source.schema") == schema) & F.col("source.table").isin(tables))
-            .withColumn("section", F.expr("substring(source.table, 6)")))
+    rows = changes.filter((F.col("source.schema") == schema) & F.col("source.table").isin(tables))
+    # Spread a scan that arrived in too few splits before the per-row JSON work;
+    # hashing on lsn also serves the de-duplication by lsn that often follows.
+    return spread(rows, "lsn").withColumn("section", F.expr("substring(source.table, 6)"))
 
 
 def _section_field(after: Column, sections=SECTIONS) -> Column:
@@ -100,7 +101,7 @@ def decode(rows: DataFrame, sections=SECTIONS) -> DataFrame:
     several uses of it, so every stage is evaluated a single time per row.
     """
     base = ["lsn", "op", "section", "key_json", "after_json", "received_at", "ts", "is_delete"]
-    parsed = spread(rows).select(
+    parsed = rows.select(
         "lsn", "op", "section", "key_json", "after_json", "received_at", "before_json",
         F.col("source.ts").alias("ts"), (F.col("op") == DELETE_OP).alias("is_delete"),
         J.parse("after_json").alias("_after"))
