@@ -74,15 +74,18 @@ def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def login_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins per user; retried activity events count once."""
     return EG.login_counts(_activity(spark, data_dir))
 
 
 def active_users_by_timezone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users active in the reporting period per preferred time zone (NULL: no preference)."""
     return EG.active_users_by_timezone(_activity(spark, data_dir),
                                        read_table(spark, data_dir, "user_preferences"), *PERIOD)
 
 
 def conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed and initiated checkout events and their ratio."""
     return EG.conversion_rate(_activity(spark, data_dir))
 
 
@@ -93,10 +96,12 @@ def engagement_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct active users per day, from mergeable HLL sketches."""
     return EG.approx_daily_active_users(_activity(spark, data_dir))
 
 
 def approx_aml_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile AML score per KYC status."""
     return EG.approx_aml_score_quantiles(read_table(spark, data_dir, "user_compliance"))
 
 

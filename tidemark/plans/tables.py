@@ -82,10 +82,12 @@ def wide_row_maintain(spark: SparkSession, data_dir: str, cutoff: str = WIDE_CUT
 
 
 def wide_row_changes(spark: SparkSession, data_dir: str, cutoff: str = WIDE_CUTOFF) -> DataFrame:
+    """Column-level change feed of the wide table between ``cutoff`` and now."""
     return W.wide_row_changes(read_table(spark, data_dir, "wide_row_log"), cutoff)
 
 
 def public_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table without its internal metadata column."""
     return W.public_projection(W.wide_row_maintain(read_table(spark, data_dir, "wide_row_log")))
 
 
