@@ -103,15 +103,20 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, key: str, ve
     if TOMBSTONE not in cols:
         batch = batch.withColumn(TOMBSTONE, F.lit(False))
         cols.append(TOMBSTONE)
-    incoming = batch.select(*cols).withColumn(BUCKET, bucket_of(key, buckets))
-    if exists(spark, path):
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        current = (spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
-                   .select(*cols, BUCKET))
-        incoming = current.unionByName(incoming)
-    merged = latest_by(incoming, [key], version, [c for c in cols if c != key] + [BUCKET])
-    (merged.select(*cols, BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+    # The batch is read twice (touched buckets, then the merge): keep it once.
+    incoming = batch.select(*cols).withColumn(BUCKET, bucket_of(key, buckets)).persist()
+    try:
+        merged_in = incoming
+        if exists(spark, path):
+            touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+            current = (spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
+                       .select(*cols, BUCKET))
+            merged_in = current.unionByName(incoming)
+        merged = latest_by(merged_in, [key], version, [c for c in cols if c != key] + [BUCKET])
+        (merged.select(*cols, BUCKET).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+    finally:
+        incoming.unpersist()
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
