@@ -23,7 +23,11 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+# Table folders the suite runs on; TEST_SCALES (comma-separated) can widen it, e.g. to sf0.01.
+SCALES = os.environ.get("TEST_SCALES", "sf0.001,odd").split(",")
+
+
+@pytest.fixture(scope="session", params=SCALES)
 def data_dir(request):
     return os.path.join(data_root(), request.param)
 
