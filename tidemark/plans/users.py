@@ -49,7 +49,8 @@ def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changelog_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last value per user and section of the unwrapped changelog, in log order."""
-    return L.changelog_latest(C.cdc_unwrap(read_table(spark, data_dir, "user_changes")))
+    # The reduction keeps the highest position, so redelivered copies need no removal.
+    return L.changelog_latest(C.cdc_unwrap(read_table(spark, data_dir, "user_changes"), dedupe=False))
 
 
 def user_state_as_of(spark: SparkSession, data_dir: str, as_of: str = "2025-04-01 00:00:00") -> DataFrame:

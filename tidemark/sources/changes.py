@@ -213,39 +213,45 @@ def cdc_capture(changes: DataFrame, tables=None, prefix: str = TOPIC_PREFIX,
                     F.col("after_json").alias("msg_value"), F.col("source.ts").alias("commit_ts")))
 
 
-def unwrap(changes: DataFrame, deletes: str = "drop") -> tuple[DataFrame, DataFrame]:
+def unwrap(changes: DataFrame, deletes: str = "drop", dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """The long changelog of the section tables, and the rejects with a reason.
 
     ``deletes='drop'`` leaves deletes out; ``'apply'`` keeps them as rows with a
-    NULL payload, so later reductions can clear the section.
+    NULL payload, so later reductions can clear the section. Changes are
+    decoded first and redelivered copies (which decode alike) removed after,
+    so the de-duplication shuffles decoded rows rather than raw images.
+    ``dedupe=False`` keeps copies, for consumers that reduce by position anyway.
     """
-    decoded = decode(dedupe_positions(section_rows(changes)))
-    upserts = decoded.filter(~F.col("is_delete"))
-    good = upserts.filter(reject_reason(enrich=False).isNull())
-    rejects = (upserts.withColumn("reason", reject_reason(enrich=False))
-               .filter(F.col("reason").isNotNull())
-               .select("lsn", "section", "reason"))
-    cols = [F.col("user_id"), F.col("section"), F.col("payload"),
-            F.col("lsn").alias("seq"), F.col("updated_at")]
-    rows = good.select(*cols)
+    decoded = decode(section_rows(changes)).select(
+        "lsn", "section", "user_id", "payload", "updated_at", "is_delete",
+        reject_reason(enrich=False).alias("reason"))
+    if dedupe:
+        decoded = decoded.dropDuplicates(["lsn"])
+    keep = ~F.col("is_delete") & F.col("reason").isNull()
     if deletes == "apply":
-        dels = (decoded.filter(F.col("is_delete") & F.col("user_id").isNotNull())
-                .select("user_id", "section", F.lit(None).cast("string").alias("payload"),
-                        F.col("lsn").alias("seq"), F.lit(None).cast("timestamp").alias("updated_at")))
-        rows = rows.unionByName(dels)
+        keep = keep | (F.col("is_delete") & F.col("user_id").isNotNull())
+    rows = decoded.filter(keep).select(
+        "user_id", "section",
+        F.when(~F.col("is_delete"), F.col("payload")).alias("payload"),
+        F.col("lsn").alias("seq"),
+        F.when(~F.col("is_delete"), F.col("updated_at")).alias("updated_at"))
+    rejects = (decoded.filter(~F.col("is_delete") & F.col("reason").isNotNull())
+               .select("lsn", "section", "reason"))
     return rows, rejects
 
 
-def cdc_unwrap(changes: DataFrame, deletes: str = "drop") -> DataFrame:
-    return unwrap(changes, deletes)[0]
+def cdc_unwrap(changes: DataFrame, deletes: str = "drop", dedupe: bool = True) -> DataFrame:
+    return unwrap(changes, deletes, dedupe)[0]
 
 
 def change_quarantine(changes: DataFrame, enrich: bool = True) -> DataFrame:
-    """Upsert changes the event builder cannot use, with the first reason that applies."""
-    decoded = decode(dedupe_positions(section_rows(changes))).filter(~F.col("is_delete"))
-    return (decoded.withColumn("reason", reject_reason(enrich))
-            .filter(F.col("reason").isNotNull())
-            .select("lsn", "section", "reason"))
+    """Upsert changes the event builder cannot use, with the first reason that applies.
+
+    Decoded to three narrow columns before redelivered copies are removed.
+    """
+    decoded = decode(section_rows(changes))
+    narrow = decoded.select("lsn", "section", F.when(~F.col("is_delete"), reject_reason(enrich)).alias("reason"))
+    return narrow.dropDuplicates(["lsn"]).filter(F.col("reason").isNotNull())
 
 
 def changelog_read(changes: DataFrame, section: str = "preferences") -> tuple[DataFrame, DataFrame]:
