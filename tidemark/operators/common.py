@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,17 +61,23 @@ def with_previous(df: DataFrame, key: str, order: str, value: str,
     """Add ``prev_<value>``: the value of the same key's row with the next lower order.
 
     A window partitioned by the key alone would sort all rows of a hot key in one
-    task. Instead the order range is cut into ``buckets`` slices: a window per
-    (key, slice) finds the previous row inside the slice, and a window over the
-    tiny per-slice summaries (the last value of each slice) supplies it for a
-    slice's first row. ``prev_has`` tells a missing previous row from a NULL value.
+    task. Instead the order axis is cut into ``buckets`` slices holding about
+    equal numbers of rows (approximate quantiles of ``order``, assigned by
+    binary search), so no (key, slice) group holds more than about
+    1/``buckets`` of all rows, however the rows of a hot key are spread. A
+    window per (key, slice) finds the previous row inside the slice, and a
+    window over the tiny per-slice summaries (the last value of each slice)
+    supplies it for a slice's first row. ``prev_has`` tells a missing previous
+    row from a NULL value.
     """
-    lo, hi = df.agg(F.min(order), F.max(order)).first()
-    if lo is None:
+    if df.isEmpty():
         return df.withColumn(f"prev_{value}", F.lit(None)).withColumn("prev_has", F.lit(False))
-    width = max(1, -(-(hi - lo + 1) // buckets))
-    b = F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("bigint")
-    rows = df.withColumn("_slice", b)
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(df.select(F.col(order).cast("double").alias("o"))
+                      .approxQuantile("o", probs, 1.0 / (4 * buckets))))
+    splitter = Bucketizer(splits=[-float("inf"), *cuts, float("inf")],
+                          inputCol="_order_d", outputCol="_slice")
+    rows = splitter.transform(df.withColumn("_order_d", F.col(order).cast("double"))).drop("_order_d")
     inner = Window.partitionBy(key, "_slice").orderBy(order)
     rows = rows.withColumn("_prev_in", F.lag(F.struct(F.col(value).alias("v")), 1).over(inner))
     summary = (rows.groupBy(key, "_slice")

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tidemark.functions import jsonx as J
 
 MIN_PHONE_DIGITS = 7
-MAX_ROUNDS = 64
 
 
 def link_values(profiles: DataFrame) -> DataFrame:
@@ -35,23 +34,27 @@ def link_values(profiles: DataFrame) -> DataFrame:
             .filter(F.col("user_id").isNotNull()).distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(user_id, label) with label = smallest user_id of the user's component.
 
     Only users with at least one edge appear.
     """
     labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         value_label = (edges.join(labels, "user_id")
                        .groupBy("value").agg(F.min("label").alias("vlabel")))
-        new = (edges.join(value_label, "value")
-               .groupBy("user_id").agg(F.min("vlabel").alias("label"))).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "user_id")
+        propagated = (edges.join(value_label, "value")
+                      .groupBy("user_id").agg(F.min("vlabel").alias("label")))
+        jumped = (propagated.join(propagated.select(F.col("user_id").alias("label"),
+                                                    F.col("label").alias("label_of_label")),
+                                  "label", "left")
+                  .select("user_id", F.least("label", F.coalesce("label_of_label", "label")).alias("label"))
+                  .checkpoint())
+        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "user_id")
                    .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
+        labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def account_link_clusters(profiles: DataFrame) -> DataFrame:
