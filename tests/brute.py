@@ -29,7 +29,7 @@ def exact(v):
         return None
     if isinstance(v, int):
         return v if -2**63 <= v < 2**63 else None
-    if isinstance(v, str) and re.fullmatch(r"-?[0-9]+", v):
+    if isinstance(v, str) and re.fullmatch(r"[0-9]+", v):
         i = int(v)
         return i if -2**63 <= i < 2**63 else None
     return None

@@ -74,10 +74,13 @@ def with_previous(df: DataFrame, key: str, order: str, value: str,
         return df.withColumn(f"prev_{value}", F.lit(None)).withColumn("prev_has", F.lit(False))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted(set(df.select(F.col(order).cast("double").alias("o"))
-                      .approxQuantile("o", probs, 1.0 / (4 * buckets))))
-    splitter = Bucketizer(splits=[-float("inf"), *cuts, float("inf")],
-                          inputCol="_order_d", outputCol="_slice")
-    rows = splitter.transform(df.withColumn("_order_d", F.col(order).cast("double"))).drop("_order_d")
+                      .approxQuantile("o", probs, 1.0 / (4 * buckets)))) if probs else []
+    if cuts:
+        splitter = Bucketizer(splits=[-float("inf"), *cuts, float("inf")],
+                              inputCol="_order_d", outputCol="_slice")
+        rows = splitter.transform(df.withColumn("_order_d", F.col(order).cast("double"))).drop("_order_d")
+    else:
+        rows = df.withColumn("_slice", F.lit(0.0))
     inner = Window.partitionBy(key, "_slice").orderBy(order)
     rows = rows.withColumn("_prev_in", F.lag(F.struct(F.col(value).alias("v")), 1).over(inner))
     summary = (rows.groupBy(key, "_slice")
