@@ -194,3 +194,24 @@ def test_failed_writer_stops_the_other(spark):
     with pytest.raises(Exception):
         await_any(ok, bad)
     assert not ok.isActive and not bad.isActive
+
+
+def test_golden_address_cases(spark):
+    """Seven made-up address points and five users: containment ZIP vs exact postcode."""
+    pts = [(1, "123", "Market Street", "San Jose", "95113"), (2, "123", "MARKET STREET", "San Jose", "95199"),
+           (3, "23", "Market St", "San Jose", "95110"), (4, "456", "Santa Clara St", "San Jose", "95112"),
+           (5, "789", "Almaden Blvd", "San Jose", ""), (6, "321", "San Carlos St", "Campbell", "95008"),
+           (7, "", "", "San Jose", "99999")]
+    points = spark.createDataFrame(
+        [(ln, "Feature", (n, s, c, "CA", p)) for ln, n, s, c, p in pts],
+        "line_no bigint, type string, properties struct<number:string,street:string,city:string,region:string,postcode:string>")
+    addrs = spark.createDataFrame(
+        [(1001, "123 Market Street, San Jose, CA"), (1002, "456 Santa Clara St, San Jose, CA"),
+         (1003, "789 Almaden Blvd, San Jose, CA"), (1004, "321 San Carlos St, San Jose, CA"),
+         (1005, "654 Willow St, San Jose, CA 95125")], "user_id bigint, address string")
+    contains = {r["user_id"]: r["zipcode"] for r in
+                geo.zip_contains_lookup(addrs, geo.zip_index_first_wins(points)).collect()}
+    exact = {r["user_id"]: r["postcode"] for r in
+             geo.postcode_exact_lookup(addrs, geo.postcode_index_last_wins(points)).collect()}
+    assert contains == {1001: "95113", 1002: "95112", 1003: "", 1004: "95008", 1005: "00000"}
+    assert exact == {1001: "95199", 1002: "95112", 1003: "", 1004: "UNKNOWN", 1005: "UNKNOWN"}
