@@ -74,3 +74,27 @@ SELECT lower(coalesce(properties.number, '') || ' ' || coalesce(properties.stree
 FROM address_points WHERE properties IS NOT NULL
 GROUP BY 1
 """
+
+# Reference SQL (DuckDB) for the containment index: trims characters U+0000..U+0020.
+ZIP_INDEX_FIRST_WINS_SQL = """
+WITH ctl AS (SELECT string_agg(chr(CAST(i AS INTEGER)), '') AS c FROM range(0, 33) t(i)),
+f AS (
+  SELECT line_no,
+         trim(lower(coalesce(properties.number, '')), (SELECT c FROM ctl)) AS n,
+         trim(lower(coalesce(properties.street, '')), (SELECT c FROM ctl)) AS s,
+         trim(coalesce(properties.postcode, ''), (SELECT c FROM ctl)) AS p
+  FROM address_points WHERE properties IS NOT NULL)
+SELECT n || ' ' || s AS key, arg_min(p, line_no) AS postcode, min(line_no) AS first_line
+FROM f WHERE n || ' ' || s <> ' '
+GROUP BY 1
+"""
+
+# Reference SQL (DuckDB) for the city gate of profile addresses.
+ADDRESS_GATE_SQL = """
+WITH a AS (
+  SELECT user_id,
+         CASE WHEN json_type(try_cast(profile AS JSON), '$.address') = 'VARCHAR'
+              THEN json_extract_string(try_cast(profile AS JSON), '$.address') END AS address
+  FROM user_profile)
+SELECT user_id, address, contains(replace(lower(address), ',', ''), 'san jose') AS passes FROM a
+"""
