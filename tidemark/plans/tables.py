@@ -191,3 +191,9 @@ def campaign_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         latest.select(F.col("user_id").alias("userId"), "version"), "userId")
     S.upsert_latest(spark, rows, os.path.join(root, "campaign"), "userId", "version")
     return S.read_latest(spark, os.path.join(root, "campaign")).drop("version")
+
+
+# Reference SQL (DuckDB) for a truncated copy of the profile table: its columns, no rows.
+TABLE_TRUNCATE_SQL = """
+SELECT user_id, profile, updated_at FROM user_profile WHERE false
+"""
