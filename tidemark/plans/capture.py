@@ -108,3 +108,39 @@ WHERE source.schema = 'public'
   AND source."table" IN ('user_profile', 'user_preferences', 'user_privacy', 'user_compliance')
 GROUP BY ALL
 """
+
+# Reference SQL (DuckDB) for the quarantine: non-object after-images, missing user
+# ids (after.user_id, else after.id, else key.user_id, as exact 64-bit integers or
+# digit text), and profiles that are not JSON text of an object with a text address.
+CHANGE_QUARANTINE_SQL = """
+WITH c AS (
+  SELECT DISTINCT lsn, op, substr(source."table", 6) AS section, after_json, key_json
+  FROM user_changes
+  WHERE source.schema = 'public'
+    AND source."table" IN ('user_profile', 'user_preferences', 'user_privacy', 'user_compliance')),
+j AS (SELECT lsn, op, section, try_cast(after_json AS JSON) AS a, try_cast(key_json AS JSON) AS k FROM c),
+f AS (
+  SELECT lsn, op, section, a, coalesce(json_type(a) = 'OBJECT', false) AS is_obj,
+         coalesce(
+           CASE WHEN json_type(a, '$.user_id') IN ('BIGINT', 'UBIGINT')
+                     OR (json_type(a, '$.user_id') = 'VARCHAR'
+                         AND regexp_full_match(json_extract_string(a, '$.user_id'), '[0-9]+'))
+                THEN try_cast(json_extract_string(a, '$.user_id') AS BIGINT) END,
+           CASE WHEN json_type(a, '$.id') IN ('BIGINT', 'UBIGINT')
+                     OR (json_type(a, '$.id') = 'VARCHAR'
+                         AND regexp_full_match(json_extract_string(a, '$.id'), '[0-9]+'))
+                THEN try_cast(json_extract_string(a, '$.id') AS BIGINT) END,
+           CASE WHEN json_type(k, '$.user_id') IN ('BIGINT', 'UBIGINT')
+                     OR (json_type(k, '$.user_id') = 'VARCHAR'
+                         AND regexp_full_match(json_extract_string(k, '$.user_id'), '[0-9]+'))
+                THEN try_cast(json_extract_string(k, '$.user_id') AS BIGINT) END) AS uid,
+         coalesce(json_type(a, '$.profile') = 'VARCHAR'
+                  AND json_type(try_cast(json_extract_string(a, '$.profile') AS JSON)) = 'OBJECT'
+                  AND json_type(try_cast(json_extract_string(a, '$.profile') AS JSON), '$.address') = 'VARCHAR',
+                  false) AS usable_profile
+  FROM j)
+SELECT lsn, section,
+       CASE WHEN NOT is_obj THEN 'bad_json' WHEN uid IS NULL THEN 'no_user_id' ELSE 'bad_profile' END AS reason
+FROM f
+WHERE op <> 'd' AND (NOT is_obj OR uid IS NULL OR (section = 'profile' AND NOT usable_profile))
+"""
