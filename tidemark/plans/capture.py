@@ -144,3 +144,64 @@ SELECT lsn, section,
 FROM f
 WHERE op <> 'd' AND (NOT is_obj OR uid IS NULL OR (section = 'profile' AND NOT usable_profile))
 """
+
+# Shared part of the reference SQL below: decoded section changes, one per lsn.
+_DECODED_CHANGES_SQL = """
+WITH c AS (
+  SELECT DISTINCT lsn, op, substr(source."table", 6) AS section, source.ts AS ts, after_json, key_json,
+         before_json
+  FROM user_changes
+  WHERE source.schema = 'public'
+    AND source."table" IN ('user_profile', 'user_preferences', 'user_privacy', 'user_compliance')),
+j AS (SELECT *, try_cast(after_json AS JSON) AS a, try_cast(key_json AS JSON) AS k FROM c),
+f AS (
+  SELECT lsn, op, section, ts, a, coalesce(json_type(a) = 'OBJECT', false) AS is_obj,
+         coalesce(
+           CASE WHEN json_type(a, '$.user_id') IN ('BIGINT', 'UBIGINT')
+                     OR (json_type(a, '$.user_id') = 'VARCHAR'
+                         AND regexp_full_match(json_extract_string(a, '$.user_id'), '[0-9]+'))
+                THEN try_cast(json_extract_string(a, '$.user_id') AS BIGINT) END,
+           CASE WHEN json_type(a, '$.id') IN ('BIGINT', 'UBIGINT')
+                     OR (json_type(a, '$.id') = 'VARCHAR'
+                         AND regexp_full_match(json_extract_string(a, '$.id'), '[0-9]+'))
+                THEN try_cast(json_extract_string(a, '$.id') AS BIGINT) END,
+           CASE WHEN json_type(k, '$.user_id') IN ('BIGINT', 'UBIGINT')
+                     OR (json_type(k, '$.user_id') = 'VARCHAR'
+                         AND regexp_full_match(json_extract_string(k, '$.user_id'), '[0-9]+'))
+                THEN try_cast(json_extract_string(k, '$.user_id') AS BIGINT) END) AS uid,
+         CASE section WHEN 'profile' THEN json_type(a, '$.profile')
+                      WHEN 'preferences' THEN json_type(a, '$.preferences')
+                      WHEN 'privacy' THEN json_type(a, '$.privacy')
+                      ELSE json_type(a, '$.compliance') END AS section_type
+  FROM j)
+"""
+
+# Reference SQL (DuckDB) for the key and not-null problems of snapshot reads and creates.
+KEY_CONSTRAINTS_SQL = _DECODED_CHANGES_SQL + """
+, chk AS (SELECT * FROM f WHERE op IN ('r', 'c') AND is_obj)
+SELECT 'null_key' AS problem, section, CAST(NULL AS BIGINT) AS user_id, count(DISTINCT lsn) AS "rows"
+FROM chk WHERE uid IS NULL GROUP BY section
+UNION ALL
+SELECT 'duplicate_key', section, uid, count(DISTINCT lsn) FROM chk WHERE uid IS NOT NULL
+GROUP BY section, uid HAVING count(DISTINCT lsn) > 1
+UNION ALL
+SELECT 'null_section', section, uid, count(DISTINCT lsn) FROM chk
+WHERE section_type IS NULL OR section_type = 'NULL' GROUP BY section, uid
+"""
+
+# Reference SQL (DuckDB) for withdrawals of marketing eligibility between privacy versions.
+CONSENT_WITHDRAWALS_SQL = _DECODED_CHANGES_SQL + """
+, v AS (
+  SELECT lsn, uid, ts,
+         CASE WHEN json_type(a, '$.privacy') = 'VARCHAR' THEN try_cast(json_extract_string(a, '$.privacy') AS JSON)
+              WHEN json_type(a, '$.privacy') = 'OBJECT' THEN json_extract(a, '$.privacy') END AS p
+  FROM f WHERE section = 'privacy' AND op <> 'd' AND is_obj AND uid IS NOT NULL),
+e AS (
+  SELECT lsn, uid, ts,
+         coalesce(json_type(p, '$.gdpr_consent') = 'BOOLEAN' AND json_extract_string(p, '$.gdpr_consent') = 'true'
+                  AND json_type(p, '$.marketing_consent') = 'BOOLEAN'
+                  AND json_extract_string(p, '$.marketing_consent') = 'true', false) AS eligible
+  FROM v WHERE json_type(p) = 'OBJECT'),
+w AS (SELECT *, lag(eligible) OVER (PARTITION BY uid ORDER BY lsn) AS prev FROM e)
+SELECT uid AS user_id, lsn, ts AS withdrawn_at FROM w WHERE prev AND NOT eligible
+"""
