@@ -206,19 +206,25 @@ w AS (SELECT *, lag(eligible) OVER (PARTITION BY uid ORDER BY lsn) AS prev FROM
 SELECT uid AS user_id, lsn, ts AS withdrawn_at FROM w WHERE prev AND NOT eligible
 """
 
-# Reference SQL (DuckDB) for the long changelog: a text section verbatim, another
-# value as its JSON text, the whole after-image when the field is missing.
-CDC_UNWRAP_SQL = _DECODED_CHANGES_SQL + """
+# Long changelog rows (reference SQL part): a text section verbatim, another value
+# as its JSON text, the whole after-image when the field is missing.
+_UNWRAPPED_SQL = """
 , g AS (
   SELECT *, CASE section WHEN 'profile' THEN '$.profile' WHEN 'preferences' THEN '$.preferences'
                          WHEN 'privacy' THEN '$.privacy' ELSE '$.compliance' END AS path
-  FROM f WHERE op <> 'd' AND is_obj AND uid IS NOT NULL)
-SELECT uid AS user_id, section,
-       CASE WHEN section_type IS NULL THEN CAST(a AS VARCHAR)
-            WHEN section_type = 'VARCHAR' THEN json_extract_string(a, path)
-            ELSE CAST(json_extract(a, path) AS VARCHAR) END AS payload,
-       lsn AS seq,
-       CASE WHEN json_type(a, '$.updated_at') IN ('BIGINT', 'UBIGINT')
-            THEN make_timestamp(try_cast(json_extract_string(a, '$.updated_at') AS BIGINT)) END AS updated_at
-FROM g
+  FROM f WHERE op <> 'd' AND is_obj AND uid IS NOT NULL),
+u AS (
+  SELECT uid AS user_id, section,
+         CASE WHEN section_type IS NULL THEN CAST(a AS VARCHAR)
+              WHEN section_type = 'VARCHAR' THEN json_extract_string(a, path)
+              ELSE CAST(json_extract(a, path) AS VARCHAR) END AS payload,
+         lsn AS seq,
+         CASE WHEN json_type(a, '$.updated_at') IN ('BIGINT', 'UBIGINT')
+              THEN make_timestamp(try_cast(json_extract_string(a, '$.updated_at') AS BIGINT)) END AS updated_at
+  FROM g)
+"""
+
+# Reference SQL (DuckDB) for the long changelog of after-images.
+CDC_UNWRAP_SQL = _DECODED_CHANGES_SQL + _UNWRAPPED_SQL + """
+SELECT user_id, section, payload, seq, updated_at FROM u
 """

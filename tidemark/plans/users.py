@@ -11,6 +11,7 @@ from tidemark.operators import changelog as L
 from tidemark.operators import compose
 from tidemark.operators import enrich as E
 from tidemark.operators import geo
+from tidemark.plans.capture import CDC_UNWRAP_SQL
 from tidemark.sources import changes as C
 from tidemark.session import new_run_dir
 from tidemark.sinks import tables as S
@@ -120,3 +121,9 @@ SELECT user_id, list_sort(list(DISTINCT section)) AS sections
 FROM s WHERE user_id NOT IN (SELECT user_id FROM user_profile WHERE user_id IS NOT NULL)
 GROUP BY user_id
 """
+
+# Reference SQL (DuckDB) for the last value per user and section, in log order.
+CHANGELOG_LATEST_SQL = "WITH un AS (" + CDC_UNWRAP_SQL + """),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id, section ORDER BY seq DESC) AS rn FROM un)
+SELECT user_id, section, payload, seq, updated_at FROM r WHERE rn = 1
+"""
