@@ -151,3 +151,70 @@ SELECT tz.timezone AS preferences_timezone, count(*) AS active_users
 FROM active LEFT JOIN tz ON tz.user_id = active.user_id
 GROUP BY 1
 """
+
+
+# Reference SQL (DuckDB) for the compliance contract: required kyc_status and
+# last_checked, the status list, a JSON-number aml_score within 0..100, and an
+# RFC 3339 date-time (real date; hour, minute, second and offset in range).
+VALIDATE_COMPLIANCE_SQL = r"""
+WITH j AS (SELECT user_id, try_cast(compliance AS JSON) AS v FROM user_compliance),
+t AS (
+  SELECT user_id, v, coalesce(json_type(v) = 'OBJECT', false) AS is_obj,
+         json_type(v, '$.kyc_status') AS ks_t, json_extract_string(v, '$.kyc_status') AS ks,
+         json_type(v, '$.aml_score') AS aml_t, try_cast(json_extract_string(v, '$.aml_score') AS DOUBLE) AS aml,
+         json_type(v, '$.last_checked') AS lc_t, json_extract_string(v, '$.last_checked') AS lc
+  FROM j),
+d AS (
+  SELECT *, regexp_extract(lc, '^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?(Z|[+-]([0-9]{2}):([0-9]{2}))$',
+                           ['d', 'h', 'm', 's', 'f', 'z', 'oh', 'om']) AS p
+  FROM t),
+c AS (
+  SELECT user_id, is_obj, list_sort(list_distinct(list_filter([
+    CASE WHEN ks_t IS NULL THEN 'missing:kyc_status' END,
+    CASE WHEN lc_t IS NULL THEN 'missing:last_checked' END,
+    CASE WHEN ks_t IS NOT NULL AND ks_t <> 'VARCHAR' THEN 'type:kyc_status' END,
+    CASE WHEN ks_t = 'VARCHAR' AND ks NOT IN ('pending', 'verified', 'failed') THEN 'enum:kyc_status' END,
+    CASE WHEN aml_t IS NOT NULL AND aml_t NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'type:aml_score' END,
+    CASE WHEN aml_t IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND NOT (aml BETWEEN 0 AND 100) THEN 'range:aml_score' END,
+    CASE WHEN lc_t IS NOT NULL AND lc_t <> 'VARCHAR' THEN 'type:last_checked' END,
+    CASE WHEN lc_t = 'VARCHAR' AND NOT coalesce(
+           p.d <> '' AND try_strptime(p.d, '%Y-%m-%d') IS NOT NULL
+           AND TRY_CAST(p.h AS INT) <= 23 AND TRY_CAST(p.m AS INT) <= 59 AND TRY_CAST(p.s AS INT) <= 59
+           AND (p.z = 'Z' OR (TRY_CAST(p.oh AS INT) <= 23 AND TRY_CAST(p.om AS INT) <= 59)), false)
+         THEN 'format:last_checked' END], lambda x: x IS NOT NULL))) AS codes
+  FROM d)
+SELECT user_id, CASE WHEN is_obj THEN len(codes) = 0 ELSE false END AS valid,
+       CASE WHEN is_obj THEN codes ELSE ['not_object'] END AS violations
+FROM c
+"""
+
+# Reference SQL (DuckDB) for the privacy contract: required gdpr_consent and
+# consent_timestamp, JSON booleans for both consents, an RFC 3339 date-time.
+VALIDATE_PRIVACY_SQL = r"""
+WITH j AS (SELECT user_id, try_cast(privacy AS JSON) AS v FROM user_privacy),
+t AS (
+  SELECT user_id, v, coalesce(json_type(v) = 'OBJECT', false) AS is_obj,
+         json_type(v, '$.gdpr_consent') AS g_t, json_type(v, '$.marketing_consent') AS m_t,
+         json_type(v, '$.consent_timestamp') AS ct_t, json_extract_string(v, '$.consent_timestamp') AS ct
+  FROM j),
+d AS (
+  SELECT *, regexp_extract(ct, '^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?(Z|[+-]([0-9]{2}):([0-9]{2}))$',
+                           ['d', 'h', 'm', 's', 'f', 'z', 'oh', 'om']) AS p
+  FROM t),
+c AS (
+  SELECT user_id, is_obj, list_sort(list_distinct(list_filter([
+    CASE WHEN g_t IS NULL THEN 'missing:gdpr_consent' END,
+    CASE WHEN ct_t IS NULL THEN 'missing:consent_timestamp' END,
+    CASE WHEN g_t IS NOT NULL AND g_t <> 'BOOLEAN' THEN 'type:gdpr_consent' END,
+    CASE WHEN m_t IS NOT NULL AND m_t <> 'BOOLEAN' THEN 'type:marketing_consent' END,
+    CASE WHEN ct_t IS NOT NULL AND ct_t <> 'VARCHAR' THEN 'type:consent_timestamp' END,
+    CASE WHEN ct_t = 'VARCHAR' AND NOT coalesce(
+           p.d <> '' AND try_strptime(p.d, '%Y-%m-%d') IS NOT NULL
+           AND TRY_CAST(p.h AS INT) <= 23 AND TRY_CAST(p.m AS INT) <= 59 AND TRY_CAST(p.s AS INT) <= 59
+           AND (p.z = 'Z' OR (TRY_CAST(p.oh AS INT) <= 23 AND TRY_CAST(p.om AS INT) <= 59)), false)
+         THEN 'format:consent_timestamp' END], lambda x: x IS NOT NULL))) AS codes
+  FROM d)
+SELECT user_id, CASE WHEN is_obj THEN len(codes) = 0 ELSE false END AS valid,
+       CASE WHEN is_obj THEN codes ELSE ['not_object'] END AS violations
+FROM c
+"""
