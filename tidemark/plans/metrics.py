@@ -218,3 +218,68 @@ SELECT user_id, CASE WHEN is_obj THEN len(codes) = 0 ELSE false END AS valid,
        CASE WHEN is_obj THEN codes ELSE ['not_object'] END AS violations
 FROM c
 """
+
+# Reference SQL (DuckDB) for the preferences contract: required language and
+# timezone as text, the language list, and two arrays whose items must all be
+# text from their lists (empty arrays are valid).
+VALIDATE_PREFERENCES_SQL = r"""
+WITH j AS (SELECT user_id, try_cast(preferences AS JSON) AS v FROM user_preferences),
+t AS (
+  SELECT user_id, coalesce(json_type(v) = 'OBJECT', false) AS is_obj,
+         json_type(v, '$.language') AS l_t, json_extract_string(v, '$.language') AS l,
+         json_type(v, '$.timezone') AS tz_t,
+         json_type(v, '$.notification_channels') AS nc_t,
+         coalesce(list_bool_and(list_transform(json_extract(v, '$.notification_channels[*]'),
+           lambda x: coalesce(json_type(x) = 'VARCHAR' AND json_extract_string(x, '$') IN ('email', 'sms', 'push'), false))), true) AS nc_ok,
+         json_type(v, '$.notification_time') AS nt_t,
+         coalesce(list_bool_and(list_transform(json_extract(v, '$.notification_time[*]'),
+           lambda x: coalesce(json_type(x) = 'VARCHAR' AND json_extract_string(x, '$') IN ('morning', 'daytime', 'evening', 'night'), false))), true) AS nt_ok
+  FROM j),
+c AS (
+  SELECT user_id, is_obj, list_sort(list_distinct(list_filter([
+    CASE WHEN l_t IS NULL THEN 'missing:language' END,
+    CASE WHEN tz_t IS NULL THEN 'missing:timezone' END,
+    CASE WHEN l_t IS NOT NULL AND l_t <> 'VARCHAR' THEN 'type:language' END,
+    CASE WHEN tz_t IS NOT NULL AND tz_t <> 'VARCHAR' THEN 'type:timezone' END,
+    CASE WHEN l_t = 'VARCHAR' AND l NOT IN ('en', 'fr', 'de', 'es') THEN 'enum:language' END,
+    CASE WHEN nc_t IS NOT NULL AND nc_t <> 'ARRAY' THEN 'type:notification_channels' END,
+    CASE WHEN nc_t = 'ARRAY' AND NOT nc_ok THEN 'enum:notification_channels' END,
+    CASE WHEN nt_t IS NOT NULL AND nt_t <> 'ARRAY' THEN 'type:notification_time' END,
+    CASE WHEN nt_t = 'ARRAY' AND NOT nt_ok THEN 'enum:notification_time' END], lambda x: x IS NOT NULL))) AS codes
+  FROM t)
+SELECT user_id, CASE WHEN is_obj THEN len(codes) = 0 ELSE false END AS valid,
+       CASE WHEN is_obj THEN codes ELSE ['not_object'] END AS violations
+FROM c
+"""
+
+# Reference SQL (DuckDB) for the profile contract: required id, full_name and
+# email; text types; an email address form and a real YYYY-MM-DD birth date.
+VALIDATE_PROFILE_SQL = r"""
+WITH j AS (SELECT user_id, try_cast(profile AS JSON) AS v FROM user_profile),
+t AS (
+  SELECT user_id, coalesce(json_type(v) = 'OBJECT', false) AS is_obj,
+         json_type(v, '$.id') AS id_t, json_type(v, '$.full_name') AS fn_t, json_type(v, '$.name') AS n_t,
+         json_type(v, '$.email') AS e_t, json_extract_string(v, '$.email') AS e,
+         json_type(v, '$.dob') AS d_t, json_extract_string(v, '$.dob') AS d,
+         json_type(v, '$.phone') AS p_t, json_type(v, '$.address') AS a_t
+  FROM j),
+c AS (
+  SELECT user_id, is_obj, list_sort(list_distinct(list_filter([
+    CASE WHEN id_t IS NULL THEN 'missing:id' END,
+    CASE WHEN fn_t IS NULL THEN 'missing:full_name' END,
+    CASE WHEN e_t IS NULL THEN 'missing:email' END,
+    CASE WHEN id_t IS NOT NULL AND id_t <> 'VARCHAR' THEN 'type:id' END,
+    CASE WHEN n_t IS NOT NULL AND n_t <> 'VARCHAR' THEN 'type:name' END,
+    CASE WHEN e_t IS NOT NULL AND e_t <> 'VARCHAR' THEN 'type:email' END,
+    CASE WHEN d_t IS NOT NULL AND d_t <> 'VARCHAR' THEN 'type:dob' END,
+    CASE WHEN p_t IS NOT NULL AND p_t <> 'VARCHAR' THEN 'type:phone' END,
+    CASE WHEN a_t IS NOT NULL AND a_t <> 'VARCHAR' THEN 'type:address' END,
+    CASE WHEN e_t = 'VARCHAR' AND NOT regexp_full_match(e, '[^@\s]+@[^@\s]+\.[^@\s]+') THEN 'format:email' END,
+    CASE WHEN d_t = 'VARCHAR' AND NOT (regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                       AND try_strptime(d, '%Y-%m-%d') IS NOT NULL) THEN 'format:dob' END],
+    lambda x: x IS NOT NULL))) AS codes
+  FROM t)
+SELECT user_id, CASE WHEN is_obj THEN len(codes) = 0 ELSE false END AS valid,
+       CASE WHEN is_obj THEN codes ELSE ['not_object'] END AS violations
+FROM c
+"""
