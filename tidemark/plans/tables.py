@@ -15,7 +15,8 @@ from tidemark.operators import engagement as EG
 from tidemark.operators import marketing as MK
 from tidemark.operators import wide as W
 from tidemark.operators.common import latest_by
-from tidemark.plans.metrics import section_validation
+from tidemark.plans.metrics import (VALIDATE_COMPLIANCE_SQL, VALIDATE_PREFERENCES_SQL, VALIDATE_PRIVACY_SQL,
+                                    VALIDATE_PROFILE_SQL, section_validation)
 from tidemark.session import new_run_dir
 from tidemark.sinks import tables as S
 from tidemark.sources import events as EV
@@ -197,3 +198,33 @@ def campaign_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 TABLE_TRUNCATE_SQL = """
 SELECT user_id, profile, updated_at FROM user_profile WHERE false
 """
+
+
+# Reference SQL (DuckDB) for the validation of all four section tables.
+SECTION_CONTRACT_VALIDATION_SQL = (
+    "SELECT 'profile' AS section, user_id, valid, violations FROM (" + VALIDATE_PROFILE_SQL + ")"
+    " UNION ALL SELECT 'preferences', user_id, valid, violations FROM (" + VALIDATE_PREFERENCES_SQL + ")"
+    " UNION ALL SELECT 'privacy', user_id, valid, violations FROM (" + VALIDATE_PRIVACY_SQL + ")"
+    " UNION ALL SELECT 'compliance', user_id, valid, violations FROM (" + VALIDATE_COMPLIANCE_SQL + ")")
+
+# Reference SQL (DuckDB) for the three engagement metrics in long form; active
+# users are counted over the whole activity table.
+ENGAGEMENT_METRICS_SQL = """
+WITH acts AS (SELECT DISTINCT activity_id, user_id, lower(trim(activity_type, ' \t\n\r')) AS t FROM user_activity),
+tz AS (
+  SELECT user_id,
+         CASE WHEN json_type(try_cast(preferences AS JSON), '$.timezone') = 'VARCHAR'
+              THEN json_extract_string(try_cast(preferences AS JSON), '$.timezone') END AS timezone
+  FROM user_preferences)
+SELECT 'login_count' AS metric, CAST(user_id AS VARCHAR) AS group_key, CAST(count(*) AS DOUBLE) AS value
+FROM acts WHERE user_id IS NOT NULL AND t = 'login' GROUP BY user_id
+UNION ALL
+SELECT 'active_users', tz.timezone, CAST(count(*) AS DOUBLE)
+FROM (SELECT DISTINCT user_id FROM acts WHERE user_id IS NOT NULL) a LEFT JOIN tz ON tz.user_id = a.user_id
+GROUP BY tz.timezone
+UNION ALL
+SELECT 'conversion_rate', NULL,
+       CAST(count(*) FILTER (WHERE t = 'checkout_completed') AS DOUBLE)
+       / NULLIF(count(*) FILTER (WHERE t = 'checkout_initiated'), 0)
+FROM acts
+"""
