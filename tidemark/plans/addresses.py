@@ -98,3 +98,31 @@ WITH a AS (
   FROM user_profile)
 SELECT user_id, address, contains(replace(lower(address), ',', ''), 'san jose') AS passes FROM a
 """
+
+# Reference SQL (DuckDB) for the containment ZIP: a plain theta join with contains,
+# the longest key winning, then the lowest first line; '00000' when gated out or unmatched.
+ZIP_CONTAINS_LOOKUP_SQL = "WITH idx AS (" + ZIP_INDEX_FIRST_WINS_SQL + """),
+p AS (
+  SELECT user_id, json_extract_string(try_cast(profile AS JSON), '$.address') AS address
+  FROM user_profile WHERE json_type(try_cast(profile AS JSON), '$.address') = 'VARCHAR'),
+g AS (SELECT *, replace(lower(address), ',', '') AS a FROM p),
+m AS (
+  SELECT g.user_id, idx.postcode,
+         row_number() OVER (PARTITION BY g.user_id ORDER BY length(idx.key) DESC, idx.first_line) AS rn
+  FROM g JOIN idx ON contains(g.a, 'san jose') AND (contains(g.a, idx.key) OR contains(idx.key, g.a)))
+SELECT g.user_id, g.address,
+       CASE WHEN contains(g.a, 'san jose') AND m.user_id IS NOT NULL THEN m.postcode ELSE '00000' END AS zipcode
+FROM g LEFT JOIN m ON m.user_id = g.user_id AND m.rn = 1
+"""
+
+# Reference SQL (DuckDB) for the exact postcode of 'street, city, region' addresses.
+POSTCODE_EXACT_LOOKUP_SQL = "WITH idx AS (" + POSTCODE_INDEX_LAST_WINS_SQL + """),
+p AS (
+  SELECT user_id, json_extract_string(try_cast(profile AS JSON), '$.address') AS address
+  FROM user_profile WHERE json_type(try_cast(profile AS JSON), '$.address') = 'VARCHAR'),
+k AS (
+  SELECT user_id, address, string_split(address, ', ') AS parts FROM p)
+SELECT k.user_id, k.address, coalesce(idx.postcode, 'UNKNOWN') AS postcode
+FROM k LEFT JOIN idx
+  ON len(k.parts) = 3 AND idx.key = lower(k.parts[1] || ',' || k.parts[2] || ',' || k.parts[3])
+"""
