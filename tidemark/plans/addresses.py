@@ -126,3 +126,21 @@ SELECT k.user_id, k.address, coalesce(idx.postcode, 'UNKNOWN') AS postcode
 FROM k LEFT JOIN idx
   ON len(k.parts) = 3 AND idx.key = lower(k.parts[1] || ',' || k.parts[2] || ',' || k.parts[3])
 """
+
+# Reference SQL (DuckDB) for how profile addresses fare in ZIP enrichment.
+ZIP_ENRICHMENT_COVERAGE_SQL = "WITH idx AS (" + ZIP_INDEX_FIRST_WINS_SQL + """),
+p AS (
+  SELECT user_id, json_extract_string(try_cast(profile AS JSON), '$.address') AS address
+  FROM user_profile WHERE json_type(try_cast(profile AS JSON), '$.address') = 'VARCHAR'),
+g AS (SELECT *, replace(lower(address), ',', '') AS a FROM p),
+m AS (
+  SELECT g.user_id, idx.postcode,
+         row_number() OVER (PARTITION BY g.user_id ORDER BY length(idx.key) DESC, idx.first_line) AS rn
+  FROM g JOIN idx ON contains(g.a, 'san jose') AND (contains(g.a, idx.key) OR contains(idx.key, g.a))),
+o AS (
+  SELECT CASE WHEN NOT contains(g.a, 'san jose') THEN 'gated_out'
+              WHEN m.user_id IS NULL THEN 'unmatched'
+              WHEN m.postcode = '' THEN 'matched_empty' ELSE 'matched' END AS outcome
+  FROM g LEFT JOIN m ON m.user_id = g.user_id AND m.rn = 1)
+SELECT outcome, count(*) AS users, count(*) / sum(count(*)) OVER () AS share FROM o GROUP BY outcome
+"""

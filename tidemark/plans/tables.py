@@ -258,3 +258,22 @@ FROM w GROUP BY user_id
 # Reference SQL (DuckDB) for the public view of the wide table.
 PUBLIC_PROJECTION_SQL = ("SELECT user_id, profile, preferences, auth, privacy, compliance FROM ("
                          + WIDE_ROW_MAINTAIN_SQL + ")")
+
+# Reference SQL (DuckDB) for the wide table from update and insert writes only.
+WIDE_ROW_UPSERT_SQL = """
+WITH w AS (SELECT * FROM wide_row_log WHERE operation IN ('update', 'insert'))
+SELECT user_id,
+  arg_max_null(CASE WHEN list_contains(deleted_columns, 'profile') THEN NULL ELSE profile END, write_ts)
+    FILTER (WHERE profile IS NOT NULL OR list_contains(deleted_columns, 'profile')) AS profile,
+  arg_max_null(CASE WHEN list_contains(deleted_columns, 'preferences') THEN NULL ELSE preferences END, write_ts)
+    FILTER (WHERE preferences IS NOT NULL OR list_contains(deleted_columns, 'preferences')) AS preferences,
+  arg_max_null(CASE WHEN list_contains(deleted_columns, 'auth') THEN NULL ELSE auth END, write_ts)
+    FILTER (WHERE auth IS NOT NULL OR list_contains(deleted_columns, 'auth')) AS auth,
+  arg_max_null(CASE WHEN list_contains(deleted_columns, 'privacy') THEN NULL ELSE privacy END, write_ts)
+    FILTER (WHERE privacy IS NOT NULL OR list_contains(deleted_columns, 'privacy')) AS privacy,
+  arg_max_null(CASE WHEN list_contains(deleted_columns, 'compliance') THEN NULL ELSE compliance END, write_ts)
+    FILTER (WHERE compliance IS NOT NULL OR list_contains(deleted_columns, 'compliance')) AS compliance,
+  arg_max_null(CASE WHEN list_contains(deleted_columns, 'internal_metadata') THEN NULL ELSE internal_metadata END, write_ts)
+    FILTER (WHERE internal_metadata IS NOT NULL OR list_contains(deleted_columns, 'internal_metadata')) AS internal_metadata
+FROM w GROUP BY user_id
+"""
