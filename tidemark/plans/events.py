@@ -47,3 +47,14 @@ WHERE msg_value IS NULL OR try_cast(msg_value AS JSON) IS NULL
    OR json_type(try_cast(msg_value AS JSON)) <> 'OBJECT'
    OR coalesce(json_type(try_cast(msg_value AS JSON), '$.user_id'), 'NULL') = 'NULL'
 """
+
+# Reference SQL (DuckDB) for flattened messages: one row per distinct message,
+# user_id and sections as text (objects as their JSON text), all NULL for non-objects.
+EVENT_FLATTEN_SQL = """
+WITH m AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, msg_value FROM business_events),
+j AS (SELECT CASE WHEN json_type(try_cast(msg_value AS JSON)) = 'OBJECT' THEN try_cast(msg_value AS JSON) END AS v FROM m)
+SELECT json_extract_string(v, '$.user_id') AS user_id, json_extract_string(v, '$.profile') AS profile,
+       json_extract_string(v, '$.preferences') AS preferences, json_extract_string(v, '$.privacy') AS privacy,
+       json_extract_string(v, '$.compliance') AS compliance
+FROM j
+"""

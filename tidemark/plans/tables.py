@@ -277,3 +277,21 @@ SELECT user_id,
     FILTER (WHERE internal_metadata IS NOT NULL OR list_contains(deleted_columns, 'internal_metadata')) AS internal_metadata
 FROM w GROUP BY user_id
 """
+
+# Reference SQL (DuckDB) for the newest accepted message per UTC day and user.
+LATEST_PER_KEY_SQL = """
+WITH m AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, msg_value, kafka_ts FROM business_events),
+j AS (
+  SELECT kafka_offset, kafka_ts, try_cast(msg_value AS JSON) AS v FROM m
+  WHERE json_type(try_cast(msg_value AS JSON)) = 'OBJECT'
+    AND coalesce(json_type(try_cast(msg_value AS JSON), '$.user_id'), 'NULL') <> 'NULL'),
+r AS (
+  SELECT CAST(kafka_ts AS DATE) AS batch_day, json_extract_string(v, '$.user_id') AS user_id,
+         kafka_offset AS version, json_extract_string(v, '$.profile') AS profile,
+         json_extract_string(v, '$.preferences') AS preferences, json_extract_string(v, '$.privacy') AS privacy,
+         json_extract_string(v, '$.compliance') AS compliance,
+         row_number() OVER (PARTITION BY CAST(kafka_ts AS DATE), json_extract_string(v, '$.user_id')
+                            ORDER BY kafka_offset DESC) AS rn
+  FROM j)
+SELECT batch_day, user_id, version, profile, preferences, privacy, compliance FROM r WHERE rn = 1
+"""

@@ -31,16 +31,15 @@ def event_stream_read(events: DataFrame, start: str | None = None) -> DataFrame:
                          F.col("kafka_offset").alias("offset"), F.col("kafka_ts").alias("timestamp"))
 
 
-def user_id_text(v: Column) -> Column:
-    """The event's user_id as decimal text (numbers printed, text as is)."""
-    u = J.field(v, "user_id")
-    return F.when(J.is_text(u), J.as_string(u)).when(~J.is_vnull(u), J.to_text(u))
+def user_id_text(message: Column) -> Column:
+    """The event's user_id as text: a number as written, a text as is, JSON null as NULL."""
+    return F.get_json_object(message, "$.user_id")
 
 
-def section_text(v: Column, name: str) -> Column:
-    """A section as JSON text: objects serialised, text as is, missing or null as NULL."""
-    f = J.field(v, name)
-    return F.when(J.is_text(f), J.as_string(f)).when(~J.is_vnull(f), J.to_text(f))
+def section_text(message: Column, name: str) -> Column:
+    """A section as JSON text: an object as its original text, a text as is,
+    missing or JSON null as NULL."""
+    return F.get_json_object(message, f"$.{name}")
 
 
 def reject_reason() -> Column:
@@ -53,9 +52,9 @@ def reject_reason() -> Column:
 
 def flatten(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """user_id (text) and the four sections as JSON text; all NULL for non-object values."""
-    v = F.when(J.is_object_text("msg_value"), J.parse("msg_value"))
-    return events.select(*(keep or []), user_id_text(v).alias("user_id"),
-                         *[section_text(v, s).alias(s) for s in SECTIONS])
+    m = F.when(J.is_object_text("msg_value"), F.col("msg_value"))
+    return events.select(*(keep or []), user_id_text(m).alias("user_id"),
+                         *[section_text(m, s).alias(s) for s in SECTIONS])
 
 
 def event_flatten(events: DataFrame) -> DataFrame:
