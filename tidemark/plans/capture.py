@@ -228,3 +228,20 @@ u AS (
 CDC_UNWRAP_SQL = _DECODED_CHANGES_SQL + _UNWRAPPED_SQL + """
 SELECT user_id, section, payload, seq, updated_at FROM u
 """
+
+# Reference SQL (DuckDB) for privacy versions as validity intervals.
+CONSENT_HISTORY_SQL = _DECODED_CHANGES_SQL + """
+, v AS (
+  SELECT lsn, uid, ts,
+         CASE WHEN json_type(a, '$.privacy') = 'VARCHAR' THEN try_cast(json_extract_string(a, '$.privacy') AS JSON)
+              WHEN json_type(a, '$.privacy') = 'OBJECT' THEN json_extract(a, '$.privacy') END AS p
+  FROM f WHERE section = 'privacy' AND op <> 'd' AND is_obj AND uid IS NOT NULL),
+e AS (
+  SELECT lsn, uid, ts,
+         coalesce(json_type(p, '$.gdpr_consent') = 'BOOLEAN' AND json_extract_string(p, '$.gdpr_consent') = 'true'
+                  AND json_type(p, '$.marketing_consent') = 'BOOLEAN'
+                  AND json_extract_string(p, '$.marketing_consent') = 'true', false) AS eligible
+  FROM v WHERE json_type(p) = 'OBJECT')
+SELECT uid AS user_id, lsn, ts AS valid_from, lead(ts) OVER (PARTITION BY uid ORDER BY lsn) AS valid_to, eligible
+FROM e
+"""
