@@ -127,7 +127,8 @@ def decode(rows: DataFrame, sections=SECTIONS) -> DataFrame:
     value = (F.when(sec.isNull(), F.col("after_json"))
              .when(J.is_vnull(sec), F.lit(None).cast("string"))
              .when(is_text & F.col("_inner").isNotNull(), F.col("_sec_text"))
-             .otherwise(J.to_text(sec)))
+             .when(is_text, J.to_text(sec))
+             .otherwise(F.coalesce(_original_text(sections), J.to_text(sec))))
     payload = (F.when(sec.isNull(), F.col("after_json"))
                .when(is_text, F.col("_sec_text"))
                .when(J.is_vnull(sec), F.lit("null"))
