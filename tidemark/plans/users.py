@@ -127,3 +127,34 @@ CHANGELOG_LATEST_SQL = "WITH un AS (" + CDC_UNWRAP_SQL + """),
 r AS (SELECT *, row_number() OVER (PARTITION BY user_id, section ORDER BY seq DESC) AS rn FROM un)
 SELECT user_id, section, payload, seq, updated_at FROM r WHERE rn = 1
 """
+
+# Reference SQL (DuckDB) for the four-way user join over the change log: per user
+# and section the accepted change with the highest lsn gives the value (text that
+# is JSON as is, other text as a JSON string, other values as their JSON text, the
+# whole after-image when the field is missing); users without a profile are absent.
+BUSINESS_EVENT_JOIN_SQL = "WITH d AS (" + CDC_UNWRAP_SQL.replace(
+    "SELECT user_id, section, payload, seq, updated_at FROM u", "SELECT * FROM g") + """),
+vals AS (
+  SELECT uid, section, lsn,
+         CASE WHEN section_type IS NULL THEN CAST(a AS VARCHAR)
+              WHEN section_type = 'NULL' THEN NULL
+              WHEN section_type = 'VARCHAR' THEN
+                CASE WHEN try_cast(json_extract_string(a, path) AS JSON) IS NOT NULL THEN json_extract_string(a, path)
+                     ELSE CAST(to_json(json_extract_string(a, path)) AS VARCHAR) END
+              ELSE CAST(json_extract(a, path) AS VARCHAR) END AS value
+  FROM d WHERE op IN ('r', 'c', 'u')),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY uid, section ORDER BY lsn DESC) AS rn FROM vals)
+  WHERE rn = 1)
+SELECT p.uid AS user_id, p.value AS profile, f.value AS preferences, v.value AS privacy, c.value AS compliance
+FROM latest p
+LEFT JOIN latest f ON f.uid = p.uid AND f.section = 'preferences'
+LEFT JOIN latest v ON v.uid = p.uid AND v.section = 'privacy'
+LEFT JOIN latest c ON c.uid = p.uid AND c.section = 'compliance'
+WHERE p.section = 'profile'
+"""
+
+# Reference SQL (DuckDB) for the user join as of commit time 2025-04-01T00:00:00.
+USER_STATE_AS_OF_SQL = BUSINESS_EVENT_JOIN_SQL.replace(
+    "FROM d WHERE op IN ('r', 'c', 'u')",
+    "FROM d WHERE op IN ('r', 'c', 'u') AND ts <= TIMESTAMP '2025-04-01 00:00:00'")
