@@ -145,8 +145,8 @@ FROM f
 WHERE op <> 'd' AND (NOT is_obj OR uid IS NULL OR (section = 'profile' AND NOT usable_profile))
 """
 
-# Shared part of the reference SQL below: decoded section changes, one per lsn.
-_DECODED_CHANGES_SQL = """
+# Reference SQL (DuckDB) shared by the queries below: decoded section changes, one per lsn.
+DECODED_SECTION_CHANGES_SQL = """
 WITH c AS (
   SELECT DISTINCT lsn, op, substr(source."table", 6) AS section, source.ts AS ts, after_json, key_json,
          before_json
@@ -169,6 +169,15 @@ f AS (
                      OR (json_type(k, '$.user_id') = 'VARCHAR'
                          AND regexp_full_match(json_extract_string(k, '$.user_id'), '[0-9]+'))
                 THEN try_cast(json_extract_string(k, '$.user_id') AS BIGINT) END) AS uid,
+         coalesce(
+           CASE WHEN json_type(k, '$.user_id') IN ('BIGINT', 'UBIGINT')
+                     OR (json_type(k, '$.user_id') = 'VARCHAR'
+                         AND regexp_full_match(json_extract_string(k, '$.user_id'), '[0-9]+'))
+                THEN try_cast(json_extract_string(k, '$.user_id') AS BIGINT) END,
+           CASE WHEN json_type(try_cast(before_json AS JSON), '$.user_id') IN ('BIGINT', 'UBIGINT')
+                     OR (json_type(try_cast(before_json AS JSON), '$.user_id') = 'VARCHAR'
+                         AND regexp_full_match(json_extract_string(try_cast(before_json AS JSON), '$.user_id'), '[0-9]+'))
+                THEN try_cast(json_extract_string(try_cast(before_json AS JSON), '$.user_id') AS BIGINT) END) AS del_uid,
          CASE section WHEN 'profile' THEN json_type(a, '$.profile')
                       WHEN 'preferences' THEN json_type(a, '$.preferences')
                       WHEN 'privacy' THEN json_type(a, '$.privacy')
@@ -177,7 +186,7 @@ f AS (
 """
 
 # Reference SQL (DuckDB) for the key and not-null problems of snapshot reads and creates.
-KEY_CONSTRAINTS_SQL = _DECODED_CHANGES_SQL + """
+KEY_CONSTRAINTS_SQL = DECODED_SECTION_CHANGES_SQL + """
 , chk AS (SELECT * FROM f WHERE op IN ('r', 'c') AND is_obj)
 SELECT 'null_key' AS problem, section, CAST(NULL AS BIGINT) AS user_id, count(DISTINCT lsn) AS "rows"
 FROM chk WHERE uid IS NULL GROUP BY section
@@ -190,7 +199,7 @@ WHERE section_type IS NULL OR section_type = 'NULL' GROUP BY section, uid
 """
 
 # Reference SQL (DuckDB) for withdrawals of marketing eligibility between privacy versions.
-CONSENT_WITHDRAWALS_SQL = _DECODED_CHANGES_SQL + """
+CONSENT_WITHDRAWALS_SQL = DECODED_SECTION_CHANGES_SQL + """
 , v AS (
   SELECT lsn, uid, ts,
          CASE WHEN json_type(a, '$.privacy') = 'VARCHAR' THEN try_cast(json_extract_string(a, '$.privacy') AS JSON)
@@ -225,12 +234,12 @@ u AS (
 """
 
 # Reference SQL (DuckDB) for the long changelog of after-images.
-CDC_UNWRAP_SQL = _DECODED_CHANGES_SQL + _UNWRAPPED_SQL + """
+CDC_UNWRAP_SQL = DECODED_SECTION_CHANGES_SQL + _UNWRAPPED_SQL + """
 SELECT user_id, section, payload, seq, updated_at FROM u
 """
 
 # Reference SQL (DuckDB) for privacy versions as validity intervals.
-CONSENT_HISTORY_SQL = _DECODED_CHANGES_SQL + """
+CONSENT_HISTORY_SQL = DECODED_SECTION_CHANGES_SQL + """
 , v AS (
   SELECT lsn, uid, ts,
          CASE WHEN json_type(a, '$.privacy') = 'VARCHAR' THEN try_cast(json_extract_string(a, '$.privacy') AS JSON)
