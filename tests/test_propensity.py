@@ -1,4 +1,4 @@
-"""The checkout propensity model, judged on users held out from training."""
+"""The checkout propensity model, evaluated on users held out from training."""
 
 from __future__ import annotations
 
