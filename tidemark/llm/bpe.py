@@ -156,3 +156,16 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def with_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Token ids in place of the text: doc_id, lang, source, n_tokens, ids, and whether they decode to the text.
+
+    Every row is encoded, repeated rows as often as they occur.
+    """
+    # A mix repeats documents, so each row carries its own columns along instead of a join by id.
+    rows = docs.select(F.struct("doc_id", "lang", "source", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+                       .alias("doc_id"), "text")
+    found = tokenized(rows, tokenizer_file)
+    return found.select("doc_id.doc_id", "doc_id.lang", "doc_id.source", F.size("ids").cast("long").alias("n_tokens"), "ids",
+                        (F.sha2("decoded", 256) == F.col("doc_id.digest")).alias("restored"))
