@@ -228,7 +228,9 @@ def similar_links(docs: DataFrame, texts: DataFrame, weights: PhraseWeights) ->
     for joined in FINER:
         rows = stage(_bucketed(left, joined), "duplicate-buckets")
         if candidates is None:
-            candidates = stage(docs.join(rows.select("doc_id").distinct(), "doc_id"), "duplicate-candidates")
+            # These ids grow with the input, so they are never broadcast, at any size.
+            met = rows.select("doc_id").distinct().hint("merge")
+            candidates = stage(docs.join(met, "doc_id"), "duplicate-candidates")
         leaders = rows.groupBy("bucket").agg(F.max(F.struct("met", -F.col("doc_id"), "doc_id", "weight")).alias("leader"))
         pairs = (rows.join(leaders, "bucket").select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b"),
                                                      F.col("leader.weight").alias("weight_a"), "weight")
