@@ -131,21 +131,21 @@ def test_upsert_is_idempotent_and_ignores_stale(spark):
 
 def test_zip_containment_rules(spark):
     # Address index rows made up for the test: (line, number, street, city, postcode).
-    pts = [(1, "123", "Market Street", "San Jose", "95113"), (2, "123", "MARKET STREET", "San Jose", "95199"),
-           (3, "23", "Market St", "San Jose", "95110"), (4, "456", " Santa Clara St\t", "X", "95112"),
-           (5, "789", "Almaden Blvd", "San Jose", ""), (6, "", "", "San Jose", "99999"),
+    pts = [(1, "118", "Quarry Street", "San Jose", "95301"), (2, "118", "QUARRY STREET", "San Jose", "95302"),
+           (3, "18", "Quarry St", "San Jose", "95303"), (4, "274", " Heron Park St\t", "X", "95304"),
+           (5, "835", "Tannery Blvd", "San Jose", ""), (6, "", "", "San Jose", "99999"),
            (7, "1", "san jose ave 2 san jose ca", "Y", "95001"), (8, "9", "A", "Z", "95002")]
     points = spark.createDataFrame(
         [(ln, "Feature", (n, s, c, "CA", p)) for ln, n, s, c, p in pts],
         "line_no bigint, type string, properties struct<number:string,street:string,city:string,region:string,postcode:string>")
     addrs = spark.createDataFrame(
-        [(1, "123 Market Street, San Jose, CA"), (2, "456 Santa Clara St, San Jose, CA"),
-         (3, "789 Almaden Blvd, San Jose, CA"), (4, "321 San Carlos St, Oakland, CA"),
-         (5, "654 Willow St, San Jose, CA 95125"), (6, "san jose ave 2 san jose ca"),
+        [(1, "118 Quarry Street, San Jose, CA"), (2, "274 Heron Park St, San Jose, CA"),
+         (3, "835 Tannery Blvd, San Jose, CA"), (4, "649 Orchard St, Oakland, CA"),
+         (5, "907 Kiln St, San Jose, CA 95306"), (6, "san jose ave 2 san jose ca"),
          (7, "9 a san jose")], "user_id bigint, address string")
     got = {r["user_id"]: r["zipcode"] for r in
            geo.zip_contains_lookup(addrs, geo.zip_index_first_wins(points)).collect()}
-    assert got == {1: "95113", 2: "95112", 3: "", 4: "00000", 5: "00000", 6: "95001", 7: "95002"}
+    assert got == {1: "95301", 2: "95304", 3: "", 4: "00000", 5: "00000", 6: "95001", 7: "95002"}
 
 
 def test_enriched_builder_consent(spark):
@@ -198,20 +198,20 @@ def test_failed_writer_stops_the_other(spark):
 
 def test_golden_address_cases(spark):
     """Seven made-up address points and five users: containment ZIP vs exact postcode."""
-    pts = [(1, "123", "Market Street", "San Jose", "95113"), (2, "123", "MARKET STREET", "San Jose", "95199"),
-           (3, "23", "Market St", "San Jose", "95110"), (4, "456", "Santa Clara St", "San Jose", "95112"),
-           (5, "789", "Almaden Blvd", "San Jose", ""), (6, "321", "San Carlos St", "Campbell", "95008"),
+    pts = [(1, "118", "Quarry Street", "San Jose", "95301"), (2, "118", "QUARRY STREET", "San Jose", "95302"),
+           (3, "18", "Quarry St", "San Jose", "95303"), (4, "274", "Heron Park St", "San Jose", "95304"),
+           (5, "835", "Tannery Blvd", "San Jose", ""), (6, "649", "Orchard St", "Campbell", "95307"),
            (7, "", "", "San Jose", "99999")]
     points = spark.createDataFrame(
         [(ln, "Feature", (n, s, c, "CA", p)) for ln, n, s, c, p in pts],
         "line_no bigint, type string, properties struct<number:string,street:string,city:string,region:string,postcode:string>")
     addrs = spark.createDataFrame(
-        [(1001, "123 Market Street, San Jose, CA"), (1002, "456 Santa Clara St, San Jose, CA"),
-         (1003, "789 Almaden Blvd, San Jose, CA"), (1004, "321 San Carlos St, San Jose, CA"),
-         (1005, "654 Willow St, San Jose, CA 95125")], "user_id bigint, address string")
+        [(31, "118 Quarry Street, San Jose, CA"), (32, "274 Heron Park St, San Jose, CA"),
+         (33, "835 Tannery Blvd, San Jose, CA"), (34, "649 Orchard St, San Jose, CA"),
+         (35, "907 Kiln St, San Jose, CA 95306")], "user_id bigint, address string")
     contains = {r["user_id"]: r["zipcode"] for r in
                 geo.zip_contains_lookup(addrs, geo.zip_index_first_wins(points)).collect()}
     exact = {r["user_id"]: r["postcode"] for r in
              geo.postcode_exact_lookup(addrs, geo.postcode_index_last_wins(points)).collect()}
-    assert contains == {1001: "95113", 1002: "95112", 1003: "", 1004: "95008", 1005: "00000"}
-    assert exact == {1001: "95199", 1002: "95112", 1003: "", 1004: "UNKNOWN", 1005: "UNKNOWN"}
+    assert contains == {31: "95301", 32: "95304", 33: "", 34: "95307", 35: "00000"}
+    assert exact == {31: "95302", 32: "95304", 33: "", 34: "UNKNOWN", 35: "UNKNOWN"}

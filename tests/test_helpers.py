@@ -40,8 +40,8 @@ json_values = st.recursive(
     max_leaves=5)
 
 
-@settings(max_examples=1, deadline=None)
-@given(st.lists(json_values, min_size=50, max_size=200))
+@settings(max_examples=100, deadline=None)
+@given(st.lists(json_values, min_size=1, max_size=30))
 def test_exact_long_is_exact(spark, values):
     texts = [json.dumps({"user_id": v}) for v in values] + ['{"x": 1}', "not json"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 # JSON text that starts an object (JSON allows leading white space).
 OBJECT_START = r"^[ \t\n\r]*\{"
-# A JSON integer as printed, and a text of decimal digits.
-_INTEGER = r"^-?[0-9]+$"
-_DIGITS = r"^[0-9]+$"
+# A text of decimal digits, and the item that follows a text in the array that checks it.
+_DIGITS = r"^[0-9]+\z"
+_END = "~end~"
 
 
 def col_of(c) -> Column:
@@ -25,8 +25,14 @@ def col_of(c) -> Column:
 
 
 def parse(text) -> Column:
-    """Variant of JSON text, NULL when the text is not valid JSON."""
-    return F.try_parse_json(col_of(text))
+    """Variant of JSON text, NULL when the text is not one valid JSON value.
+
+    The parser stops after the first value and ignores what follows. So the text is parsed as the
+    first of two items of an array: anything after it breaks the array or moves the second item.
+    An object that repeats a key is not valid.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), col_of(text), F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == _END, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def is_object_text(text) -> Column:
@@ -96,7 +102,7 @@ def exact_long(variant) -> Column:
     """
     v = col_of(variant)
     s = F.try_variant_get(v, "$", "string")
-    ok = F.when(is_text(v), s.rlike(_DIGITS)).otherwise(s.rlike(_INTEGER))
+    ok = F.when(is_text(v), s.rlike(_DIGITS)).otherwise(vtype(v) == "BIGINT")
     return F.when(ok, s.try_cast("bigint"))
 
 

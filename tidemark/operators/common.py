@@ -71,7 +71,7 @@ def with_previous(df: DataFrame, key: str, order: str, value: str,
     row from a NULL value.
     """
     if df.isEmpty():
-        return df.withColumn(f"prev_{value}", F.lit(None)).withColumn("prev_has", F.lit(False))
+        return df.withColumn(f"prev_{value}", F.lit(None).cast(df.schema[value].dataType)).withColumn("prev_has", F.lit(False))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted(set(df.select(F.col(order).cast("double").alias("o"))
                       .approxQuantile("o", probs, 1.0 / (4 * buckets)))) if probs else []

@@ -101,11 +101,15 @@ LATEST_COLUMNS = ["user_id", "version", "profile", "preferences", "privacy", "co
 
 
 def latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert all accepted events into an empty latest table, twice (the repeat is a no-op)."""
+    """Upsert accepted events into an empty latest table: every other day, then the days between, then the first again.
+
+    Late and repeated batches change nothing that is newer or stored already.
+    """
     path = os.path.join(new_run_dir(spark, "latest_upsert"), "latest")
-    batch = EV.processing_timestamps(_accepted(spark, data_dir).drop("kafka_ts"))
-    S.upsert_latest(spark, batch, path, "user_id", "version")
-    S.upsert_latest(spark, batch, path, "user_id", "version")
+    events = _accepted(spark, data_dir)
+    even_days = F.dayofyear("kafka_ts") % 2 == 0
+    for batch in (events.filter(even_days), events.filter(~even_days), events.filter(even_days)):
+        S.upsert_latest(spark, EV.processing_timestamps(batch.drop("kafka_ts")), path, "user_id", "version")
     return S.read_latest(spark, path).select(*LATEST_COLUMNS)
 
 

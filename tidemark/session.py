@@ -63,6 +63,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tidemark-")
         _LOCAL_ROOTS[sc.applicationId] = root
     if not sc.getCheckpointDir():

@@ -88,6 +88,9 @@ def batch_overwrite(df: DataFrame, path: str, batch_col: str = "batch_id") -> No
         .partitionBy(batch_col).parquet(path)
 
 
+STORED = "_stored"
+
+
 def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
@@ -106,13 +109,16 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, key: str, ve
     # The batch is read twice (touched buckets, then the merge): keep it once.
     incoming = batch.select(*cols).withColumn(BUCKET, bucket_of(key, buckets)).persist()
     try:
-        merged_in = incoming
         if exists(spark, path):
             touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
             current = (spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
                        .select(*cols, BUCKET))
-            merged_in = current.unionByName(incoming)
-        merged = latest_by(merged_in, [key], version, [c for c in cols if c != key] + [BUCKET])
+            merged_in = current.withColumn(STORED, F.lit(True)).unionByName(incoming.withColumn(STORED, F.lit(False)))
+        else:
+            merged_in = incoming.withColumn(STORED, F.lit(False))
+        # Of equal versions the stored row stays, so that repeating a batch changes nothing.
+        ordered = merged_in.withColumn(STORED, F.struct(version, STORED))
+        merged = latest_by(ordered, [key], STORED, [c for c in cols if c != key] + [BUCKET])
         (merged.select(*cols, BUCKET).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
     finally:
