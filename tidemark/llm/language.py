@@ -46,10 +46,12 @@ class LanguageModel:
 
 def language_sample(docs: DataFrame) -> DataFrame:
     """(lang, text) for a bounded, repeatable choice of documents of each language."""
-    known = docs.filter("lang is not null and text is not null")
+    known = docs.filter("lang is not null and text is not null and doc_id is not null")
     counts = known.groupBy("lang").count().withColumnRenamed("lang", "_lang")
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = known.join(counts, F.col("lang") == F.col("_lang")).filter(place * F.col("count") < SAMPLE_DOCS)
+    few = (known.select("doc_id", "lang").join(counts, F.col("lang") == F.col("_lang"))
+           .filter(place * F.col("count") < SAMPLE_DOCS).select("doc_id").distinct())
+    chosen = known.join(F.broadcast(few), "doc_id", "left_semi")  # some hundred ids for each language, at any size
     split = chosen.select("doc_id", "lang", words(F.col("text")).alias("w"))
     last = F.greatest(F.size("w") - SAMPLE_WORDS, F.lit(0))
     start = F.pmod(F.xxhash64("doc_id", F.lit(1)), last + 1).cast("int")
