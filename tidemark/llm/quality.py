@@ -73,15 +73,18 @@ def with_counts(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: F.regexp_like(line, F.lit(WORD)))
     split = docs.withColumns({"_words": words(F.col("text")), "_lines": lines})
     hashed = split.withColumn("_phrases", phrase_hashes(F.col("_words")))
-    return hashed.withColumns({
-        "n_words": F.size("_words").cast("long"),
-        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
-        "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long"),
-        "n_lines": F.size("_lines").cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": repeated_phrase_words(F.col("_phrases")).cast("long"),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long"),
-    }).drop("_words", "_lines", "_phrases")
+    counts = {
+        "n_words": F.size("_words"),
+        "word_chars": F.length(F.array_join("_words", "")),
+        "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
+        "n_lines": F.size("_lines"),
+        "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
+        "n_repeat_words": repeated_phrase_words(F.col("_phrases")),
+        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+    }
+    # Filters on the counts stay behind explode(); moved before the counting, they would repeat it for every word.
+    one = F.explode(F.array(F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])))
+    return hashed.withColumn("_counts", one).select(*docs.columns, "_counts.*")
 
 
 def base_failed() -> Column:
