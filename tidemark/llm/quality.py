@@ -82,9 +82,7 @@ def with_counts(docs: DataFrame) -> DataFrame:
         "n_repeat_words": repeated_phrase_words(F.col("_phrases")),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
     }
-    # Filters on the counts stay behind explode(); moved before the counting, they would repeat it for every word.
-    one = F.explode(F.array(F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])))
-    return hashed.withColumn("_counts", one).select(*docs.columns, "_counts.*")
+    return hashed.select(*docs.columns, *[count.cast("long").alias(name) for name, count in counts.items()])
 
 
 def base_failed() -> Column:
@@ -125,7 +123,8 @@ def usual_limits(counted: DataFrame) -> DataFrame:
 
         return quartile(0.75) + F.greatest(REACH * (quartile(0.75) - quartile(0.25)), F.lit(SLACK[name]))
 
-    return both.select("lang", "source", *[limit(name).alias(f"{name}_limit") for name in rates])
+    # Stored, so that Spark knows the table's size: small, it is broadcast and no text is shuffled to meet its limits.
+    return stage(both.select("lang", "source", *[limit(name).alias(f"{name}_limit") for name in rates]), "quality-limits")
 
 
 def judged(counted: DataFrame, limits: DataFrame) -> DataFrame:
@@ -149,11 +148,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns.
 
-    The counts are computed once for the limits and once more for the verdict, which is
-    cheaper than storing the texts a second time. An empty table stays empty; repeated
-    rows are judged alike.
+    The rows are stored once beside their counts, since the limits and the verdict both need the
+    counts and counting costs far more than reading. An empty table stays empty; repeated rows are
+    judged alike.
     """
-    row = docs.select(F.struct("*").alias("row"))
-    fields = row.select("row", *[F.col(f"row.{c}").alias(c) for c in ("text", "lang", "source")])
-    limits = usual_limits(with_counts(fields.drop("row")).drop("text"))
-    return judged(with_counts(fields), limits).filter("kept").select("row.*")
+    row = docs.select(F.struct("*").alias("row"), "text", "lang", "source")
+    counted = stage(with_counts(row).drop("text"), "quality-counts")
+    return judged(counted, usual_limits(counted)).filter("kept").select("row.*")
