@@ -37,13 +37,16 @@ def _column_value(c: str, keep: Column, with_deletes: bool) -> Column:
 
     A write that sets ``c`` gives its value; one listing ``c`` as deleted gives
     NULL; with ``with_deletes`` a row delete also gives NULL (it resets every column).
+    Of several at the same time a row delete counts as the last, before it a write that
+    sets ``c``, and of two such writes the one with the greater text.
     """
     event = _is_write() & _touches(c)
     if with_deletes:
         event = event | _is_row_delete()
-    value = F.when(_is_write() & F.col(c).isNotNull()
-                   & ~F.array_contains(F.col("deleted_columns"), c), F.col(c))
-    return F.max_by(F.struct(value.alias("v")), F.when(keep & event, F.col("write_ts")))["v"]
+    cleared = F.coalesce(F.array_contains(F.col("deleted_columns"), c), F.lit(False))
+    value = F.when(_is_write() & ~cleared, F.col(c))
+    order = F.struct("write_ts", _is_row_delete(), value.isNotNull(), value)
+    return F.max_by(F.struct(value.alias("v")), F.when(keep & event, order))["v"]
 
 
 def _state_aggs(keep: Column, suffix: str, with_deletes: bool) -> list[Column]:

@@ -92,8 +92,9 @@ def public_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.public_projection(W.wide_row_maintain(read_table(spark, data_dir, "wide_row_log")))
 
 
-def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return EV.accepted_events(read_table(spark, data_dir, "business_events"))
+def _accepted(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
+    """Accepted events; jobs that keep the newest per user need no copies removed (``dedupe=False``)."""
+    return EV.accepted_events(read_table(spark, data_dir, "business_events"), dedupe)
 
 
 LATEST_COLUMNS = ["user_id", "version", "profile", "preferences", "privacy", "compliance",
@@ -106,7 +107,7 @@ def latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     Late and repeated batches change nothing that is newer or stored already.
     """
     path = os.path.join(new_run_dir(spark, "latest_upsert"), "latest")
-    events = _accepted(spark, data_dir)
+    events = _accepted(spark, data_dir, dedupe=False)
     even_days = F.dayofyear("kafka_ts") % 2 == 0
     for batch in (events.filter(even_days), events.filter(~even_days), events.filter(even_days)):
         S.upsert_latest(spark, EV.processing_timestamps(batch.drop("kafka_ts")), path, "user_id", "version")
@@ -115,7 +116,7 @@ def latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch (UTC day of message time) and user, the newest event."""
-    acc = _accepted(spark, data_dir).withColumn("batch_day", F.to_date("kafka_ts"))
+    acc = _accepted(spark, data_dir, dedupe=False).withColumn("batch_day", F.to_date("kafka_ts"))
     return latest_by(acc, ["batch_day", "user_id"], "version",
                      ["version", "profile", "preferences", "privacy", "compliance"])
 
@@ -171,7 +172,7 @@ def engagement_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest accepted event per user, stamped with processing time."""
-    acc = _accepted(spark, data_dir)
+    acc = _accepted(spark, data_dir, dedupe=False)
     latest = latest_by(acc, ["user_id"], "version", ["version", *SECTIONS])
     return EV.processing_timestamps(latest)
 
@@ -179,11 +180,10 @@ def _latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def marketing_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the marketing profile from each user's latest event and upsert it by user_id."""
     root = new_run_dir(spark, "marketing_profile")
-    latest = _latest_events(spark, data_dir)
+    # Both outputs read the stored latest events, so the topic is reduced once.
+    latest = S.write_and_read(_latest_events(spark, data_dir), os.path.join(root, "latest_events"))
     rows, rejects = MK.marketing_profile_from_events(latest)
-    versioned = rows.join(latest.select(F.col("user_id").try_cast("bigint").alias("user_id"), "version")
-                          .filter(F.col("user_id").isNotNull()), "user_id")
-    S.upsert_latest(spark, versioned, os.path.join(root, "marketing"), "user_id", "version")
+    S.upsert_latest(spark, rows, os.path.join(root, "marketing"), "user_id", "version")
     rejects.write.parquet(os.path.join(root, "rejects"))
     return S.read_latest(spark, os.path.join(root, "marketing")).drop("version")
 
@@ -191,9 +191,7 @@ def marketing_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the campaign profile from each user's latest event and upsert it by userId."""
     root = new_run_dir(spark, "campaign_profile")
-    latest = _latest_events(spark, data_dir)
-    rows = MK.campaign_profile_from_events(latest).join(
-        latest.select(F.col("user_id").alias("userId"), "version"), "userId")
+    rows = MK.campaign_profile_from_events(_latest_events(spark, data_dir))
     S.upsert_latest(spark, rows, os.path.join(root, "campaign"), "userId", "version")
     return S.read_latest(spark, os.path.join(root, "campaign")).drop("version")
 
@@ -233,8 +231,15 @@ SELECT 'conversion_rate', NULL,
 FROM acts
 """
 
-# Reference SQL (DuckDB) for the wide table with row deletes applied: per column
-# the last counted write that set it or listed it as deleted.
+# One column of the wide table (reference SQL part): the value of the last counted write that set it or listed it as
+# deleted. Of writes at the same time one that sets the column comes last, then the one with the greater text.
+_WIDE_COLUMN_SQL = """
+  arg_max_null(CASE WHEN list_contains(deleted_columns, '{c}') THEN NULL ELSE {c} END,
+               row(write_ts, NOT coalesce(list_contains(deleted_columns, '{c}'), false), coalesce({c}, '')))
+    FILTER (WHERE {c} IS NOT NULL OR list_contains(deleted_columns, '{c}')) AS {c}"""
+_WIDE_COLUMNS_SQL = ",".join(_WIDE_COLUMN_SQL.format(c=c) for c in W.COLUMNS)
+
+# Reference SQL (DuckDB) for the wide table with row deletes applied: only writes after the last delete count.
 WIDE_ROW_MAINTAIN_SQL = """
 WITH ld AS (
   SELECT user_id, max(write_ts) FILTER (WHERE operation = 'row_delete') AS last_delete
@@ -242,19 +247,7 @@ WITH ld AS (
 w AS (
   SELECT l.* FROM wide_row_log l JOIN ld USING (user_id)
   WHERE l.operation IN ('update', 'insert') AND (ld.last_delete IS NULL OR l.write_ts > ld.last_delete))
-SELECT user_id,
-  arg_max_null(CASE WHEN list_contains(deleted_columns, 'profile') THEN NULL ELSE profile END, write_ts)
-    FILTER (WHERE profile IS NOT NULL OR list_contains(deleted_columns, 'profile')) AS profile,
-  arg_max_null(CASE WHEN list_contains(deleted_columns, 'preferences') THEN NULL ELSE preferences END, write_ts)
-    FILTER (WHERE preferences IS NOT NULL OR list_contains(deleted_columns, 'preferences')) AS preferences,
-  arg_max_null(CASE WHEN list_contains(deleted_columns, 'auth') THEN NULL ELSE auth END, write_ts)
-    FILTER (WHERE auth IS NOT NULL OR list_contains(deleted_columns, 'auth')) AS auth,
-  arg_max_null(CASE WHEN list_contains(deleted_columns, 'privacy') THEN NULL ELSE privacy END, write_ts)
-    FILTER (WHERE privacy IS NOT NULL OR list_contains(deleted_columns, 'privacy')) AS privacy,
-  arg_max_null(CASE WHEN list_contains(deleted_columns, 'compliance') THEN NULL ELSE compliance END, write_ts)
-    FILTER (WHERE compliance IS NOT NULL OR list_contains(deleted_columns, 'compliance')) AS compliance,
-  arg_max_null(CASE WHEN list_contains(deleted_columns, 'internal_metadata') THEN NULL ELSE internal_metadata END, write_ts)
-    FILTER (WHERE internal_metadata IS NOT NULL OR list_contains(deleted_columns, 'internal_metadata')) AS internal_metadata,
+SELECT user_id,""" + _WIDE_COLUMNS_SQL + """,
   max(write_ts) AS last_write_ts
 FROM w GROUP BY user_id
 """
@@ -266,19 +259,7 @@ PUBLIC_PROJECTION_SQL = ("SELECT user_id, profile, preferences, auth, privacy, c
 # Reference SQL (DuckDB) for the wide table from update and insert writes only.
 WIDE_ROW_UPSERT_SQL = """
 WITH w AS (SELECT * FROM wide_row_log WHERE operation IN ('update', 'insert'))
-SELECT user_id,
-  arg_max_null(CASE WHEN list_contains(deleted_columns, 'profile') THEN NULL ELSE profile END, write_ts)
-    FILTER (WHERE profile IS NOT NULL OR list_contains(deleted_columns, 'profile')) AS profile,
-  arg_max_null(CASE WHEN list_contains(deleted_columns, 'preferences') THEN NULL ELSE preferences END, write_ts)
-    FILTER (WHERE preferences IS NOT NULL OR list_contains(deleted_columns, 'preferences')) AS preferences,
-  arg_max_null(CASE WHEN list_contains(deleted_columns, 'auth') THEN NULL ELSE auth END, write_ts)
-    FILTER (WHERE auth IS NOT NULL OR list_contains(deleted_columns, 'auth')) AS auth,
-  arg_max_null(CASE WHEN list_contains(deleted_columns, 'privacy') THEN NULL ELSE privacy END, write_ts)
-    FILTER (WHERE privacy IS NOT NULL OR list_contains(deleted_columns, 'privacy')) AS privacy,
-  arg_max_null(CASE WHEN list_contains(deleted_columns, 'compliance') THEN NULL ELSE compliance END, write_ts)
-    FILTER (WHERE compliance IS NOT NULL OR list_contains(deleted_columns, 'compliance')) AS compliance,
-  arg_max_null(CASE WHEN list_contains(deleted_columns, 'internal_metadata') THEN NULL ELSE internal_metadata END, write_ts)
-    FILTER (WHERE internal_metadata IS NOT NULL OR list_contains(deleted_columns, 'internal_metadata')) AS internal_metadata
+SELECT user_id,""" + _WIDE_COLUMNS_SQL + """
 FROM w GROUP BY user_id
 """
 
