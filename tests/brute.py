@@ -555,28 +555,21 @@ WIDE = ("profile", "preferences", "auth", "privacy", "compliance", "internal_met
 def wide_state(rows, with_deletes=True, before=None):
     per = {}
     for r in rows:
-        if before is not None and not r["write_ts"] < before:
-            continue
-        per.setdefault(r["user_id"], []).append(r)
+        if before is None or r["write_ts"] < before:
+            per.setdefault(r["user_id"], []).append(r)
     out = {}
     for u, ws in per.items():
-        ws.sort(key=lambda r: r["write_ts"])
-        state, exists, last = {c: None for c in WIDE}, False, None
-        for r in ws:
-            if r["operation"] == "row_delete":
-                if with_deletes:
-                    state, exists, last = {c: None for c in WIDE}, False, None
-                continue
-            if r["operation"] not in ("update", "insert"):
-                continue
-            for c in WIDE:
-                if c in (r["deleted_columns"] or []):
-                    state[c] = None
-                elif r[c] is not None:
-                    state[c] = r[c]
-            exists, last = True, r["write_ts"]
-        if exists:
-            out[u] = dict(state, last_write_ts=last)
+        deletes = [r["write_ts"] for r in ws if with_deletes and r["operation"] == "row_delete"]
+        ws = [r for r in ws if r["operation"] in ("update", "insert") and (not deletes or r["write_ts"] > max(deletes))]
+        if not ws:
+            continue
+        state = {}
+        for c in WIDE:
+            # At the same time a value beats a clearing, and the greater text a smaller one.
+            said = [(r["write_ts"], False, "") if c in (r["deleted_columns"] or []) else (r["write_ts"], True, r[c])
+                    for r in ws if c in (r["deleted_columns"] or []) or r[c] is not None]
+            state[c] = max(said)[2] if said and max(said)[1] else None
+        out[u] = dict(state, last_write_ts=max(r["write_ts"] for r in ws))
     return out
 
 
@@ -687,11 +680,15 @@ def consent_history(rows):
     per = {}
     for u, lsn, ts, e in privacy_versions(rows):
         per.setdefault(u, []).append((lsn, ts, e))
+    for c in section_changes(rows):
+        if c["section"] == "privacy" and c["op"] == "d" and c["user_id"] is not None:
+            per.setdefault(c["user_id"], []).append((c["lsn"], c["ts"], None))
     out = {}
     for u, vs in per.items():
-        vs.sort()
+        vs.sort(key=lambda v: v[0])
         for i, (lsn, ts, e) in enumerate(vs):
-            out[lsn] = (u, ts, vs[i + 1][1] if i + 1 < len(vs) else None, e)
+            if e is not None:
+                out[lsn] = (u, ts, vs[i + 1][1] if i + 1 < len(vs) else None, e)
     return out
 
 

@@ -76,11 +76,12 @@ def key_constraints(changes: DataFrame) -> DataFrame:
             .select("p.problem", "section", "user_id", "p.rows"))
 
 
-def privacy_versions(changes: DataFrame) -> DataFrame:
-    """Privacy versions per user: (user_id, lsn, ts, eligible), one per log position.
+def privacy_versions(changes: DataFrame, deletes: bool = False) -> DataFrame:
+    """Privacy versions per user: (user_id, lsn, ts, is_delete, eligible), one per log position.
 
     Versions are non-delete privacy changes whose value (JSON text or a nested
-    object) is an object. Changes are decoded to narrow columns before
+    object) is an object; with ``deletes`` the deletes of known users are rows
+    too, never eligible. Changes are decoded to narrow columns before
     redelivered copies are removed (copies decode alike), so the
     de-duplication shuffles small rows. The result is checkpointed, because the
     ordered comparisons read it twice.
@@ -90,24 +91,26 @@ def privacy_versions(changes: DataFrame) -> DataFrame:
     f = J.field(after, "privacy")
     obj = F.when(J.is_text(f), J.parse(J.as_string(f))).otherwise(f)
     narrow = d.select("user_id", "lsn", "ts", "is_delete", obj.alias("_v"))
+    counts = F.when(F.col("is_delete"), F.lit(deletes)).otherwise(J.is_object(F.col("_v")))
     narrow = narrow.select(
-        "user_id", "lsn", "ts",
-        (~F.col("is_delete") & F.col("user_id").isNotNull() & J.is_object(F.col("_v"))).alias("is_version"),
-        (J.is_true(J.field(F.col("_v"), "gdpr_consent"))
+        "user_id", "lsn", "ts", "is_delete",
+        (F.col("user_id").isNotNull() & counts).alias("is_version"),
+        (~F.col("is_delete") & J.is_true(J.field(F.col("_v"), "gdpr_consent"))
          & J.is_true(J.field(F.col("_v"), "marketing_consent"))).alias("eligible"))
     return (narrow.dropDuplicates(["lsn"]).filter("is_version")
-            .select("user_id", "lsn", "ts", "eligible").checkpoint())
+            .select("user_id", "lsn", "ts", "is_delete", "eligible").checkpoint())
 
 
 def consent_history(changes: DataFrame) -> DataFrame:
     """Each privacy version as a validity interval: valid_from its commit time,
-    valid_to the next version's commit time (NULL while current), and eligibility.
+    valid_to the commit time of the next version or delete (NULL while current), and eligibility.
 
-    Joining activity to these intervals gives the consent in force at any time.
+    Joining activity to these intervals gives the consent in force at any time; after a
+    delete there is none.
     """
-    versions = privacy_versions(changes).withColumn("_desc", -F.col("lsn")).withColumn(
+    versions = privacy_versions(changes, deletes=True).withColumn("_desc", -F.col("lsn")).withColumn(
         "_next", F.struct("ts"))
-    withnext = with_previous(versions, "user_id", "_desc", "_next")
+    withnext = with_previous(versions, "user_id", "_desc", "_next").filter(~F.col("is_delete"))
     return withnext.select("user_id", "lsn", F.col("ts").alias("valid_from"),
                            F.col("prev__next.ts").alias("valid_to"), "eligible")
 

@@ -238,19 +238,18 @@ CDC_UNWRAP_SQL = DECODED_SECTION_CHANGES_SQL + _UNWRAPPED_SQL + """
 SELECT user_id, section, payload, seq, updated_at FROM u
 """
 
-# Reference SQL (DuckDB) for privacy versions as validity intervals.
+# Reference SQL (DuckDB) for privacy versions as validity intervals, ended by the next version or a delete.
 CONSENT_HISTORY_SQL = DECODED_SECTION_CHANGES_SQL + """
 , v AS (
-  SELECT lsn, uid, ts,
+  SELECT lsn, op, CASE WHEN op = 'd' THEN del_uid ELSE uid END AS user_id, ts,
          CASE WHEN json_type(a, '$.privacy') = 'VARCHAR' THEN try_cast(json_extract_string(a, '$.privacy') AS JSON)
               WHEN json_type(a, '$.privacy') = 'OBJECT' THEN json_extract(a, '$.privacy') END AS p
-  FROM f WHERE section = 'privacy' AND op <> 'd' AND is_obj AND uid IS NOT NULL),
+  FROM f WHERE section = 'privacy' AND (op = 'd' OR is_obj)),
 e AS (
-  SELECT lsn, uid, ts,
+  SELECT lsn, op, user_id, ts AS valid_from, lead(ts) OVER (PARTITION BY user_id ORDER BY lsn) AS valid_to,
          coalesce(json_type(p, '$.gdpr_consent') = 'BOOLEAN' AND json_extract_string(p, '$.gdpr_consent') = 'true'
                   AND json_type(p, '$.marketing_consent') = 'BOOLEAN'
                   AND json_extract_string(p, '$.marketing_consent') = 'true', false) AS eligible
-  FROM v WHERE json_type(p) = 'OBJECT')
-SELECT uid AS user_id, lsn, ts AS valid_from, lead(ts) OVER (PARTITION BY uid ORDER BY lsn) AS valid_to, eligible
-FROM e
+  FROM v WHERE user_id IS NOT NULL AND (op = 'd' OR json_type(p) = 'OBJECT'))
+SELECT user_id, lsn, valid_from, valid_to, eligible FROM e WHERE op <> 'd'
 """
