@@ -62,10 +62,12 @@ def event_flatten(events: DataFrame) -> DataFrame:
 
 
 def event_quarantine(events: DataFrame) -> DataFrame:
-    """Messages the table job cannot store, with the first reason that applies."""
-    return (dedupe_messages(events).withColumn("reason", reject_reason())
-            .filter(F.col("reason").isNotNull())
-            .select("topic", "kafka_partition", "kafka_offset", "reason"))
+    """Messages the table job cannot store, with the first reason that applies.
+
+    Copies are alike, so they are removed last, when only the few rejects are left.
+    """
+    rejects = events.select(*MESSAGE_ID, reject_reason().alias("reason")).filter(F.col("reason").isNotNull())
+    return dedupe_messages(rejects)
 
 
 def accepted_events(events: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -18,8 +18,8 @@ from tidemark.streaming.runner import trigger_kwargs
 
 def start_login_counts(activity: DataFrame, path: str, checkpoint: str, trigger: str | None = None):
     """Logins per user, kept current in a table keyed by user_id."""
-    counts = (activity.dropDuplicates(["activity_id"])
-              .filter((EG.activity_type() == EG.LOGIN) & F.col("user_id").isNotNull())
+    counts = (activity.filter((EG.activity_type() == EG.LOGIN) & F.col("user_id").isNotNull())
+              .select("activity_id", "user_id").dropDuplicates(["activity_id"])
               .groupBy("user_id").agg(F.count(F.lit(1)).alias("login_count")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
