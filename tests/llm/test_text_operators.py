@@ -150,6 +150,23 @@ def test_near_duplicates(spark):
     assert near_duplicates.duplicate_classes(table.limit(0)).count() == 0
 
 
+def test_near_duplicates_in_a_crowd_without_its_original(spark):
+    base, texts = invented(0, 600).split(), []
+    for i in range(200):  # copies with edits of their own, and of each a copy with further edits
+        words, places = list(base), random.Random(i).sample(range(600), 6)
+        for start in (0, 3):
+            for place in places[start:start + 3]:
+                words[place] = f"edit{i}at{place}"
+            texts.append(" ".join(words))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    weights = near_duplicates.phrase_weights(table)
+    near = weights.similarities(texts[::2], texts[1::2]) >= near_duplicates.MIN_SIMILARITY
+    assert near.sum() > 150 and max(weights.similarities(texts[:-2:2], texts[2::2])) < near_duplicates.MIN_SIMILARITY
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.duplicate_classes(table).collect()}
+    assert [i for i in np.flatnonzero(near) if classes[2 * i] != classes[2 * i + 1]] == []
+    assert len(set(classes.values())) > 150
+
+
 def test_exact_weighted_similarity():
     a, b = invented(1, 50), invented(1, 50) + " more words at the very end"
     weights = near_duplicates.PhraseWeights(np.zeros(near_duplicates.COUNTERS, np.int64), 10)

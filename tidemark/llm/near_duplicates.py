@@ -7,7 +7,8 @@ Consistent weighted sampling draws phrases so that two texts draw the same one
 with a probability equal to their weighted Jaccard similarity. Texts that agree
 on a band of draws meet in a bucket, where each is compared with a leader by its
 exact similarity, so a bucket of any size costs one comparison for each text.
-Similar texts are linked, and linked texts form classes.
+Texts unlike a leader are joined with the others by their rarest phrases, which
+misses no similar pair. Similar texts are linked, and linked texts form classes.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ PHRASE_WORDS = 5
 MIN_SIMILARITY = 0.8
 #: A pair of similarity 0.8 agrees on one of 12 bands of 4 draws with probability 0.998.
 BANDS, BAND_DRAWS = 12, 4
-#: Bands that make a bucket together, in turn.
-FINER = (1, 2, 4)
+#: Share of its weight that a text can lack in common with a similar one, and with one at least as heavy.
+MOST_APART, MOST_APART_LIGHTER = 1 - MIN_SIMILARITY, (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)
 #: Counters of the sketch of phrase frequencies, and the pieces in which it is added up.
 COUNTERS, PIECES = 1 << 18, 16
 #: Texts handled together at most, and bytes of them (a longer text is handled alone).
@@ -131,6 +132,22 @@ class PhraseWeights:
             found[:, k] = best & 0xFFFFFFFF
         return text[firsts], np.add.reduceat(weight, firsts).astype(float), found
 
+    def rarest(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The rarest phrases of each text, up to the share of its weight that a similar text can lack.
+
+        Returns text, phrase, the weight of the text's phrases that are rarer, and the text's weight. All texts
+        order phrases alike. Phrases of a single document are left out, but their weight counts.
+        """
+        text, phrase, times = phrases(texts)
+        weight = self.weights(phrase, times).astype(float)
+        seen = self.counts[(phrase >> np.uint64(46)).astype(np.int64)]
+        order = np.lexsort((phrase, seen, text))
+        text, phrase, seen, weight = text[order], phrase[order], seen[order], weight[order]
+        total = np.bincount(text, weight, len(texts))
+        before = np.cumsum(weight) - weight - (np.cumsum(total) - total)[text]
+        kept = (before <= (MOST_APART + 1e-6) * total[text]) & (seen > 1)
+        return text[kept], phrase[kept].view(np.int64), before[kept], total[text[kept]]
+
     def similarities(self, a: list[str], b: list[str]) -> np.ndarray:
         """Exact weighted Jaccard similarity of each pair of texts."""
         found = np.zeros(len(a))
@@ -196,26 +213,62 @@ def _banded(docs: DataFrame, weights: PhraseWeights) -> DataFrame:
     return docs.select("doc_id", copy, "text").mapInPandas(run, "doc_id long, copy string, weight double, bands array<long>")
 
 
-def _bucketed(texts: DataFrame, joined: int) -> DataFrame:
-    """(bucket, doc_id, weight, met) where ``joined`` bands together make a bucket that holds two texts or more.
+def _bucketed(texts: DataFrame) -> DataFrame:
+    """(bucket, doc_id, weight, met) for each band that two texts or more agree on.
 
     ``met`` counts the other texts that a text meets in all its buckets.
     """
-    keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS // joined - 1)),
-                       lambda i: F.xxhash64(i, F.slice("bands", i * joined + 1, F.lit(joined))))
+    keys = F.transform("bands", lambda band, i: F.xxhash64(i, band))
     rows = texts.filter("bands is not null").select("doc_id", "weight", F.explode(keys).alias("bucket"))
     full = rows.groupBy("bucket").agg((F.count(F.lit(1)) - 1).alias("others")).filter("others > 0")
     rows = stage(rows.join(full, "bucket"), "duplicate-buckets")
-    return rows.join(rows.groupBy("doc_id").agg(F.sum("others").alias("met")), "doc_id")
+    return stage(rows.join(rows.groupBy("doc_id").agg(F.sum("others").alias("met")), "doc_id"), "duplicate-buckets")
+
+
+def _pairs_by_rare_phrases(texts: DataFrame, weights: PhraseWeights) -> DataFrame:
+    """Pairs (a, b) that hold every similar pair of ``texts`` (doc_id, text, unlike, label) worth a comparison.
+
+    Worth it are pairs of which one is ``unlike`` a leader and whose labels differ. Similar texts share one of
+    the rarest phrases of both; of the lighter text fewer phrases need a look. At the first phrase that
+    they share, what is left of both must still be enough.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(weights)
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = batch["text"].tolist()
+            for start, end in _blocks(found):
+                text, phrase, before, weight = shared.value.rarest(found[start:end])
+                rows = batch[["doc_id", "unlike", "label"]].iloc[text + start]
+                yield rows.assign(phrase=phrase, before=before, weight=weight)
+
+    rows = stage(texts.select("doc_id", "unlike", "label", "text").mapInPandas(
+        run, "doc_id long, unlike boolean, label long, phrase long, before double, weight double"), "duplicate-phrases")
+    a, b = (rows.select("phrase", *[F.col(c).alias(f"{c}_{n}") for c in ("doc_id", "unlike", "label", "before", "weight")])
+            for n in "ab")
+    least = MIN_SIMILARITY / (1 + MIN_SIMILARITY) - 1e-6
+    lighter = a.filter(F.col("before_a") <= (MOST_APART_LIGHTER + 1e-6) * F.col("weight_a"))
+    return lighter.hint("merge").join(b, (lighter["phrase"] == b["phrase"]) & F.expr(
+        f"""(unlike_a or unlike_b) and label_a <> label_b
+            and weight_a <= weight_b * (1 + 1e-9) and weight_a >= {MIN_SIMILARITY - 1e-6} * weight_b
+            and least(weight_a - before_a, weight_b - before_b) >= {least} * (weight_a + weight_b)""")).select(
+        F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
+
+
+def _classes(links: DataFrame) -> DataFrame:
+    """(doc_id, label) of all linked texts: the smallest doc_id that links lead to."""
+    # Texts linked to the same leader share the leader's id as a value.
+    values = links.select(F.col("b").alias("user_id"), F.col("a").alias("value")).union(
+        links.select("a", "a")).distinct()
+    return connected_components(stage(values, "duplicate-values")).withColumnRenamed("user_id", "doc_id")
 
-def similar_links(docs: DataFrame, texts: DataFrame, weights: PhraseWeights) -> DataFrame:
-    """Links (a, b) between similar texts.
+
+def similar_classes(docs: DataFrame, texts: DataFrame, weights: PhraseWeights) -> DataFrame:
+    """(doc_id, label) of the texts that are similar to another, directly or by way of others.
 
     ``texts`` has doc_id, weight and bands; ``docs`` has doc_id and text. In each bucket all texts are
     compared with the one that meets most others: of many edited copies that is their original or the copy
-    nearest to it. Where some are unlike it, all of its texts meet again in finer buckets of two and then
-    four bands, with leaders of their own.
+    nearest to it. Where some are unlike it, they are joined with all texts of such buckets by rare phrases.
     """
     shared = texts.sparkSession.sparkContext.broadcast(weights)
 
@@ -224,29 +277,32 @@ def similar_links(docs: DataFrame, texts: DataFrame, weights: PhraseWeights) ->
             near = shared.value.similarities(batch["text_a"].tolist(), batch["text_b"].tolist())
             yield pd.DataFrame({"a": batch["a"], "b": batch["b"], "similarity": near})
 
-    links, candidates, left = [], None, texts
-    for joined in FINER:
-        rows = stage(_bucketed(left, joined), "duplicate-buckets")
-        if candidates is None:
-            # These ids grow with the input, so they are never broadcast, at any size.
-            met = rows.select("doc_id").distinct().hint("merge")
-            candidates = stage(docs.join(met, "doc_id"), "duplicate-candidates")
-        leaders = rows.groupBy("bucket").agg(F.max(F.struct("met", -F.col("doc_id"), "doc_id", "weight")).alias("leader"))
-        pairs = (rows.join(leaders, "bucket").select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b"),
-                                                     F.col("leader.weight").alias("weight_a"), "weight")
-                 .filter("a <> b").distinct())
-        # Weights apart by more than the similarity allows need no comparison.
-        possible = F.least("weight", "weight_a") >= (MIN_SIMILARITY - 1e-6) * F.greatest("weight", "weight_a")
-        pairs = stage(pairs.withColumn("possible", possible), "duplicate-pairs")
+    def similar(pairs: DataFrame) -> DataFrame:
         a, b = (candidates.select(F.col("doc_id").alias(n), F.col("text").alias(f"text_{n}")) for n in "ab")
-        compared = pairs.filter("possible").select("a", "b").join(a, "a").join(b, "b").mapInPandas(
-            compare, "a long, b long, similarity double")
-        similar = stage(compared.filter(F.col("similarity") >= MIN_SIMILARITY).select("a", "b"), "duplicate-links")
-        links.append(similar)
-        unlike = pairs.join(similar, ["a", "b"], "left_anti").select("a").distinct()
-        again = pairs.join(unlike, "a", "left_semi").select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        left = texts.join(again, "doc_id", "left_semi")
-    return reduce(DataFrame.union, links).distinct()
+        compared = pairs.select("a", "b").join(a, "a").join(b, "b").mapInPandas(compare, "a long, b long, similarity double")
+        return stage(compared.filter(F.col("similarity") >= MIN_SIMILARITY).select("a", "b"), "duplicate-links")
+
+    rows = _bucketed(texts)
+    # These ids grow with the input, so they are never broadcast, at any size.
+    met = rows.select("doc_id").distinct().hint("merge")
+    candidates = stage(docs.join(met, "doc_id"), "duplicate-candidates")
+    leaders = rows.groupBy("bucket").agg(F.max(F.struct("met", -F.col("doc_id"), "doc_id", "weight")).alias("leader"))
+    pairs = (rows.join(leaders, "bucket").select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b"),
+                                                 F.col("leader.weight").alias("weight_a"), "weight")
+             .filter("a <> b").distinct())
+    # Weights apart by more than the similarity allows need no comparison.
+    possible = F.least("weight", "weight_a") >= (MIN_SIMILARITY - 1e-6) * F.greatest("weight", "weight_a")
+    pairs = stage(pairs.withColumn("possible", possible), "duplicate-pairs")
+    links = similar(pairs.filter("possible"))
+    # Texts with the same label are linked to the same leader; that spares most comparisons within a class.
+    labels = links.union(links.select("a", "a")).groupBy(F.col("b").alias("doc_id")).agg(F.min("a").alias("label"))
+    unlike = stage(pairs.join(links, ["a", "b"], "left_anti").select("a", "b"), "duplicate-unlike")
+    around = pairs.join(unlike.select("a").distinct(), "a", "left_semi")
+    again = (around.select(F.explode(F.array("a", "b")).alias("doc_id"), F.lit(False).alias("unlike"))
+             .union(unlike.select("b", F.lit(True))).groupBy("doc_id").agg(F.max("unlike").alias("unlike")))
+    again = again.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    more = stage(_pairs_by_rare_phrases(candidates.join(again, "doc_id"), weights), "duplicate-pairs")
+    return _classes(links.union(similar(more)))
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -261,12 +317,8 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     rows = stage(_banded(docs, weights), "duplicate-bands")
     texts = stage(rows.groupBy("copy").agg(F.min("doc_id").alias("text_id"), F.first("weight").alias("weight"),
                                            F.first("bands").alias("bands")), "duplicate-texts")
-    links = similar_links(docs, texts.withColumnRenamed("text_id", "doc_id"), weights)
+    classes = similar_classes(docs, texts.withColumnRenamed("text_id", "doc_id"), weights).withColumnRenamed("doc_id", "text_id")
     members = rows.select("doc_id", "copy").join(texts.select("copy", "text_id"), "copy")
-    # Texts linked to the same leader share the leader's id as a value.
-    values = links.select(F.col("b").alias("user_id"), F.col("a").alias("value")).union(
-        links.select("a", "a")).distinct()
-    classes = connected_components(stage(values, "duplicate-values")).withColumnRenamed("user_id", "text_id")
     return members.join(classes, "text_id", "left").select(
         "doc_id", F.coalesce("label", "text_id").alias("class_id"), "text_id")
 
