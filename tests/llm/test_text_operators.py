@@ -60,6 +60,16 @@ def test_quality_rejects_what_is_unusual(spark):
     assert quality.keep_good(table.limit(0)).count() == 0
 
 
+def test_quality_rejects_junk_that_fills_a_third_of_a_large_source(spark):
+    def text(i, symbols):
+        return invented(i, 100) + " " + "#" * symbols
+
+    rows = [(i, text(i, 45 if i % 3 == 0 else i % 3), "en", "large") for i in range(600)]
+    rows += [(1000 + i, text(1000 + i, i % 3), "en", f"s{i % 4}") for i in range(120)]
+    kept = quality.keep_good(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r["doc_id"] for r in kept.collect()} == {i for i, *_ in rows if i >= 1000 or i % 3}
+
+
 def test_filters_keep_columns_and_odd_rows(docs):
     for keep in (quality.keep_good, language.keep_identified, near_duplicates.keep_one_of_each, mixing.repeat_by_weight):
         assert keep(docs).columns == docs.columns

@@ -28,6 +28,8 @@ MAX_REPEATED_PERCENT = 50
 SLACK = {"symbol_rate": 0.1, "dup_line_rate": 0.1, "repeat_rate": 0.1, "capital_rate": 0.1, "word_length": 1.0}
 #: Interquartile ranges above the third quartile that count as usual.
 REACH = 4.0
+#: Evenly spaced quantiles by which a source counts in its language's common limit.
+STEPS = 50
 #: A group's quartiles are averaged with its language's, which count as so many documents.
 PRIOR_ROWS = 100
 SKETCH_K = 400
@@ -103,7 +105,8 @@ def usual_limits(counted: DataFrame) -> DataFrame:
     """(lang, source, <rate>_limit): the largest usual value of each rate, per group.
 
     Only documents that pass the fixed base rules count. A null language or source is a
-    group of its own.
+    group of its own. No limit exceeds that of the whole language with all sources counted
+    equally, so a large source that is junk in good part does not make its junk usual.
     """
     rates = _rates()
     sketches = (counted.filter(~base_failed()).groupBy("lang", "source")
@@ -112,7 +115,14 @@ def usual_limits(counted: DataFrame) -> DataFrame:
     sketches = stage(sketches, "quality-sketches")
     merged = sketches.groupBy(F.col("lang").alias("_lang")).agg(
         *[F.kll_merge_agg_double(name, F.lit(SKETCH_K)).alias(f"all_{name}") for name in rates])
-    both = sketches.join(merged, F.col("lang").eqNullSafe(F.col("_lang"))).drop("_lang")
+    # Every source gives the same number of values, whatever its size.
+    places = [(i + 0.5) / STEPS for i in range(STEPS)]
+    evenly = sketches.select("lang", F.explode(F.arrays_zip(*[
+        F.kll_sketch_get_quantile_double(name, F.array(*map(F.lit, places))).alias(name) for name in rates])).alias("v"))
+    equal = evenly.groupBy(F.col("lang").alias("_equal_lang")).agg(
+        *[F.kll_sketch_agg_double(F.col("v")[name], F.lit(SKETCH_K)).alias(f"equal_{name}") for name in rates])
+    both = (sketches.join(merged, F.col("lang").eqNullSafe(F.col("_lang")))
+            .join(equal, F.col("lang").eqNullSafe(F.col("_equal_lang"))).drop("_lang", "_equal_lang"))
 
     def limit(name: str) -> Column:
         n = F.kll_sketch_get_n_double(name)
@@ -121,7 +131,11 @@ def usual_limits(counted: DataFrame) -> DataFrame:
             own, whole = (F.kll_sketch_get_quantile_double(c, F.lit(q)) for c in (name, f"all_{name}"))
             return (n * own + PRIOR_ROWS * whole) / (n + PRIOR_ROWS)
 
-        return quartile(0.75) + F.greatest(REACH * (quartile(0.75) - quartile(0.25)), F.lit(SLACK[name]))
+        def above(low: Column, high: Column) -> Column:
+            return high + F.greatest(REACH * (high - low), F.lit(SLACK[name]))
+
+        equal = [F.kll_sketch_get_quantile_double(f"equal_{name}", F.lit(q)) for q in (0.25, 0.75)]
+        return F.least(above(quartile(0.25), quartile(0.75)), above(*equal))
 
     # Stored, so that Spark knows the table's size: small, it is broadcast and no text is shuffled to meet its limits.
     return stage(both.select("lang", "source", *[limit(name).alias(f"{name}_limit") for name in rates]), "quality-limits")
