@@ -145,6 +145,19 @@ def test_template_is_what_stays_the_same():
     assert page_text.main_text(pages[3], tree) == "text 3"
 
 
+def test_articles_under_many_addresses_stay():
+    tree = page_text.Tree()
+    pages = [f"<div>Same words</div><section>text {i % 3}</section>" for i in range(90)]
+    dated = [f"<p>seen {i}</p><article><h2>Summary</h2><div>text</div></article>" for i in range(90)]
+    for page in pages:
+        page_text.merge(tree, page_text.with_texts(*page_text.read_page(page)))
+    assert page_text.main_text(pages[1], tree).endswith("text 1")
+    tree = page_text.Tree()
+    for page in dated:
+        page_text.merge(tree, page_text.with_texts(*page_text.read_page(page)))
+    assert page_text.main_text(dated[1], tree) == "Summary\ntext"
+
+
 def test_near_duplicates(spark):
     base = [invented(i, 200).split() for i in range(12)]
     rows = [(i, " ".join(w)) for i, w in enumerate(base)]

@@ -4,7 +4,8 @@ Pages of one host share a template. Each page is read as a small tree in which
 repeated siblings are one node, and the trees of a host are aligned by simple
 tree matching into one tree that counts how many different texts each node has
 had. Nodes that keep saying the same are template, nodes whose text varies are
-content. The trees of different tasks merge in the same way, so no task sees all
+content. Pages of the same text count once, so that an article under many
+addresses stays content. The trees of different tasks merge in the same way, so no task sees all
 pages of a host. What HTML itself marks as no part of the text (navigation,
 forms, scripts and the like) is left out even where a host has a single page.
 """
@@ -46,17 +47,29 @@ NAMED = re.compile(r"""\b(?:class|id)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 #: A node is template where its texts on many pages are few: at most this share of them differ.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 20, 0.1
-#: Smallest hashes of a node's texts that are kept to estimate how many there are.
+#: Smallest hashes of a node's texts, and of its pages, that are kept to estimate how many there are.
 KEPT_VALUES = 64
+HEADING = re.compile(r"h[1-6](?:\.|$)")
+
+
+def _with(kept: list[int], more: list[int]) -> list[int]:
+    """The least hashes of both."""
+    if any(v not in kept and (len(kept) < KEPT_VALUES or v < kept[-1]) for v in more):
+        return sorted({*kept, *more})[:KEPT_VALUES]
+    return kept
+
+
+def _different(kept: list[int]) -> float:
+    return len(kept) if len(kept) < KEPT_VALUES else (KEPT_VALUES - 1) * 2**32 / max(1, kept[-1])
 
 
 @dataclass
 class Tree:
-    """Nodes by number, each after its parent: label, parent, pages with text, and least hashes of its texts."""
+    """Nodes by number, each after its parent: label, parent, and least hashes of the pages where it has text and of its texts."""
 
     labels: list[str] = field(default_factory=lambda: [""])
     parents: list[int] = field(default_factory=lambda: [-1])
-    pages: list[int] = field(default_factory=lambda: [0])
+    pages: list[list[int]] = field(default_factory=lambda: [[]])
     values: list[list[int]] = field(default_factory=lambda: [[]])
 
     def children(self) -> list[list[int]]:
@@ -68,20 +81,23 @@ class Tree:
     def add(self, label: str, parent: int) -> int:
         self.labels.append(label)
         self.parents.append(parent)
-        self.pages.append(0)
+        self.pages.append([])
         self.values.append([])
         return len(self.labels) - 1
 
-    def count(self, node: int, pages: int, values: list[int]) -> None:
-        self.pages[node] += pages
-        kept = self.values[node]
-        if any(v not in kept and (len(kept) < KEPT_VALUES or v < kept[-1]) for v in values):
-            self.values[node] = sorted({*kept, *values})[:KEPT_VALUES]
+    def count(self, node: int, pages: list[int], values: list[int]) -> None:
+        self.pages[node] = _with(self.pages[node], pages)
+        self.values[node] = _with(self.values[node], values)
 
     def is_template(self, node: int) -> bool:
-        kept = self.values[node]
-        different = len(kept) if len(kept) < KEPT_VALUES else (KEPT_VALUES - 1) * 2**32 / max(1, kept[-1])
-        return self.pages[node] >= TEMPLATE_PAGES and different <= TEMPLATE_SHARE * self.pages[node]
+        pages = _different(self.pages[node])
+        return pages >= TEMPLATE_PAGES and _different(self.values[node]) <= TEMPLATE_SHARE * pages
+
+    def forget_content(self) -> None:
+        """Drop the hashes of nodes that are no template, which are most of a tree's size."""
+        for node in range(len(self.labels)):
+            if not self.is_template(node):
+                self.pages[node], self.values[node] = [], []
 
 
 def matched(a: Tree, b: Tree) -> dict[int, int]:
@@ -198,20 +214,26 @@ def with_texts(tree: Tree, pieces: list[tuple[int, str, bool, bool]]) -> Tree:
     for node, text, _, _ in pieces:
         if text != " ":
             hashes[node] = crc32(text.encode("utf-8", "replace"), hashes.get(node, 0))
+    page = crc32(" ".join("".join(p[1] for p in pieces).split()).encode("utf-8", "replace"))
     for node, value in hashes.items():
-        tree.count(node, 1, [value])
+        tree.count(node, [page], [value])
     return tree
 
 
 def main_text(html: str, template: Tree | None) -> str:
-    """The article of a page: its blocks' text, joined by line breaks."""
+    """The article of a page: its blocks' text, joined by line breaks.
+
+    An article keeps its headings, and a template never takes all of it.
+    """
     tree, pieces = read_page(html)
+    if any(inside for *_, inside in pieces):
+        pieces = [p for p in pieces if p[3]]
     if template is not None:
         to = matched(template, tree)
         constant = {node for node, known in to.items() if template.is_template(known)}
-        pieces = [p for p in pieces if p[0] not in constant]
-    if any(inside for *_, inside in pieces):
-        pieces = [p for p in pieces if p[3]]
+        varied = [p for p in pieces if p[0] not in constant]
+        if any(not text.isspace() for _, text, *_ in varied):
+            pieces = [p for p in pieces if p[0] not in constant or (p[3] and HEADING.match(tree.labels[p[0]]))]
     blocks: list[list[str]] = []
     for _, text, new, _ in pieces:
         if new or not blocks:
@@ -238,16 +260,18 @@ def host_templates(pages: DataFrame) -> DataFrame:
                 merge(trees.setdefault(name, Tree()), with_texts(*read_page(html or "")))
         yield pd.DataFrame({"host": list(trees), "template": [_stored(t) for t in trees.values()]}, dtype=object)
 
-    def join(rows: pd.DataFrame) -> pd.DataFrame:
+    def join(rows: pd.DataFrame, last: bool = False) -> pd.DataFrame:
         tree = Tree()
         for stored in rows["template"]:
             merge(tree, Tree(*json.loads(stored)))
+        if last:
+            tree.forget_content()
         return pd.DataFrame({"host": rows["host"][:1], "template": [_stored(tree)]})
 
     schema = "host string, template string"
     parts = pages.select("host", "html").mapInPandas(induce, schema).withColumn("task", F.spark_partition_id() % 64)
     some = parts.groupBy("host", "task").applyInPandas(lambda rows: join(rows), schema)
-    return some.groupBy("host").applyInPandas(join, schema)
+    return some.groupBy("host").applyInPandas(lambda rows: join(rows, last=True), schema)
 
 
 def extracted(pages: DataFrame) -> DataFrame:
