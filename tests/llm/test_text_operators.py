@@ -81,7 +81,7 @@ def test_language_on_held_out_texts_and_switches(spark):
     rows = [(i, invented(i, 60, a), lang) for i in range(90) for j, (lang, a) in enumerate(alphabets.items()) if i % 3 == j]
     model = language.learned_from(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     tests = [(1000 + i, invented(1000 + i, 40, a), lang) for i, (lang, a) in enumerate(list(alphabets.items()) * 5)]
-    odd = [(1, None, "und"), (2, "12 !", "und"), (3, "", "und")]
+    odd = [(1, None, "und"), (2, "12 ! ½ ² Ⅷ", "und"), (3, "", "und")]
     found = language.with_language(spark.createDataFrame(tests + odd, "doc_id long, text string, lang string"), model)
     for row in found.collect():
         assert row["lang_pred"] == row["lang"] and 0 <= row["score"] <= 1
@@ -91,7 +91,7 @@ def test_language_on_held_out_texts_and_switches(spark):
 
 def test_forward_backward_is_exact():
     rng = np.random.default_rng(0)
-    model = crf.Crf(np.zeros((1, 2)), rng.normal(size=(2, 2)))
+    model = crf.Crf(np.zeros((1, 2)), rng.normal(size=(2, 2)), np.zeros(1, np.int32))
     scores, there = rng.normal(size=(1, 4, 2)), np.ones((1, 4), bool)
     ahead, back, *_ = model._both_ways(scores, there)
     paths = [[(n >> t) & 1 for t in range(4)] for n in range(16)]
@@ -115,6 +115,29 @@ def test_toxic_spans(spark):
     assert toxicity.learn([], []) is None
 
 
+def test_toxic_spans_where_lower_case_is_longer(spark):
+    clean = [invented(i, 50) for i in range(400)]
+    toxic = [invented(1000 + i, 25) + " zuzuz " + invented(2000 + i, 25) for i in range(60)]
+    model = toxicity.learn(clean + toxic, [False] * 400 + [True] * 60)
+    texts = ["İstanbul zuzuz", "İİ zuzuz abc İ² ZUZUZ ½zuzuz", "ẞ ŉ zuzuz", "abcİd"]
+    found = toxicity.tagged(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), model).collect()
+    for row in found:
+        text = texts[row["doc_id"]]
+        want = [m.span() for m in re.finditer("zuzuz", text, re.I)]
+        assert [(s["start"], s["end"]) for s in row["spans"]] == want
+
+
+def test_fit_does_not_depend_on_blocks(monkeypatch):
+    texts = [invented(i, 90, a).split() for i in range(40) for a in ("abcd", "defg")]
+    words = crf.Words.of(texts)
+    labels = np.repeat(words.text_of[:, None] % 2, crf.STRETCH, 1)
+    whole = crf.Crf.fit(words, labels, 2, steps=5)
+    monkeypatch.setattr(crf, "BLOCK", 7)
+    parts = crf.Crf.fit(words, labels, 2, steps=5)
+    assert np.allclose(whole.weights, parts.weights, atol=1e-3) and np.allclose(whole.transitions, parts.transitions, atol=1e-3)
+    assert (whole.marginals(words).argmax(2) == labels)[words.there].mean() > 0.95
+
+
 def test_fingerprints_share_passages():
     texts = [invented(i, 400) for i in range(5)]
     moved = ["x" * 7 + texts[0], texts[1][333:], texts[2], "", "a" * 9000]

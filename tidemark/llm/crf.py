@@ -9,24 +9,35 @@ Texts are read whole, in stretches of words that are labelled side by side.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterable
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
 
-#: Runs of letters, in lower case, are the words.
-WORD = re.compile(r"[^\W\d_]+")
-find_words = WORD.findall
+#: Runs of letters are the words; characters like ² and Ⅷ are numbers, but not digits.
+NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{NUMBERS}]+")
 STRETCH = 64
+#: Stretches that are learned from at once.
+BLOCK = 2000
 FEATURE_BITS = 21
 GRAMS = range(2, 7)
 #: Marks of a word's start and end inside the features.
 START, END = b"\x02", b"\x03"
 
 
+def find_words(text: str) -> list[str]:
+    """The words of a text in lower case."""
+    # Of all letters, only this one becomes two characters in lower case, which would end the word.
+    if "İ" in text:
+        return [w.lower() for w in WORD.findall(text)]
+    return WORD.findall(text.lower())
+
+
 def find_spans(text: str) -> list[tuple[int, int]]:
-    """Start and end of each word of a text; lower case may not change where words are."""
+    """Start and end of each word of a text, in the order of :func:`find_words`."""
     return [m.span() for m in WORD.finditer(text)]
 
 
@@ -92,14 +103,16 @@ def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Crf:
-    """Learned weights: (features, labels) and (label, next label)."""
+    """Learned weights: (row, label) and (label, next label); ``rows`` has the row of each feature, 0 for one never seen."""
 
     weights: np.ndarray
     transitions: np.ndarray
+    rows: np.ndarray
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Score of each label for each distinct word."""
         found, owners = features(words)
+        found = self.rows[found]
         return np.stack([np.bincount(owners, w[found], len(words)) for w in self.weights.T], 1).astype(np.float32)
 
     def _both_ways(self, scores: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -125,27 +138,38 @@ class Crf:
     @classmethod
     def fit(cls, words: Words, labels: np.ndarray, n_labels: int, steps: int = 30, rate: float = 0.1) -> Crf:
         """Learn from labelled stretches by adaptive gradient steps on their likelihood."""
-        crf = cls(np.zeros((1 << FEATURE_BITS, n_labels), np.float32), np.zeros((n_labels, n_labels), np.float32))
         found, owners = features(words.distinct)
+        seen_features, found = np.unique(found, return_inverse=True)
+        found += 1
+        rows = np.zeros(1 << FEATURE_BITS, np.int32)
+        rows[seen_features] = np.arange(1, len(seen_features) + 1)
+        crf = cls(np.zeros((len(seen_features) + 1, n_labels), np.float32), np.zeros((n_labels, n_labels), np.float32), rows)
         moved, moved_steps = np.full_like(crf.weights, 1e-12), np.full_like(crf.transitions, 1e-12)
-        said = np.eye(n_labels, dtype=np.float32)[labels]
-        pairs = words.there[:, 1:].ravel()
-        said_steps = np.bincount((labels[:, :-1] * n_labels + labels[:, 1:]).ravel()[pairs], minlength=n_labels**2)
-        n = max(1, words.there.sum())
+        pairs = words.there[:, 1:]
+        said_steps = np.bincount((labels[:, :-1] * n_labels + labels[:, 1:])[pairs], minlength=n_labels**2).reshape(n_labels, -1)
+        numbers, said = words.numbers[words.there], labels[words.there]
+        n = max(1, len(said))
         for _ in range(steps):
-            scores = np.stack([np.bincount(owners, w[found], len(words.distinct)) for w in crf.weights.T], 1)
-            ahead, back, seen, step = crf._both_ways(scores.astype(np.float32)[words.numbers], words.there)
-            both = ahead * back
-            miss = (said - both / both.sum(2, keepdims=True))[words.there]
-            numbers = words.numbers[words.there]
+            scores = np.stack([np.bincount(owners, w[found], len(words.distinct)) for w in crf.weights.T], 1).astype(np.float32)
+            guessed = []  # chance of each label for each word
+            guessed_steps = np.zeros((n_labels, n_labels))
+            for start in range(0, len(labels), BLOCK):
+                block = slice(start, start + BLOCK)
+                there = words.there[block]
+                ahead, back, seen, step = crf._both_ways(scores[words.numbers[block]], there)
+                both = (ahead * back)[there]
+                guessed.append(both / both.sum(1, keepdims=True))
+                # The chance of each pair of neighbours' labels, summed over all pairs by one product.
+                before, after = ahead[:, :-1][pairs[block]], (seen * back)[:, 1:][pairs[block]]
+                before = before / ((before @ step) * after).sum(1, keepdims=True)
+                guessed_steps += before.T @ after * step
+            guess = np.concatenate(guessed)
             for label in range(n_labels):
-                by_word = np.bincount(numbers, miss[:, label], len(words.distinct))
-                slope = np.bincount(found, by_word[owners], 1 << FEATURE_BITS) / n
+                by_word = np.bincount(numbers, (said == label) - guess[:, label], len(words.distinct))
+                slope = np.bincount(found, by_word[owners], len(crf.weights)) / n
                 moved[:, label] += slope**2
                 crf.weights[:, label] += rate * slope / np.sqrt(moved[:, label])
-            joint = ahead[:, :-1, :, None] * step * (seen * back)[:, 1:, None, :]
-            joint = joint.reshape(-1, n_labels**2)[pairs]
-            slope = ((said_steps - (joint / joint.sum(1, keepdims=True)).sum(0)) / n).reshape(n_labels, n_labels)
+            slope = (said_steps - guessed_steps) / n
             moved_steps += slope**2
             crf.transitions += rate * slope / np.sqrt(moved_steps)
         return crf

@@ -15,15 +15,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.crf import STRETCH, Crf, Words, find_words
 from tidemark.llm.staging import limit_text_batches, words
 from tidemark.sources.tables import read_table
 
-#: Documents to learn each language from, about, and words taken of each, from anywhere in its text.
-SAMPLE_DOCS, SAMPLE_WORDS = 500, 200
+#: Documents to learn from, about: of each language and of all; and words taken of each, from anywhere in its text.
+SAMPLE_DOCS, ALL_SAMPLE_DOCS, SAMPLE_WORDS = 500, 4000, 200
 UNKNOWN = "und"
 #: Least score of a document that the filter keeps: a text in two languages stays.
 MIN_SCORE = 1 / 3
@@ -36,7 +36,7 @@ class LanguageModel:
 
     def shares(self, texts: list[str]) -> np.ndarray:
         """(text, language): expected share of each text's words; zeros where there is no word."""
-        split = Words.of(find_words(t.lower()) for t in texts)
+        split = Words.of(find_words(t) for t in texts)
         if not split.distinct:
             return np.zeros((len(texts), len(self.languages)))
         by_stretch = (self.crf.marginals(split) * split.there[:, :, None]).sum(1)
@@ -48,10 +48,11 @@ def language_sample(docs: DataFrame) -> DataFrame:
     """(lang, text) for a bounded, repeatable choice of documents of each language."""
     known = docs.filter("lang is not null and text is not null and doc_id is not null")
     counts = known.groupBy("lang").count().withColumnRenamed("lang", "_lang")
+    counts = counts.withColumn("most", F.least(F.lit(SAMPLE_DOCS), ALL_SAMPLE_DOCS / F.count("*").over(Window.partitionBy())))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     few = (known.select("doc_id", "lang").join(counts, F.col("lang") == F.col("_lang"))
-           .filter(place * F.col("count") < SAMPLE_DOCS).select("doc_id").distinct())
-    chosen = known.join(F.broadcast(few), "doc_id", "left_semi")  # some hundred ids for each language, at any size
+           .filter(place * F.col("count") < F.col("most")).select("doc_id").distinct())
+    chosen = known.join(F.broadcast(few), "doc_id", "left_semi")  # some thousand ids, at any size
     split = chosen.select("doc_id", "lang", words(F.col("text")).alias("w"))
     last = F.greatest(F.size("w") - SAMPLE_WORDS, F.lit(0))
     start = F.pmod(F.xxhash64("doc_id", F.lit(1)), last + 1).cast("int")
@@ -61,7 +62,7 @@ def language_sample(docs: DataFrame) -> DataFrame:
 
 def learn(texts: list[str], labels: list[str]) -> LanguageModel | None:
     """Fit the field to texts of known language; None if there is none with a word."""
-    split = [(label, found) for label, text in zip(labels, texts) if (found := find_words(text.lower()))]
+    split = [(label, found) for label, text in zip(labels, texts) if (found := find_words(text))]
     if not split:
         return None
     languages = sorted({label for label, _ in split})

@@ -137,4 +137,4 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of every document, with shards equal in bytes."""
     placed = balanced_shards(read_table(spark, data_dir, "documents"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
-                         F.col("slot").cast("int").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+                         "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -9,8 +9,8 @@ from tidemark.session import new_run_dir
 
 #: A word: a run of anything but those characters.
 WORD = r"[^\x20\x09-\x0D]+"
-#: Rows of an Arrow batch that carries whole texts, so that a batch stays in the tens of megabytes.
-TEXT_ROWS_PER_BATCH = 1000
+#: Rows and bytes of an Arrow batch that carries whole texts, at most; a longer text is a batch of its own.
+TEXT_ROWS_PER_BATCH, TEXT_BYTES_PER_BATCH = 1000, 16 << 20
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -27,6 +27,7 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 def limit_text_batches(df: DataFrame, rows: int = TEXT_ROWS_PER_BATCH) -> None:
     """Keep Arrow batches of whole texts small on the session of ``df``."""
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(TEXT_BYTES_PER_BATCH))
 
 
 def words(text: Column) -> Column:

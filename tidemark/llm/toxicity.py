@@ -94,7 +94,7 @@ def toxic_tokens(texts: list[list[str]], toxic: list[bool]) -> list[set[str]]:
 
 def learn(texts: list[str], toxic: list[bool]) -> Crf | None:
     """Fit the field to labelled texts; nothing is learned where no word tells them apart."""
-    split = [find_words(t.lower()) for t in texts]
+    split = [find_words(t) for t in texts]
     single = without_copies(split)
     split, toxic = [split[i] for i in single], [toxic[i] for i in single]
     tokens = toxic_tokens(split, toxic)
@@ -118,7 +118,7 @@ def text_scores(crf: Crf | None, texts: list[str]) -> tuple[np.ndarray, Words, n
 
     A text is as toxic as its most toxic word.
     """
-    words = Words.of(find_words(t.lower()) for t in texts)
+    words = Words.of(find_words(t) for t in texts)
     score = np.zeros(len(texts))
     if crf is None or not words.distinct:
         return score, words, np.zeros(words.numbers.shape)
