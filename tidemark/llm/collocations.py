@@ -31,7 +31,7 @@ UNKNOWN = "und"
 #: Words that decide where a phrase is counted. Phrases alike in three words differ in one more at most, so they stay few.
 PREFIX_WORDS = 3
 #: Words counted in one automaton, characters of a text that are read at once, and characters of all texts for each group.
-SHARD_WORDS, STRETCH, GROUP_CHARS = 1_000_000, 4_000_000, 16_000_000
+SHARD_WORDS, STRETCH, GROUP_CHARS = 1_500_000, 4_000_000, 6_000_000
 MIX = 0x9E3779B97F4A7C15
 #: Between pieces of a text; no UTF-8 text has this byte.
 BREAK = b"\xff"
