@@ -124,8 +124,8 @@ def test_upsert_is_idempotent_and_ignores_stale(spark):
     b1 = spark.createDataFrame([("a", 5, "x"), ("b", 1, "y")], "k string, version bigint, v string")
     b2 = spark.createDataFrame([("a", 3, "old"), ("c", 2, "z"), ("b", 4, "new")], "k string, version bigint, v string")
     for batch in (b2, b1, b2, b1):
-        S.upsert_latest(spark, batch, path, "k", "version", buckets=4)
-    got = {r["k"]: (r["version"], r["v"]) for r in S.read_latest(spark, path).collect()}
+        S.upsert_latest(batch, path, "k", "version")
+    got = {r["k"]: (r["version"], r["v"]) for r in S.read_latest(spark, path, "k", "version").collect()}
     assert got == {"a": (5, "x"), "b": (4, "new"), "c": (2, "z")}
 
 

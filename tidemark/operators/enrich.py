@@ -22,14 +22,13 @@ def profile_enrich(profiles: DataFrame, index: DataFrame, city: str = geo.CITY
 
     ``profiles`` has user_id and profile (JSON text); ``index`` is the
     containment index. Returns (user_id, profile, zipcode) and (user_id, reason).
-    The profile text rides through the lookup's per-user aggregate, so the
-    profiles are read once and never joined back.
+    Each different address is looked up once and joined back to its profiles.
     """
     addr = J.as_string(J.field(J.parse("profile"), "address"))
     withaddr = profiles.select("user_id", "profile", addr.alias("address"))
     rejects = (withaddr.filter(F.col("address").isNull())
                .select("user_id", F.lit("no_address").alias("reason")))
-    m = geo.zip_match(withaddr, index, city, carry=("profile",))
+    m = geo.zip_match(withaddr, index, city)
     out = (m.filter(F.col("address").isNotNull())
            .select("user_id", with_zipcode(F.col("profile"), F.col("zipcode")).alias("profile"), "zipcode"))
     return out, rejects

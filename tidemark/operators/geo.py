@@ -22,8 +22,8 @@ addresses and keys, so it is rewritten as equi-joins:
 * a key can contain ``a`` only if it contains the city text, since ``a`` does;
   those few keys are exploded into their substrings and joined on equality.
 
-Each join runs against the (size-checked) broadcast index, so the address side
-is never shuffled for the join; one aggregate per user then picks the winner.
+Every different address is looked up once. The joins run against the
+(size-checked) broadcast index; one aggregate per address then picks the winner.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import jsonx as J
 from tidemark.functions import text as T
 from tidemark.operators.common import broadcast_if_small
+from tidemark.session import new_run_dir
 
 # The served city, and the ZIP codes reported when an address has no match.
 CITY = "san jose"
@@ -132,9 +133,9 @@ def _all_substrings(s: Column, min_len: int) -> Column:
 
 
 # Kinds of probe: a GRAM-character substring of the address against a long
-# key's prefix; a substring against a short key; the whole address against a
-# substring of a key that contains the city; and a row that probes nothing.
-LONG, SHORT, REVERSE, NONE = "long", "short", "reverse", "none"
+# key's prefix; a substring against a short key; and the whole address against a
+# substring of a key that contains the city.
+LONG, SHORT, REVERSE = "long", "short", "reverse"
 
 
 class ContainmentIndex:
@@ -143,102 +144,66 @@ class ContainmentIndex:
     Rows: (kind, probe, key, postcode, first_line). Long keys are probed by
     their first ``gram`` characters, short keys by themselves, and keys that
     contain the city text by each of their substrings at least as long as it.
-    The prepared index is bounded by the index size and checked before it is
-    broadcast.
+    The prepared rows are stored once in the session's work folder, so that every
+    batch of a stream can use them; their number is checked before a broadcast.
     """
 
     def __init__(self, index: DataFrame, city: str = CITY, gram: int = GRAM):
         self.city, self.gram = city, gram
         klen = F.length("key")
-        idx = index.select("key", "postcode", "first_line").cache()
+        kinds = F.when(klen >= gram, F.array(F.struct(F.lit(LONG).alias("kind"), F.substring("key", 1, gram).alias("probe")))
+                       ).otherwise(F.array(F.struct(F.lit(SHORT).alias("kind"), F.col("key").alias("probe"))))
+        inside = F.when(F.col("key").contains(city), _all_substrings(F.col("key"), len(city)))
+        reverse = F.transform(F.coalesce(inside, F.array().cast("array<string>")),
+                              lambda s: F.struct(F.lit(REVERSE).alias("kind"), s.alias("probe")))
+        path = new_run_dir(index.sparkSession, "containment_index")
+        (index.select(F.explode(F.concat(kinds, reverse)).alias("p"), "key", "postcode", "first_line")
+         .select("p.kind", "p.probe", "key", "postcode", "first_line").write.parquet(path))
+        rows = index.sparkSession.read.parquet(path)
         # The distinct lengths of short keys: at most ``gram - 1`` numbers.
-        self.short_lengths = sorted(r[0] for r in idx.filter(klen < gram)
-                                    .select(klen.alias("n")).distinct().collect())
-        cols = ["kind", "probe", "key", "postcode", "first_line"]
-        long_ = idx.filter(klen >= gram).select(F.lit(LONG).alias("kind"),
-                                                F.substring("key", 1, gram).alias("probe"), *cols[2:])
-        short = idx.filter(klen < gram).select(F.lit(SHORT).alias("kind"), F.col("key").alias("probe"),
-                                               *cols[2:])
-        rev = (idx.filter(F.col("key").contains(city))
-               .select(F.lit(REVERSE).alias("kind"),
-                       F.explode(_all_substrings(F.col("key"), len(city))).alias("probe"), *cols[2:]))
-        self.table = broadcast_if_small(long_.unionByName(short).unionByName(rev))
-
-    def probes(self, a: Column, active: Column, fallback: Column) -> Column:
-        """Array of (kind, probe) for address ``a`` when ``active``; else one NONE probe
-        carrying ``fallback`` (a unique text), so rows spread evenly if the join shuffles."""
-        t = "struct<kind:string,probe:string>"
-        grams = F.transform(_substrings(a, [self.gram]), lambda x: F.struct(F.lit(LONG).alias("kind"),
-                                                                              x.alias("probe")))
-        parts = [grams]
-        if self.short_lengths:
-            parts.append(F.transform(_substrings(a, self.short_lengths),
-                                     lambda x: F.struct(F.lit(SHORT).alias("kind"), x.alias("probe"))))
-        parts.append(F.array(F.struct(F.lit(REVERSE).alias("kind"), a.alias("probe"))))
-        probing = F.flatten(F.array(*parts))
-        none = F.array(F.struct(F.lit(NONE).alias("kind"), fallback.cast("string").alias("probe"))).cast(f"array<{t}>")
-        return F.when(F.coalesce(active, F.lit(False)), probing.cast(f"array<{t}>")).otherwise(none)
-
-    def match(self, df: DataFrame, a: str, active: Column, fallback: Column,
-              first_only: tuple[str, ...] = ()) -> DataFrame:
-        """``df`` with one row per probe, joined to the index (left), and columns
-        ``cand_ok`` (a verified key), ``rank`` (candidate rank, or the base rank)
-        and ``_first`` (the first probe row of its input row).
-
-        Columns in ``first_only`` (wide payloads) are kept on the first probe row
-        of each input row and NULL on the others, so probing does not copy them.
-        """
-        exploded = df.select("*", F.posexplode(self.probes(F.col(a), active, fallback)).alias("_pos", "_p"))
-        exploded = exploded.select(
-            *[F.when(F.col("_pos") == 0, F.col(c)).alias(c) if c in first_only else F.col(c)
-              for c in df.columns],
-            "_pos", F.col("_p.kind").alias("kind"), F.col("_p.probe").alias("probe"))
-        joined = exploded.join(self.table, ["kind", "probe"], "left")
-        ok = F.col("key").isNotNull() & ((F.col("kind") != LONG) | F.col(a).contains(F.col("key")))
-        return (joined.withColumn("cand_ok", F.coalesce(ok, F.lit(False)))
-                .withColumn("rank", F.when(F.col("cand_ok"), candidate_rank()).otherwise(base_rank()))
-                .withColumn("postcode", F.when(F.col("cand_ok"), F.col("postcode")))
-                .withColumn("_first", F.col("_pos") == 0)
-                # Most probes match nothing: keep only matches and each row's first
-                # probe (which carries its payload) before anything is aggregated.
-                .filter(F.col("cand_ok") | F.col("_first"))
-                .drop("kind", "probe", "key", "first_line", "_pos"))
-
-
-# Rank of a candidate: the longer key wins, then the lower first line. A base
-# row (the address itself, no key) ranks below every candidate.
-RANK_TYPE = "struct<len:int,neg_line:bigint>"
-
+        self.short_lengths = sorted(r[0] for r in rows.filter(F.col("kind") == SHORT).select(
+            F.length("key")).distinct().collect())
+        self.table = broadcast_if_small(rows)
 
-def candidate_rank() -> Column:
-    return F.struct(F.length("key").alias("len"), (-F.col("first_line")).alias("neg_line"))
-
-
-def base_rank() -> Column:
-    return F.struct(F.lit(-1).alias("len"), F.lit(0).cast("bigint").alias("neg_line"))
+    def probes(self, a: Column) -> Column:
+        """Array of (kind, probe) for address ``a``."""
+        def of_kind(kind: str, texts: Column) -> Column:
+            return F.transform(texts, lambda x: F.struct(F.lit(kind).alias("kind"), x.alias("probe")))
 
+        parts = [of_kind(LONG, _substrings(a, [self.gram])), of_kind(REVERSE, F.array(a))]
+        if self.short_lengths:
+            parts.append(of_kind(SHORT, _substrings(a, self.short_lengths)))
+        return F.concat(*parts)
 
-def zip_match(addresses: DataFrame, index: DataFrame, city: str = CITY,
-              carry: tuple[str, ...] = (), no_zip: str = NO_ZIP) -> DataFrame:
-    """Per user: gate result, whether a key matched, the winning postcode and the ZIP.
+    def winners(self, texts: DataFrame) -> DataFrame:
+        """(a, key, postcode) for each different address text ``a`` that a key matches.
 
-    Output: user_id, address, passes, matched, postcode (of the winner; NULL
-    when none), zipcode (``no_zip`` when gated out or unmatched), and the
-    ``carry`` columns of the input. Each address is exploded into probes,
-    joined to the broadcast index, and one aggregate per user keeps the best
-    candidate; carried columns ride on the first probe row only.
-    """
-    ci = ContainmentIndex(index, city)
-    base = addresses.select("user_id", "address", *carry, gate_text(F.col("address")).alias("a"))
-    base = base.withColumn("passes", F.col("a").contains(city))
-    m = ci.match(base, "a", F.col("passes"), F.col("user_id"), first_only=("address",) + tuple(carry))
-    out = (m.groupBy("user_id")
-           .agg(F.max("address").alias("address"), F.max("passes").alias("passes"),
-                F.max_by("postcode", "rank").alias("postcode"),
-                F.max("cand_ok").alias("matched"),
-                *[F.max(c).alias(c) for c in carry]))
-    zipcode = F.when(F.col("passes") & F.col("matched"), F.col("postcode")).otherwise(F.lit(no_zip))
-    return out.withColumn("zipcode", zipcode)
+        Each text is looked up once, however many users have it: it is exploded into
+        probes and joined to the index, and one aggregate keeps the longest key, of equally
+        long ones that of the lowest first line. Texts outside the city match nothing.
+        """
+        asked = texts.select("a").filter(F.col("a").contains(self.city)).distinct()
+        asked = asked.select("a", F.explode(self.probes(F.col("a"))).alias("p")).select("a", "p.kind", "p.probe")
+        found = asked.join(self.table, ["kind", "probe"]).filter(
+            (F.col("kind") != LONG) | F.col("a").contains(F.col("key")))
+        rank = F.struct(F.length("key"), -F.col("first_line"))
+        return (found.groupBy("a").agg(F.max_by(F.struct("key", "postcode"), rank).alias("w"))
+                .select("a", "w.key", "w.postcode"))
+
+    def with_zip(self, rows: DataFrame, address: Column, no_zip: str = NO_ZIP) -> DataFrame:
+        """Add passes, matched, postcode (of the winner; NULL when none) and zipcode (``no_zip``
+        when gated out or unmatched) for the text ``address``. ``rows`` is read twice."""
+        rows = rows.withColumn("a", gate_text(address))
+        winners = self.winners(rows).select(F.col("a").alias("_a"), "key", "postcode")
+        return (rows.join(winners, F.col("a") == F.col("_a"), "left")
+                .withColumns({"passes": F.col("a").contains(self.city), "matched": F.col("key").isNotNull(),
+                              "zipcode": F.when(F.col("key").isNotNull(), F.col("postcode")).otherwise(F.lit(no_zip))})
+                .drop("a", "_a", "key"))
+
+
+def zip_match(addresses: DataFrame, index: DataFrame, city: str = CITY, no_zip: str = NO_ZIP) -> DataFrame:
+    """``addresses`` with its gate result, whether a key matched, the winning postcode and the ZIP."""
+    return ContainmentIndex(index, city).with_zip(addresses, F.col("address"), no_zip)
 
 
 def zip_contains_lookup(addresses: DataFrame, index: DataFrame, city: str = CITY,

@@ -110,8 +110,8 @@ def latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     events = _accepted(spark, data_dir, dedupe=False)
     even_days = F.dayofyear("kafka_ts") % 2 == 0
     for batch in (events.filter(even_days), events.filter(~even_days), events.filter(even_days)):
-        S.upsert_latest(spark, EV.processing_timestamps(batch.drop("kafka_ts")), path, "user_id", "version")
-    return S.read_latest(spark, path).select(*LATEST_COLUMNS)
+        S.upsert_latest(EV.processing_timestamps(batch.drop("kafka_ts")), path, "user_id", "version")
+    return S.read_latest(spark, path, "user_id", "version").select(*LATEST_COLUMNS)
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,17 +183,17 @@ def marketing_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     # Both outputs read the stored latest events, so the topic is reduced once.
     latest = S.write_and_read(_latest_events(spark, data_dir), os.path.join(root, "latest_events"))
     rows, rejects = MK.marketing_profile_from_events(latest)
-    S.upsert_latest(spark, rows, os.path.join(root, "marketing"), "user_id", "version")
+    S.upsert_latest(rows, os.path.join(root, "marketing"), "user_id", "version")
     rejects.write.parquet(os.path.join(root, "rejects"))
-    return S.read_latest(spark, os.path.join(root, "marketing")).drop("version")
+    return S.read_latest(spark, os.path.join(root, "marketing"), "user_id", "version").drop("version")
 
 
 def campaign_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the campaign profile from each user's latest event and upsert it by userId."""
     root = new_run_dir(spark, "campaign_profile")
     rows = MK.campaign_profile_from_events(_latest_events(spark, data_dir))
-    S.upsert_latest(spark, rows, os.path.join(root, "campaign"), "userId", "version")
-    return S.read_latest(spark, os.path.join(root, "campaign")).drop("version")
+    S.upsert_latest(rows, os.path.join(root, "campaign"), "userId", "version")
+    return S.read_latest(spark, os.path.join(root, "campaign"), "userId", "version").drop("version")
 
 
 # Reference SQL (DuckDB) for a truncated copy of the profile table: its columns, no rows.

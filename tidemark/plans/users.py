@@ -28,7 +28,9 @@ def enriched_users(changes: DataFrame, points: DataFrame, policy: DataFrame | No
     its ZIP), preferences, privacy (with the consent answer when ``policy`` is
     given), compliance, zipcode.
     """
-    rows = B.enriched_rows(B.enriched_state(changes, points, city), policy, city)
+    # The state is read twice: for its addresses and for its rows.
+    state = S.write_and_read(B.enriched_state(changes), f"{new_run_dir(changes.sparkSession, 'section_state')}/users")
+    rows = B.enriched_rows(state, geo.ContainmentIndex(geo.zip_index_first_wins(points), city), policy)
     return rows.filter(~F.col(B.TOMBSTONE)).drop("version", B.TOMBSTONE)
 
 

@@ -4,17 +4,12 @@ Layouts:
 
 * history tables are append-only and partitioned by the UTC day of their
   ingestion time (``ingest_day``), so readers prune by day;
-* latest tables hold one row per key and are partitioned by a hash bucket of
-  the key (``bucket = pmod(xxhash64(key), n)``). An upsert reads only the
-  buckets a batch touches, keeps the highest version per key, and overwrites
-  exactly those buckets (dynamic partition overwrite). Re-applying a batch
-  changes nothing, and an older version never replaces a newer one. Deleted
-  keys stay as tombstone rows, because a bucket left with no rows would not be
-  cleared; readers filter them out.
-
-Plain Parquet has no transactional MERGE: a crash during the final rename of
-an upsert can leave a bucket half-replaced. On a catalog with MERGE INTO
-(Delta, Iceberg) the same batch logic is a single MERGE statement.
+* latest tables hold the newest row of each key. An upsert appends the newest
+  rows of its batch, however large the table is; readers keep the highest version
+  per key. Re-applying a batch changes nothing, and an older version never
+  replaces a newer one. Deleted keys stay as tombstone rows, which readers filter
+  out. From time to time :func:`compact_latest` writes the table anew with one row
+  per key, into another folder, from which its writer then goes on.
 """
 
 from __future__ import annotations
@@ -30,6 +25,8 @@ BUCKET = "bucket"
 DEFAULT_BUCKETS = 16
 INGEST_DAY = "ingest_day"
 TOMBSTONE = "_deleted"
+# When a row of a latest table was written, in microseconds.
+WRITTEN = "_written"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -88,49 +85,36 @@ def batch_overwrite(df: DataFrame, path: str, batch_col: str = "batch_id") -> No
         .partitionBy(batch_col).parquet(path)
 
 
-STORED = "_stored"
-
-
 def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, key: str, version: str,
-                  buckets: int = DEFAULT_BUCKETS) -> None:
+def _newest(rows: DataFrame, key: str, version: str) -> DataFrame:
+    """The row of each key with the highest version; of equal versions the one written first."""
+    order = F.struct(version, -F.col(WRITTEN)).alias("_order")
+    return latest_by(rows.select("*", order), [key], "_order", [c for c in rows.columns if c != key]).select(*rows.columns)
+
+
+def upsert_latest(batch: DataFrame, path: str, key: str, version: str) -> None:
     """Upsert ``batch`` into the latest table at ``path``: per key the highest version wins.
 
-    ``batch`` may hold several rows per key and a ``_deleted`` flag (tombstone).
-    Only the touched buckets are read and rewritten.
+    ``batch`` may hold several rows per key and a ``_deleted`` flag (tombstone). What is written
+    depends on the batch alone. A failed batch can be applied again.
     """
-    cols = [c for c in batch.columns if c != BUCKET]
-    if TOMBSTONE not in cols:
+    if TOMBSTONE not in batch.columns:
         batch = batch.withColumn(TOMBSTONE, F.lit(False))
-        cols.append(TOMBSTONE)
-    # The batch is read twice (touched buckets, then the merge): keep it once.
-    incoming = batch.select(*cols).withColumn(BUCKET, bucket_of(key, buckets)).persist()
-    try:
-        if exists(spark, path):
-            touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-            current = (spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
-                       .select(*cols, BUCKET))
-            merged_in = current.withColumn(STORED, F.lit(True)).unionByName(incoming.withColumn(STORED, F.lit(False)))
-        else:
-            merged_in = incoming.withColumn(STORED, F.lit(False))
-        # Of equal versions the stored row stays, so that repeating a batch changes nothing.
-        ordered = merged_in.withColumn(STORED, F.struct(version, STORED))
-        merged = latest_by(ordered, [key], STORED, [c for c in cols if c != key] + [BUCKET])
-        (merged.select(*cols, BUCKET).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
-    finally:
-        incoming.unpersist()
-
-
-def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """The live rows of a latest table (tombstones and the bucket column removed)."""
-    df = spark.read.parquet(path)
-    if TOMBSTONE in df.columns:
-        df = df.filter(~F.col(TOMBSTONE)).drop(TOMBSTONE)
-    return df.drop(BUCKET)
+    rows = batch.withColumn(WRITTEN, F.unix_micros(F.current_timestamp()))
+    _newest(rows, key, version).write.mode("append").parquet(path)
+
+
+def read_latest(spark: SparkSession, path: str, key: str, version: str) -> DataFrame:
+    """The live row of each key of a latest table."""
+    return _newest(spark.read.parquet(path), key, version).filter(~F.col(TOMBSTONE)).drop(TOMBSTONE, WRITTEN)
+
+
+def compact_latest(spark: SparkSession, path: str, into: str, key: str, version: str) -> None:
+    """Write the latest table at ``path`` with one row per key, tombstones too, as a new table at ``into``."""
+    _newest(spark.read.parquet(path), key, version).write.parquet(into)
 
 
 def insert_with_default_time(rows: DataFrame, path: str, ts_col: str = "updated_at",

@@ -23,7 +23,7 @@ def start_login_counts(activity: DataFrame, path: str, checkpoint: str, trigger:
               .groupBy("user_id").agg(F.count(F.lit(1)).alias("login_count")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        S.upsert_latest(batch.sparkSession, batch, path, "user_id", "login_count")
+        S.upsert_latest(batch, path, "user_id", "login_count")
 
     return (counts.writeStream.outputMode("update").foreachBatch(upsert)
             .option("checkpointLocation", checkpoint).trigger(**trigger_kwargs(trigger)).start())
@@ -45,11 +45,12 @@ def start_active_users_by_timezone(activity: DataFrame, preferences: DataFrame,
               .groupBy("preferences_timezone").agg(F.count(F.lit(1)).alias("active_users")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        S.upsert_latest(batch.sparkSession, batch, path, "preferences_timezone", "active_users", buckets=1)
+        S.upsert_latest(batch, path, "preferences_timezone", "active_users")
 
     return (counts.writeStream.outputMode("update").foreachBatch(upsert)
             .option("checkpointLocation", checkpoint).trigger(**trigger_kwargs(trigger)).start())
 
 
 def read_counts(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return S.read_latest(spark, path).select(*columns)
+    """A table of counts: its key and its count."""
+    return S.read_latest(spark, path, *columns).select(*columns)
