@@ -32,7 +32,8 @@ def parse(text) -> Column:
     An object that repeats a key is not valid.
     """
     both = F.try_parse_json(F.concat(F.lit("["), col_of(text), F.lit(f',"{_END}"]')))
-    return F.when(F.try_variant_get(both, "$[1]", "string") == _END, F.try_variant_get(both, "$[0]", "variant"))
+    whole = (F.try_variant_get(both, "$[1]", "string") == _END) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def is_object_text(text) -> Column:
@@ -111,6 +112,15 @@ def to_text(variant) -> Column:
     return F.to_json(col_of(variant))
 
 
+def canonical(text) -> Column:
+    """The one way to write a JSON value: keys in order, no spacing, ``35`` for ``35.0``; NULL for other text.
+
+    Equal values give equal text, which can be hashed and compared across tables. Letter case and white space
+    in strings, and the order of arrays, count. A number with an exponent equals only numbers written with one.
+    """
+    return to_text(parse(text))
+
+
 def object_map(text) -> Column:
     """``map<string, variant>`` of a JSON object text; NULL for anything else."""
     return F.try_variant_get(parse(text), "$", "map<string,variant>")

@@ -52,35 +52,37 @@ def latest_by(df: DataFrame, keys: list[str], order: str, cols: list[str]) -> Da
     return df.groupBy(*keys).agg(best).select(*keys, "_best.*")
 
 
-# Number of order ranges a key's rows are split into by :func:`with_previous`.
+# Number of order ranges a key's rows are split into by :func:`with_previous` and :func:`greatest_so_far`.
 ORDER_BUCKETS = 4096
 
 
+def _sliced(df: DataFrame, by: str, buckets: int) -> DataFrame:
+    """Add ``_slice``: the range of the number ``by`` that a row falls in.
+
+    A window partitioned by a key alone would sort all rows of a hot key in one task. The ranges hold about equal
+    numbers of rows (approximate quantiles, assigned by binary search), so no (key, slice) group holds more
+    than about 1/``buckets`` of all rows, however the rows of a hot key are spread.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(df.select(F.col(by).cast("double").alias("o"))
+                      .approxQuantile("o", probs, 1.0 / (4 * buckets)))) if probs else []
+    if not cuts:
+        return df.withColumn("_slice", F.lit(0.0))
+    splitter = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="_order_d", outputCol="_slice")
+    return splitter.transform(df.withColumn("_order_d", F.col(by).cast("double"))).drop("_order_d")
+
+
 def with_previous(df: DataFrame, key: str, order: str, value: str,
-                  buckets: int = ORDER_BUCKETS) -> DataFrame:
+                  buckets: int = ORDER_BUCKETS, slice_by: str | None = None) -> DataFrame:
     """Add ``prev_<value>``: the value of the same key's row with the next lower order.
 
-    A window partitioned by the key alone would sort all rows of a hot key in one
-    task. Instead the order axis is cut into ``buckets`` slices holding about
-    equal numbers of rows (approximate quantiles of ``order``, assigned by
-    binary search), so no (key, slice) group holds more than about
-    1/``buckets`` of all rows, however the rows of a hot key are spread. A
-    window per (key, slice) finds the previous row inside the slice, and a
-    window over the tiny per-slice summaries (the last value of each slice)
-    supplies it for a slice's first row. ``prev_has`` tells a missing previous
-    row from a NULL value.
+    A window per (key, slice) finds the previous row inside a slice of the order, and a window over the tiny
+    per-slice summaries (the last value of each slice) supplies it for a slice's first row. ``prev_has`` tells a
+    missing previous row from a NULL value. Where ``order`` is no number, ``slice_by`` is one that rises with it.
     """
     if df.isEmpty():
         return df.withColumn(f"prev_{value}", F.lit(None).cast(df.schema[value].dataType)).withColumn("prev_has", F.lit(False))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(df.select(F.col(order).cast("double").alias("o"))
-                      .approxQuantile("o", probs, 1.0 / (4 * buckets)))) if probs else []
-    if cuts:
-        splitter = Bucketizer(splits=[-float("inf"), *cuts, float("inf")],
-                              inputCol="_order_d", outputCol="_slice")
-        rows = splitter.transform(df.withColumn("_order_d", F.col(order).cast("double"))).drop("_order_d")
-    else:
-        rows = df.withColumn("_slice", F.lit(0.0))
+    rows = _sliced(df, slice_by or order, buckets)
     inner = Window.partitionBy(key, "_slice").orderBy(order)
     rows = rows.withColumn("_prev_in", F.lag(F.struct(F.col(value).alias("v")), 1).over(inner))
     summary = (rows.groupBy(key, "_slice")
@@ -92,3 +94,20 @@ def with_previous(df: DataFrame, key: str, order: str, value: str,
             .withColumn(f"prev_{value}", prev["v"])
             .withColumn("prev_has", prev.isNotNull())
             .drop("_slice", "_prev_in", "_prev_slice"))
+
+
+def greatest_so_far(df: DataFrame, key: str, order: str, values: list[str], buckets: int = ORDER_BUCKETS) -> DataFrame:
+    """Replace each of ``values`` by its greatest value among the same key's rows up to this ``order``, this one included.
+
+    This joins two histories as of each other's times: rows of one carry the value, rows of the other have it NULL.
+    Each slice of the order is read by itself and then joined with the greatest value of the slices before it.
+    """
+    if df.isEmpty():
+        return df
+    rows = _sliced(df, order, buckets)
+    inner = Window.partitionBy(key, "_slice").orderBy(order)
+    before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    summary = rows.groupBy(key, "_slice").agg(*[F.max(v).alias(f"_max_{v}") for v in values])
+    summary = summary.select(key, "_slice", *[F.max(f"_max_{v}").over(before).alias(f"_before_{v}") for v in values])
+    rows = rows.withColumns({v: F.max(v).over(inner) for v in values}).join(summary, [key, "_slice"])
+    return rows.withColumns({v: F.greatest(v, f"_before_{v}") for v in values}).select(*df.columns)

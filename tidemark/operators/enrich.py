@@ -34,6 +34,23 @@ def profile_enrich(profiles: DataFrame, index: DataFrame, city: str = geo.CITY
     return out, rejects
 
 
+def zip_backfill(latest: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Users whose winning key or ZIP differs between two editions of the address index, with their new profile.
+
+    ``latest`` has user_id and profile (JSON text) of stored events; profiles without a text address are passed
+    over. Each different address is looked up once in each edition; the ZIP stored in the profile does not matter.
+    """
+    address = F.when(J.is_object_text("profile"), J.as_string(J.field(J.parse("profile"), "address")))
+    rows = latest.select("user_id", "profile", geo.gate_text(address).alias("a")).filter(F.col("a").isNotNull())
+    for name, index in (("old", old), ("new", new)):
+        found = geo.ContainmentIndex(index).winners(rows).select("a", F.col("key").alias(f"{name}_key"),
+                                                                 F.col("postcode").alias(f"{name}_zipcode"))
+        rows = rows.join(found, "a", "left").fillna(geo.NO_ZIP, [f"{name}_zipcode"])
+    same = F.col("old_key").eqNullSafe(F.col("new_key")) & (F.col("old_zipcode") == F.col("new_zipcode"))
+    return rows.filter(~same).select("user_id", "old_key", "new_key", "old_zipcode", "new_zipcode",
+                                     with_zipcode(F.col("profile"), F.col("new_zipcode")).alias("profile"))
+
+
 def consent_patch(privacy_text: Column, policy_value: Column, eligible: Column | None = None) -> Column:
     """Privacy with the policy's do-not-sell answer copied in verbatim.
 

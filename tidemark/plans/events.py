@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.session import new_run_dir
 from tidemark.sinks import tables as S
 from tidemark.sources import events as EV
+from tidemark.sources import topic
 from tidemark.sources.tables import read_table
 
 # The clock of reproducible runs (replays and checks): events stamped with it
@@ -35,6 +36,20 @@ def processing_timestamps(spark: SparkSession, data_dir: str, clock: str | None
     return EV.processing_timestamps(EV.event_flatten(read_table(spark, data_dir, "business_events")), c)
 
 
+def event_topic_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the events as topic records with binary key and value, and read them back as accepted events.
+
+    Records that cannot be used go to a rejects output with the reason.
+    """
+    root = new_run_dir(spark, "event_topic_exchange")
+    records = S.write_and_read(topic.to_records(read_table(spark, data_dir, "business_events")), f"{root}/records")
+    landed = topic.from_records(records)
+    landed.filter(F.col("reason").isNotNull()).select(*EV.MESSAGE_ID, "reason").write.parquet(f"{root}/rejects")
+    return EV.flatten(landed.filter(F.col("reason").isNull()), keep=[
+        "topic", F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset"),
+        F.col("kafka_ts").alias("timestamp"), F.col("msg_key").alias("key")])
+
+
 # Reference SQL (DuckDB) for the messages the table job cannot store.
 EVENT_QUARANTINE_SQL = """
 WITH m AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, msg_value FROM business_events)

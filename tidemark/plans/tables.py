@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import engagement as EG
+from tidemark.operators import enrich as E
+from tidemark.operators import geo
 from tidemark.operators import marketing as MK
 from tidemark.operators import wide as W
 from tidemark.operators.common import latest_by
@@ -196,6 +198,22 @@ def campaign_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.read_latest(spark, os.path.join(root, "campaign"), "userId", "version").drop("version")
 
 
+def zip_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Give stored events the ZIP codes of the next address index; returns the users whose key or ZIP changed.
+
+    The latest table is written anew with their new profiles and all other rows as they are; both tables go
+    to ``root``, a fresh folder by default.
+    """
+    root = root or new_run_dir(spark, "zip_backfill")
+    latest = S.write_and_read(_latest_events(spark, data_dir), os.path.join(root, "latest_before"))
+    old, new = (geo.zip_index_first_wins(read_table(spark, data_dir, t)) for t in ("address_points", "address_points_next"))
+    changed = S.write_and_read(E.zip_backfill(latest, old, new), os.path.join(root, "changed"))
+    profiles = changed.select("user_id", F.col("profile").alias("_profile"))
+    rows = latest.join(profiles, "user_id", "left").withColumn("profile", F.coalesce("_profile", "profile"))
+    rows.select(*latest.columns).write.parquet(os.path.join(root, "latest"))
+    return changed
+
+
 # Reference SQL (DuckDB) for a truncated copy of the profile table: its columns, no rows.
 TABLE_TRUNCATE_SQL = """
 SELECT user_id, profile, updated_at FROM user_profile WHERE false

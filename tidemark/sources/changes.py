@@ -94,7 +94,7 @@ def decode(rows: DataFrame, sections=SECTIONS) -> DataFrame:
     value as JSON text under the merge rules); ``payload`` (the section field as
     text, verbatim); ``value_is_text_object`` (the field is JSON text of an
     object, the form enrichment expects); ``address`` (text address of such a
-    profile); ``updated_at`` (after-image micros as timestamp); ``ts`` (commit time).
+    profile); ``has_fields`` (the field is an object or JSON text of one); ``updated_at`` (after-image micros as timestamp); ``ts`` (commit time).
 
     The work is staged so that each JSON text is parsed once and each field's
     type is computed once: Spark does not inline an expensive expression into
@@ -141,6 +141,7 @@ def decode(rows: DataFrame, sections=SECTIONS) -> DataFrame:
         payload.alias("payload"),
         F.coalesce(is_text & inner_is_object, F.lit(False)).alias("value_is_text_object"),
         F.when(inner_is_object, J.as_string(J.field(F.col("_inner"), "address"))).alias("address"),
+        F.coalesce(F.col("_sec_type").startswith("OBJECT") | (is_text & inner_is_object), F.lit(False)).alias("has_fields"),
         F.timestamp_micros(J.exact_long(J.field(F.col("_after"), "updated_at"))).alias("updated_at"),
     )
 
