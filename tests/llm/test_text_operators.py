@@ -160,25 +160,64 @@ def test_page_text(spark):
     assert (found[100], found[101], found[102], found[103]) == ("", "", "1 < 2 <p>", "")
 
 
-def test_template_is_what_stays_the_same():
+def template_of(pages: list[str]) -> page_text.Tree:
     tree = page_text.Tree()
-    pages = [f"<div>Same words</div><section>text {i}</section>" for i in range(40)]
     for page in pages:
         page_text.merge(tree, page_text.with_texts(*page_text.read_page(page)))
-    assert page_text.main_text(pages[3], tree) == "text 3"
+    return tree.template()
+
+
+@pytest.mark.parametrize("n", [2, 40, 200])
+def test_template_is_what_stays_the_same(n):
+    # A notice and a text of its own kind beside it.
+    pages = [f"<div>Same words</div><div>{invented(i, 20)}</div><div>Same end</div>" for i in range(n)]
+    assert page_text.main_text(pages[1], template_of(pages)) == invented(1, 20)
 
 
 def test_articles_under_many_addresses_stay():
-    tree = page_text.Tree()
-    pages = [f"<div>Same words</div><section>text {i % 3}</section>" for i in range(90)]
-    dated = [f"<p>seen {i}</p><article><h2>Summary</h2><div>text</div></article>" for i in range(90)]
-    for page in pages:
-        page_text.merge(tree, page_text.with_texts(*page_text.read_page(page)))
-    assert page_text.main_text(pages[1], tree).endswith("text 1")
-    tree = page_text.Tree()
-    for page in dated:
-        page_text.merge(tree, page_text.with_texts(*page_text.read_page(page)))
-    assert page_text.main_text(dated[1], tree) == "Summary\ntext"
+    article = invented(1, 60)
+    dated = [f"<p>seen {i}</p><div><h2>Summary</h2><p>{article}</div>" for i in range(90)]
+    assert page_text.main_text(dated[1], template_of(dated)).endswith(f"Summary\n{article}")
+    mixed = [f"<div>Same words</div><p>{invented(i % 3, 40)}" for i in range(90)]
+    assert page_text.main_text(mixed[1], template_of(mixed)) == invented(1, 40)
+
+
+def test_marks_around_an_article_do_not_hide_it():
+    text = invented(1, 60)
+    cases = {
+        f"<div class='content no-sidebar'><p>{text}</div>": text,
+        f"<form id=f><div>{text}</div><input></form>": text,
+        f"<div class='article-header'><h1>Head</h1></div><p>{text}": f"Head\n{text}",
+        f"<div class='header-fixed'><h1>Head</h1><p>{text}</div><div class='comments'>me too</div>": f"Head\n{text}",
+        f"<div><p>{text}</div><aside><article>Read this next</article></aside>": text,
+        f"<div><p>{text}</div><article>Read this next</article>": f"{text}\nRead this next",
+        "<div>" * 1200 + text + "</div>" * 1200: text,
+        f"<p>a <span class=ad>buy</span>b<br>c<nav>menu</nav><p>{text}": f"a b c\n{text}",
+    }
+    for page, want in cases.items():
+        assert page_text.main_text(page, template_of([page, page])) == want, page[:80]
+
+
+def test_matching_is_the_largest():
+    def pairs(a, b, x=0, y=0):
+        """All pairs below two nodes, by trying every way to align their children."""
+        def best(left, right):
+            if not left or not right:
+                return 0
+            first = 1 + pairs(a, b, left[0], right[0]) if a.labels[left[0]] == b.labels[right[0]] else 0
+            return max(best(left[1:], right), best(left, right[1:]), first and first + best(left[1:], right[1:]))
+        return best(a.children()[x], b.children()[y])
+
+    rng = random.Random(1)
+    for _ in range(200):
+        trees = page_text.Tree(), page_text.Tree()
+        for tree in trees:
+            for _ in range(rng.randint(0, 7)):
+                tree.add(rng.choice("ab"), rng.randrange(len(tree.labels)))
+        found = page_text.matched(*trees)
+        assert len(found) == 1 + pairs(*trees)
+        assert all(trees[0].labels[p] == trees[1].labels[q] and found[trees[1].parents[q]] == trees[0].parents[p]
+                   for q, p in found.items() if q)
 
 
 def test_near_duplicates(spark):
