@@ -129,23 +129,33 @@ def test_upsert_is_idempotent_and_ignores_stale(spark):
     assert got == {"a": (5, "x"), "b": (4, "new"), "c": (2, "z")}
 
 
-def test_zip_containment_rules(spark):
-    # Address index rows made up for the test: (line, number, street, city, postcode).
-    pts = [(1, "118", "Quarry Street", "San Jose", "95301"), (2, "118", "QUARRY STREET", "San Jose", "95302"),
-           (3, "18", "Quarry St", "San Jose", "95303"), (4, "274", " Heron Park St\t", "X", "95304"),
-           (5, "835", "Tannery Blvd", "San Jose", ""), (6, "", "", "San Jose", "99999"),
-           (7, "1", "san jose ave 2 san jose ca", "Y", "95001"), (8, "9", "A", "Z", "95002")]
-    points = spark.createDataFrame(
-        [(ln, "Feature", (n, s, c, "CA", p)) for ln, n, s, c, p in pts],
+def address_points(spark, rows):
+    """Address index rows made up for the tests: (number, street, city, postcode), in file order."""
+    return spark.createDataFrame(
+        [(i, "Feature", (number, street, city, "CA", postcode)) for i, (number, street, city, postcode) in enumerate(rows, 1)],
         "line_no bigint, type string, properties struct<number:string,street:string,city:string,region:string,postcode:string>")
-    addrs = spark.createDataFrame(
-        [(1, "118 Quarry Street, San Jose, CA"), (2, "274 Heron Park St, San Jose, CA"),
-         (3, "835 Tannery Blvd, San Jose, CA"), (4, "649 Orchard St, Oakland, CA"),
-         (5, "907 Kiln St, San Jose, CA 95306"), (6, "san jose ave 2 san jose ca"),
-         (7, "9 a san jose")], "user_id bigint, address string")
-    got = {r["user_id"]: r["zipcode"] for r in
-           geo.zip_contains_lookup(addrs, geo.zip_index_first_wins(points)).collect()}
-    assert got == {1: "95301", 2: "95304", 3: "", 4: "00000", 5: "00000", 6: "95001", 7: "95002"}
+
+
+def test_zip_containment_rules(spark):
+    """One address for each rule of the lookup."""
+    points = address_points(spark, [
+        ("5", "Fig", "Reno", "first"), ("5", "FIG", "Reno", "second"), ("45", "Fig Tree Mews", "Reno", "long"),
+        (" 60\t", " Moss Quay\n", "Reno", "trimmed"), ("72B", "Null Island", "Reno", None), (None, None, "Reno", "nobody"),
+        ("8", "Old San Jose Mill Lane", "Reno", "reverse"), ("30", "Twin A", "Reno", "tie1"), ("31", "Twin B", "Reno", "tie2")])
+    cases = {
+        "Flat 5, Fig, SAN JOSE": "first",                  # the first of equal keys, city of the index ignored
+        "45 fig, tree mews san jose": "long",              # the longest key, though '5 fig' is in it too
+        "c/o X 60 moss quay - San Jose": "trimmed",        # white space around the index's fields
+        "72b Null Island (San Jose)": "",                  # a match without a postcode
+        "San Jose Mill": "reverse",                        # an address inside a key
+        "31 Twin B / 30 Twin A / San Jose": "tie1",        # equally long keys: the lower line
+        "45 Fig Tree Mews, Reno": "00000",                 # outside the city
+        "San, Jose": "reverse",                            # commas do not count
+        "1 Unknown Rd, San Jose": "00000",                 # no key
+    }
+    addresses = spark.createDataFrame(list(enumerate(cases)), "user_id bigint, address string")
+    got = {r["address"]: r["zipcode"] for r in geo.zip_contains_lookup(addresses, geo.zip_index_first_wins(points)).collect()}
+    assert got == cases
 
 
 def test_enriched_builder_consent(spark):
@@ -196,22 +206,12 @@ def test_failed_writer_stops_the_other(spark):
     assert not ok.isActive and not bad.isActive
 
 
-def test_golden_address_cases(spark):
-    """Seven made-up address points and five users: containment ZIP vs exact postcode."""
-    pts = [(1, "118", "Quarry Street", "San Jose", "95301"), (2, "118", "QUARRY STREET", "San Jose", "95302"),
-           (3, "18", "Quarry St", "San Jose", "95303"), (4, "274", "Heron Park St", "San Jose", "95304"),
-           (5, "835", "Tannery Blvd", "San Jose", ""), (6, "649", "Orchard St", "Campbell", "95307"),
-           (7, "", "", "San Jose", "99999")]
-    points = spark.createDataFrame(
-        [(ln, "Feature", (n, s, c, "CA", p)) for ln, n, s, c, p in pts],
-        "line_no bigint, type string, properties struct<number:string,street:string,city:string,region:string,postcode:string>")
-    addrs = spark.createDataFrame(
-        [(31, "118 Quarry Street, San Jose, CA"), (32, "274 Heron Park St, San Jose, CA"),
-         (33, "835 Tannery Blvd, San Jose, CA"), (34, "649 Orchard St, San Jose, CA"),
-         (35, "907 Kiln St, San Jose, CA 95306")], "user_id bigint, address string")
-    contains = {r["user_id"]: r["zipcode"] for r in
-                geo.zip_contains_lookup(addrs, geo.zip_index_first_wins(points)).collect()}
-    exact = {r["user_id"]: r["postcode"] for r in
-             geo.postcode_exact_lookup(addrs, geo.postcode_index_last_wins(points)).collect()}
-    assert contains == {31: "95301", 32: "95304", 33: "", 34: "95307", 35: "00000"}
-    assert exact == {31: "95302", 32: "95304", 33: "", 34: "UNKNOWN", 35: "UNKNOWN"}
+def test_exact_postcode_rules(spark):
+    """One address for each rule of the exact lookup."""
+    points = address_points(spark, [("5", "Fig", "Reno", "first"), ("5", "fig", "RENO", "last"), (" 6", "Fig", "Reno", "untrimmed"),
+                                    ("7", "Fig", "Elko", None)])
+    cases = {"5 FIG, Reno, ca": "last", "6 Fig, Reno, CA": "UNKNOWN", " 6 Fig, Reno, CA": "untrimmed", "7 Fig, Elko, CA": "",
+             "5 Fig, Elko, CA": "UNKNOWN", "5 Fig, Reno": "UNKNOWN", "5 Fig,Reno,CA": "UNKNOWN", "5 Fig, Reno, CA, US": "UNKNOWN"}
+    addresses = spark.createDataFrame(list(enumerate(cases)), "user_id bigint, address string")
+    got = {r["address"]: r["postcode"] for r in geo.postcode_exact_lookup(addresses, geo.postcode_index_last_wins(points)).collect()}
+    assert got == cases
