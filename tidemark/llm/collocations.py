@@ -98,16 +98,22 @@ class CountAutomaton:
 
     def only(self, chosen: list[np.ndarray]) -> CountAutomaton:
         """The chosen arcs of each level, sorted, and those that lead to them, which then count nothing."""
-        below, levels = np.zeros(0, np.int64), []  # where the kept arcs of the level below start
+        below, levels = np.zeros(0, np.int64), []  # where the kept arcs of the level below start, in order
         for arcs, own in zip(reversed(self.levels), reversed(chosen)):
-            kept = np.union1d(own, below).astype(np.int64)
+            starts = below[np.flatnonzero(np.diff(below, prepend=-1))]
+            kept = np.union1d(own, starts).astype(np.int64)
             if levels:
                 levels[-1].source = np.searchsorted(kept, below)
+            weight = np.zeros(len(kept), np.int64)
+            weight[np.searchsorted(kept, own)] = arcs.weight[own]
             below = arcs.source[kept]
-            levels.append(Arcs(below, arcs.word[kept], np.where(np.isin(kept, own), arcs.weight[kept], 0)))
-        used = np.unique(np.concatenate([a.word for a in levels]))
-        return CountAutomaton([self.words[i] for i in used],
-                              [Arcs(a.source, np.searchsorted(used, a.word), a.weight) for a in reversed(levels)])
+            levels.append(Arcs(below, arcs.word[kept], weight))
+        used = np.zeros(len(self.words), bool)
+        for arcs in levels:
+            used[arcs.word] = True
+        number = np.cumsum(used) - 1
+        return CountAutomaton([self.words[i] for i in np.flatnonzero(used)],
+                              [Arcs(a.source, number[a.word], a.weight) for a in reversed(levels)])
 
     def groups(self, n_groups: int) -> list[np.ndarray]:
         """The group of each phrase, by level, as :func:`group_of` has it."""
@@ -118,14 +124,14 @@ class CountAutomaton:
             if n < PREFIX_WORDS:
                 before = (before + hashed[arcs.word] + np.uint64(1)) * np.uint64(MIX)
                 before ^= before >> np.uint64(32)
-            found.append((before % np.uint64(n_groups)).astype(np.int64))
+            found.append((before % np.uint64(n_groups)).astype(np.min_scalar_type(n_groups)))
         return found
 
     def cut(self, n_groups: int) -> Iterator[tuple[int, CountAutomaton]]:
         """An automaton for each group that has phrases."""
         groups = self.groups(n_groups)
         order = [np.argsort(g, kind="stable") for g in groups]
-        bounds = [np.searchsorted(g[o], np.arange(n_groups + 1)) for g, o in zip(groups, order)]
+        bounds = [np.cumsum([0, *np.bincount(g, minlength=n_groups)]) for g in groups]
         for group in range(n_groups):
             chosen = [o[b[group]:b[group + 1]] for o, b in zip(order, bounds)]
             if any(map(len, chosen)):
