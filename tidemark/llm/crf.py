@@ -16,9 +16,9 @@ from zlib import crc32
 
 import numpy as np
 
-#: Runs of letters are the words; characters like ² and Ⅷ are numbers, but not digits.
+#: Runs of letters are the words; characters like ² and Ⅷ are numbers, but not digits, and few texts have them.
 NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{NUMBERS}]+")
+WORD, WORD_OR_NUMBER = re.compile(rf"[^\W\d_{NUMBERS}]+"), re.compile(r"[^\W\d_]+")
 STRETCH = 64
 #: Stretches that are learned from at once.
 BLOCK = 2000
@@ -28,17 +28,23 @@ GRAMS = range(2, 7)
 START, END = b"\x02", b"\x03"
 
 
+def _found(text: str) -> list[str]:
+    found = WORD_OR_NUMBER.findall(text)  # many times faster
+    return found if "".join(found).isalpha() else [w for run in found for w in WORD.findall(run)]
+
+
 def find_words(text: str) -> list[str]:
     """The words of a text in lower case."""
     # Of all letters, only this one becomes two characters in lower case, which would end the word.
     if "İ" in text:
-        return [w.lower() for w in WORD.findall(text)]
-    return WORD.findall(text.lower())
+        return [w.lower() for w in _found(text)]
+    return _found(text.lower())
 
 
 def find_spans(text: str) -> list[tuple[int, int]]:
     """Start and end of each word of a text, in the order of :func:`find_words`."""
-    return [m.span() for m in WORD.finditer(text)]
+    spans = [m.span() for m in WORD_OR_NUMBER.finditer(text)]
+    return spans if all(text[a:b].isalpha() for a, b in spans) else [m.span() for m in WORD.finditer(text)]
 
 
 class _Numbers(dict):
