@@ -235,6 +235,21 @@ def test_near_duplicates(spark):
     assert near_duplicates.duplicate_classes(table.limit(0)).count() == 0
 
 
+def test_one_of_each_where_ids_are_missing_or_shared(spark):
+    alone, copied, shared, other = (invented(i, 120) for i in range(60, 64))
+    rows = [(None, alone), (None, alone), (None, copied), (1, copied + " more"), (2, shared), (2, other), (2, shared), (None, None)]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(None, alone), (1, copied + " more"), (2, shared), (2, other), (None, None)], key=str)
+
+
+def test_words_are_runs_of_letters():
+    text = "Der Fuchs ½ springt x²y über Ⅷ hohe_Zäune 12a"
+    assert crf.find_words(text) == "der fuchs springt x y über hohe zäune a".split()
+    assert [text[a:b].lower() for a, b in crf.find_spans(text)] == crf.find_words(text)
+    assert crf.find_words("½ ² Ⅷ") == crf.find_words("") == []
+
+
 def test_near_duplicates_in_a_crowd_without_its_original(spark):
     base, texts = invented(0, 600).split(), []
     for i in range(200):  # copies with edits of their own, and of each a copy with further edits

@@ -331,8 +331,12 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose document stands for its class (the smallest doc_id), with all columns.
 
-    Rows that repeat a doc_id with the same text count once.
+    Rows that repeat a doc_id with the same text count once. Different texts under one doc_id are parts of
+    one document: they stay or go together. A row without a doc_id takes part under a high id made from its text.
     """
-    kept = duplicate_classes(docs).filter(F.col("doc_id") == F.col("class_id")).select(F.col("doc_id").alias("_kept")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("_id"))
-    return rows.join(kept, F.col("_id") == F.col("_kept"), "left_semi").select("row.*").dropDuplicates(["doc_id"])
+    made = F.xxhash64("text").bitwiseOR(F.lit(1 << 62)).bitwiseAND(F.lit((1 << 63) - 1))
+    doc_id = F.coalesce("doc_id", made)
+    classes = duplicate_classes(docs.select(doc_id.alias("doc_id"), "text"))
+    kept = classes.filter(F.col("doc_id") == F.col("class_id")).select(F.col("doc_id").alias("_kept")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), doc_id.alias("_id"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("_text"))
+    return rows.join(kept, F.col("_id") == F.col("_kept"), "left_semi").dropDuplicates(["_id", "_text"]).select("row.*")
