@@ -79,6 +79,13 @@ def is_number(variant) -> Column:
         F.lit(False))
 
 
+def json_type(variant) -> Column:
+    """The JSON type of a value: string, number, boolean, array, object or null."""
+    v = col_of(variant)
+    return (F.when(is_vnull(v), "null").when(is_text(v), "string").when(is_bool(v), "boolean")
+            .when(is_array(v), "array").when(is_object(v), "object").otherwise("number"))
+
+
 def as_string(variant) -> Column:
     """The text of a JSON string value; NULL for any other value."""
     v = col_of(variant)

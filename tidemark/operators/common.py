@@ -111,3 +111,21 @@ def greatest_so_far(df: DataFrame, key: str, order: str, values: list[str], buck
     summary = summary.select(key, "_slice", *[F.max(f"_max_{v}").over(before).alias(f"_before_{v}") for v in values])
     rows = rows.withColumns({v: F.max(v).over(inner) for v in values}).join(summary, [key, "_slice"])
     return rows.withColumns({v: F.greatest(v, f"_before_{v}") for v in values}).select(*df.columns)
+
+
+def totals_before(df: DataFrame, key: str, order: str, values: list[str], buckets: int = ORDER_BUCKETS) -> DataFrame:
+    """Replace each of ``values`` by its sum over the same key's rows with a lower whole number ``order``.
+
+    Rows of the same order do not see each other. As above, slices are summed by themselves and then joined with the
+    totals of the slices before them, so a hot key is never sorted in one task.
+    """
+    if df.isEmpty():
+        return df
+    rows = _sliced(df, order, buckets)
+    inner = Window.partitionBy(key, "_slice").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    summary = rows.groupBy(key, "_slice").agg(*[F.sum(v).alias(f"_sum_{v}") for v in values])
+    summary = summary.select(key, "_slice", *[F.sum(f"_sum_{v}").over(before).alias(f"_before_{v}") for v in values])
+    rows = rows.withColumns({v: F.sum(v).over(inner) for v in values}).join(summary, [key, "_slice"])
+    none = F.lit(0)
+    return rows.withColumns({v: F.coalesce(v, none) + F.coalesce(f"_before_{v}", none) for v in values}).select(*df.columns)

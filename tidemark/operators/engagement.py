@@ -8,13 +8,14 @@ spreads a hot account over all tasks, and combines partial counts map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import jsonx as J
 from tidemark.functions import text as T
 
 LOGIN = "login"
+PAGE_VIEW = "page_view"
 CHECKOUT_INITIATED = "checkout_initiated"
 CHECKOUT_COMPLETED = "checkout_completed"
 # log2 of the HLL sketch size for approximate distinct counts: 2^14 buckets
@@ -114,3 +115,22 @@ def approx_aml_score_quantiles(compliance: DataFrame, accuracy: int = 10000) ->
             .groupBy("kyc_status").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("kyc_status", "n", F.col("q")[0].alias("p50"),
                     F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
+
+
+def retention_cohorts(activity: DataFrame) -> DataFrame:
+    """For the new users of each week, how many were active in it and in every later week.
+
+    Weeks begin on Monday (UTC). Returns cohort_week, weeks_after, cohort_size, active_users and retention. A user's
+    rows are first reduced to one per week, so the window over a user holds no more rows than there are weeks.
+    """
+    weeks = (activity.filter(F.col("user_id").isNotNull())
+             .select("user_id", F.trunc(F.to_date("occurred_at"), "week").alias("week")).distinct())
+    first = F.min("week").over(Window.partitionBy("user_id"))
+    after = F.floor(F.date_diff("week", "cohort_week") / 7).cast("int")
+    counts = (weeks.withColumn("cohort_week", first).groupBy("cohort_week", after.alias("weeks_after"))
+              .agg(F.count("*").alias("active_users")))
+    # All users of a cohort are active in its first week.
+    size = F.max(F.when(F.col("weeks_after") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("cohort_size", size).select(
+        "cohort_week", "weeks_after", "cohort_size", "active_users",
+        (F.col("active_users") / F.col("cohort_size")).alias("retention"))

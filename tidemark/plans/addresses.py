@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import geo
+from tidemark.operators import geo, streets
 from tidemark.sources.tables import read_table
 
 
@@ -57,6 +57,11 @@ def zip_enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                                        geo.zip_index_first_wins(_points(spark, data_dir)))
 
 
+def zip_nearest_house(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ZIP code of the nearest known house for profile addresses that no index key matches."""
+    return streets.zip_nearest_house(_addresses(spark, data_dir), _points(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for the line-per-feature scan.
 GEOJSON_LINES_SCAN_SQL = """
 SELECT line_no, coalesce(properties.number, '') AS number, coalesce(properties.street, '') AS street,
