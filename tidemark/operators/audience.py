@@ -28,13 +28,15 @@ def audience_changes(events: DataFrame, previous: str, current: str) -> DataFram
               for name, t in times.items()]
     states = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), F.col(name).alias("event")) for name in times]))
     latest = (EV.accepted_events(events, dedupe=False).groupBy("user_id").agg(*newest).select("user_id", states.alias("s"))
-              .filter(F.col("s.event").isNotNull()).select("user_id", "s.name", "s.event.*"))
+              .select("user_id", "s.name", "s.event.*"))
     sections = latest.select("user_id", "name", *[MK.section_object(J.parse(s)).alias(s) for s in ("profile", "preferences", "privacy")])
     zipcode = MK.text_value(J.field("profile", "zipcode"))
     profiles = sections.select("name", J.as_string(J.field("privacy", CONSENT_FIELD)).alias("answer"), *MK.campaign_columns(
         F.col("user_id"), F.col("profile"), F.col("preferences"), F.col("privacy"), zipcode))
-    members = profiles.filter(F.col("eligibleAt").isNotNull() & (F.col("answer") == MAY_SHARE))
-    both = members.groupBy("userId").agg(*[F.max(F.when(F.col("name") == n, F.struct(*SHARED))).alias(n) for n in times])
-    change = (F.when(F.col("previous").isNull(), "add").when(F.col("current").isNull(), "remove")
-              .when(F.col("previous") != F.col("current"), "update"))
+    # Others are passed over inside the aggregate; a filter would parse the sections once more.
+    member = F.col("eligibleAt").isNotNull() & (F.col("answer") == MAY_SHARE)
+    both = profiles.groupBy("userId").agg(*[F.max(F.when(member & (F.col("name") == n), F.struct(*SHARED))).alias(n) for n in times])
+    was, now = F.col("previous"), F.col("current")
+    change = (F.when(was.isNull() & now.isNotNull(), "add").when(was.isNotNull() & now.isNull(), "remove")
+              .when(was != now, "update"))
     return both.select("userId", change.alias("change"), *[F.col(f"current.{c}").alias(c) for c in SHARED]).filter(F.col("change").isNotNull())
